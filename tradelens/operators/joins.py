@@ -1,0 +1,31 @@
+"""Join helpers: broadcast only behind a size check.
+
+Dimension tables such as merchants, SKUs and categories are small today, but a
+broadcast hint on a table that grows would pin every executor's memory. The
+check here counts at most ``max_rows + 1`` rows (a bounded, cheap job), and
+only broadcasts a frame proven to fit; larger frames fall back to a shuffle
+join, which AQE may still turn into a broadcast from runtime statistics.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default bound on rows broadcast to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+_checked: dict[tuple[int, int, int], bool] = {}
+
+
+def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; remembered per plan."""
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
+
+
+def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it is proven to hold at most ``max_rows`` rows."""
+    return F.broadcast(df) if fits(df, max_rows) else df
