@@ -27,20 +27,28 @@ def cents_to_units(c, scale: int = 2) -> Column:
 
 def round_half_up(c, scale: int = 2, precision: int = 18) -> Column:
     """Decimal half-up rounding (``round`` on decimals is half-up)."""
-    return F.round(_col(c).cast("decimal(38,10)"), scale).cast(f"decimal({precision},{scale})")
+    return F.round(_col(c), scale).cast(f"decimal({precision},{scale})")
+
+
+def exact_div(numerator, denominator) -> Column:
+    """``numerator / denominator`` as a decimal with 16 fractional digits; NULL on 0.
+
+    Inputs are narrowed to ``decimal(22,4)`` first so Spark keeps enough digits
+    for a later half-up rounding to be exact (no double rounding near ties).
+    """
+    n = _col(numerator).cast("decimal(22,4)")
+    d = _col(denominator).cast("decimal(22,4)")
+    return F.try_divide(n, F.when(d != 0, d))
 
 
 def percent(numerator, denominator, scale: int = 2, precision: int = 12) -> Column:
     """``numerator x 100 / denominator`` to ``scale`` places; NULL when the denominator is 0 or NULL."""
-    num = _col(numerator).cast("decimal(38,10)") * F.lit(100)
-    ratio = F.try_divide(num, _col(denominator).cast("decimal(38,10)"))
-    return F.round(ratio, scale).cast(f"decimal({precision},{scale})")
+    return round_half_up(exact_div(_col(numerator) * 100, denominator), scale, precision)
 
 
 def safe_ratio(numerator, denominator, scale: int = 2, precision: int = 18) -> Column:
     """``numerator / denominator`` to ``scale`` places; NULL when the denominator is 0 or NULL."""
-    ratio = F.try_divide(_col(numerator).cast("decimal(38,10)"), _col(denominator).cast("decimal(38,10)"))
-    return F.round(ratio, scale).cast(f"decimal({precision},{scale})")
+    return round_half_up(exact_div(numerator, denominator), scale, precision)
 
 
 def zero_if_null(c) -> Column:

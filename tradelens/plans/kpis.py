@@ -14,17 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.calendar import day_spine, to_date
-from tradelens.functions.money import MONEY, cents_to_units, round_half_up
+from tradelens.functions.money import MONEY, cents_to_units, exact_div, round_half_up
 from tradelens.functions.time import (
     business_date,
     epoch_to_local,
     local_instant_epoch,
     local_to_epoch,
     months_crossed,
-    seconds_between,
     two_digit_year_label,
 )
-from tradelens.operators.joins import small
 from tradelens.plans.warehouse import fact_lines, line_profit
 from tradelens.settings import (
     BUSINESS_TZ,
@@ -297,48 +295,44 @@ def kpi_scorecard_of(kpis: DataFrame, day, baseline_days: int = 8,
     """Per platform: the day's ten KPIs, their trailing baseline and growth against it.
 
     The baseline is the mean over days ``day - baseline_days`` .. ``day - 1``
-    present in ``kpis``; its conversion and order value are ratios of means.
-    Growth uses the rounded values with NULL as 0 and is NULL on a 0 baseline.
+    present in ``kpis``; its conversion and order value are ratios of means
+    (computed as ratios of sums). Growth uses the rounded values with NULL as 0
+    and is NULL on a 0 baseline. All rounding is decimal half-up.
     """
     day = to_date(day)
     first = day - dt.timedelta(days=baseline_days)
-    dec = "decimal(38,10)"
     base = (
         kpis.where(F.col("platform").isin(*platforms) & F.col("day").between(first, day))
         .select(
-            "platform", "day",
-            F.col("uv").cast(dec).alias("uv"),
-            F.col("active_uv").cast(dec).alias("active_uv"),
-            (F.col("customer_normal_cnt") + F.col("customer_ws_cnt")).cast(dec).alias("buyers"),
-            (F.col("new_customer_normal_cnt") + F.col("new_customer_ws_cnt")).cast(dec).alias("new_buyers"),
-            F.col("order_cnt").cast(dec).alias("orders"),
-            F.col("gmv").cast(dec).alias("gmv"),
-            F.col("gross_profit").cast(dec).alias("gross_profit"),
-            F.col("net_profit").cast(dec).alias("net_profit"),
+            "platform", "day", "uv", "active_uv",
+            (F.col("customer_normal_cnt") + F.col("customer_ws_cnt")).alias("buyers"),
+            (F.col("new_customer_normal_cnt") + F.col("new_customer_ws_cnt")).alias("new_buyers"),
+            F.col("order_cnt").alias("orders"), "gmv", "gross_profit", "net_profit",
         )
     )
     raw = ["uv", "active_uv", "buyers", "new_buyers", "orders", "gmv", "gross_profit", "net_profit"]
     today = F.col("day") == F.lit(day.isoformat()).cast("date")
     agg = base.groupBy("platform").agg(
         *(F.max(F.when(today, F.col(c))).alias(f"y_{c}") for c in raw),
-        *(F.avg(F.when(~today, F.col(c))).alias(f"b_{c}") for c in raw),
+        *(F.sum(F.when(~today, F.col(c))).alias(f"s_{c}") for c in raw),
+        F.count_if(~today).alias("n_days"),
     )
 
-    def card(prefix: str) -> list[Column]:
-        cols = {c: round_half_up(F.col(f"{prefix}_{c}"), 0) for c in raw}
-        cols["conversion"] = round_half_up(
-            F.try_divide(F.col(f"{prefix}_orders") * 100, F.col(f"{prefix}_active_uv")), 1)
+    def card(value, ratio) -> list[Column]:
+        cols = {c: round_half_up(value(c), 0) for c in raw}
+        cols["conversion"] = round_half_up(exact_div(ratio("orders") * 100, ratio("active_uv")), 1)
         cols["order_value"] = F.coalesce(
-            round_half_up(F.try_divide(F.col(f"{prefix}_gmv"), F.col(f"{prefix}_orders")), 2),
-            F.lit(0).cast("decimal(18,2)"))
+            round_half_up(exact_div(ratio("gmv"), ratio("orders")), 2), F.lit(0).cast("decimal(18,2)"))
         return [cols[m].cast("decimal(18,2)").alias(m) for m in SCORE_MEASURES]
 
-    cards = agg.select("platform", F.struct(*card("y")).alias("y"), F.struct(*card("b")).alias("b"))
+    yesterday = card(lambda c: F.col(f"y_{c}"), lambda c: F.col(f"y_{c}"))
+    baseline = card(lambda c: exact_div(F.col(f"s_{c}"), F.col("n_days")), lambda c: F.col(f"s_{c}"))
+    cards = agg.select("platform", F.struct(*yesterday).alias("y"), F.struct(*baseline).alias("b"))
     growth = []
     for m in SCORE_MEASURES:
         y = F.coalesce(F.col(f"y.{m}"), F.lit(0))
         b = F.coalesce(F.col(f"b.{m}"), F.lit(0))
-        growth.append(round_half_up(F.try_divide((y - b) * 100, F.when(b != 0, F.abs(b))), 2).alias(m))
+        growth.append(round_half_up(exact_div((y - b) * 100, F.abs(b)), 2).cast("decimal(18,2)").alias(m))
     return (
         cards.select("platform", F.lit("yesterday").alias("kind"), "y.*")
         .unionByName(cards.select("platform", F.lit("baseline").alias("kind"), "b.*"))
@@ -452,3 +446,255 @@ def order_platform_codes(spark: SparkSession, root: str) -> DataFrame:
         buyer_platform().alias("buyer_platform"),
         reseller_line().alias("is_reseller"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+from tradelens.plans.warehouse import FACT_LINES_SQL, PROFIT_SQL, half_up_div_sql, local_time_sql  # noqa: E402
+
+_FIN_FILTER_SQL = "NOT (source = 0 AND NOT COALESCE(pin_status = 2, false))"
+
+_FINANCE_COLUMNS_SQL = f"""
+CAST(CAST(SUM(sku_unit_price * sku_amount + order_delivery_price) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS gmv,
+CAST(SUM({PROFIT_SQL}) AS DECIMAL(18,2)) AS gross_profit,
+CAST(SUM({PROFIT_SQL}) - CAST(SUM(platform_discount) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS net_profit,
+COUNT(DISTINCT pay_id) AS order_cnt"""
+
+_FINANCE_PLATFORM_SQL = """CASE
+  WHEN source = 0 AND device_type IN (0, 1, 2) AND pin_status = 2 AND line_status IN (2, 3, 9) THEN 'group_app'
+  WHEN source = 0 AND device_type = 3 THEN 'group_wx'
+  WHEN source = 2 THEN 'jx'
+  WHEN source = 1 AND device_type = 2 THEN 'app_iOS'
+  WHEN source = 1 AND device_type = 1 THEN 'app_android'
+  WHEN source = 1 AND device_type = 3 THEN 'app_h5' END"""
+
+_BUYER_PLATFORM_SQL = """CASE
+  WHEN source IN (-1, 0) AND device_type IN (0, 1, 2) THEN 'group_app'
+  WHEN source IN (-1, 0) AND device_type = 3 THEN 'group_wx'
+  WHEN source = 2 THEN 'jx'
+  WHEN source = 1 AND device_type = 2 THEN 'app_iOS'
+  WHEN source = 1 AND device_type = 1 THEN 'app_android'
+  WHEN source = 1 AND device_type = 3 THEN 'app_h5' END"""
+
+_RESELLER_SQL = "(COALESCE(mobile, '') <> '' AND COALESCE(mobile, '') <> COALESCE(consignee_phone, ''))"
+
+DAILY_FINANCE_CTE_SQL = f"""
+daily_finance AS (
+  SELECT day, {_FINANCE_COLUMNS_SQL} FROM fact_lines WHERE {_FIN_FILTER_SQL} GROUP BY day
+)"""
+
+DAILY_BUYERS_CTE_SQL = """
+daily_buyers AS (
+  SELECT ud.day, COUNT(*) AS customer_cnt, COUNT(*) FILTER (WHERE ud.day = fd.first_day) AS new_customer_cnt
+  FROM (SELECT DISTINCT user_id, day FROM fact_lines) ud
+  JOIN (SELECT user_id, MIN(day) AS first_day FROM fact_lines GROUP BY user_id) fd USING (user_id)
+  GROUP BY ud.day
+)"""
+
+DAILY_REGISTRATIONS_CTE_SQL = f"""
+daily_registrations AS (
+  SELECT CAST({local_time_sql('created_at')} AS DATE) AS day, COUNT(*) AS registration_cnt
+  FROM shop_users GROUP BY 1
+)"""
+
+DAILY_FINANCE_SQL = f"WITH {FACT_LINES_SQL.strip()}, {DAILY_FINANCE_CTE_SQL.strip()} SELECT * FROM daily_finance"
+
+DAILY_BUYERS_SQL = f"WITH {FACT_LINES_SQL.strip()}, {DAILY_BUYERS_CTE_SQL.strip()} SELECT * FROM daily_buyers"
+
+DAILY_REGISTRATIONS_SQL = f"WITH {DAILY_REGISTRATIONS_CTE_SQL.strip()} SELECT * FROM daily_registrations"
+
+
+def daily_kpis_sql(first_day: str = "2017-01-01", last_day: str = "2018-06-30") -> str:
+    """Reference SQL of the daily KPI rows for ``first_day``..``last_day``."""
+    return f"""
+WITH {FACT_LINES_SQL.strip()}, {DAILY_FINANCE_CTE_SQL.strip()}, {DAILY_BUYERS_CTE_SQL.strip()},
+{DAILY_REGISTRATIONS_CTE_SQL.strip()}
+SELECT f.day, f.gmv, f.gross_profit, f.net_profit, f.order_cnt,
+       COALESCE(b.customer_cnt, 0) AS customer_cnt, COALESCE(b.new_customer_cnt, 0) AS new_customer_cnt,
+       COALESCE(r.registration_cnt, 0) AS registration_cnt
+FROM daily_finance f
+LEFT JOIN daily_buyers b ON b.day = f.day
+LEFT JOIN daily_registrations r ON r.day = f.day
+WHERE f.day BETWEEN DATE '{first_day}' AND DATE '{last_day}'
+"""
+
+
+DAILY_KPIS_LOAD_SQL = daily_kpis_sql()
+
+_PLATFORMS_SQL = """
+platforms AS (
+  SELECT * FROM (VALUES ('group_app', 'couple'), ('group_wx', NULL), ('jx', 'jingxuan'),
+                        ('app_iOS', 'ios'), ('app_android', 'android'), ('app_h5', 'wap')) v(platform, terminal)
+)"""
+
+
+def _days_sql(first_day: str, last_day: str) -> str:
+    return f"""
+days AS (
+  SELECT CAST(d AS DATE) AS day
+  FROM range(DATE '{first_day}', DATE '{last_day}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+)"""
+
+
+def platform_traffic_cte_sql(first_day: str = "2017-01-01", last_day: str = "2018-06-30") -> str:
+    return f"""{_days_sql(first_day, last_day).strip()}, {_PLATFORMS_SQL.strip()},
+first_docs AS (
+  SELECT date, terminal, total_cnt, valid_cnt FROM (
+    SELECT *, row_number() OVER (PARTITION BY date, terminal ORDER BY doc_id) AS rn FROM traffic) WHERE rn = 1
+),
+platform_traffic AS (
+  SELECT d.day, p.platform,
+         COALESCE(x.total_cnt, 0) AS uv,
+         CASE WHEN x.date IS NULL THEN 0 ELSE x.valid_cnt END AS active_uv
+  FROM days d CROSS JOIN platforms p
+  LEFT JOIN first_docs x ON x.terminal = p.terminal AND x.date = strftime(d.day, '%y-%m-%d')
+)"""
+
+
+PLATFORM_TRAFFIC_SQL = f"WITH {platform_traffic_cte_sql()} SELECT * FROM platform_traffic"
+
+PLATFORM_FINANCE_CTE_SQL = f"""
+platform_finance AS (
+  SELECT day, platform,
+         CASE WHEN COALESCE(gmv, 0) = 0 THEN 0 ELSE gmv END::DECIMAL(18,2) AS gmv,
+         CASE WHEN COALESCE(gmv, 0) = 0 THEN 0 ELSE gross_profit END::DECIMAL(18,2) AS gross_profit,
+         CASE WHEN COALESCE(gmv, 0) = 0 THEN 0 ELSE net_profit END::DECIMAL(18,2) AS net_profit,
+         CASE WHEN COALESCE(gmv, 0) = 0 THEN 0 ELSE order_cnt END AS order_cnt
+  FROM (SELECT day, platform, {_FINANCE_COLUMNS_SQL}
+        FROM (SELECT *, {_FINANCE_PLATFORM_SQL} AS platform FROM fact_lines)
+        WHERE platform IS NOT NULL GROUP BY day, platform)
+)"""
+
+PLATFORM_BUYERS_CTE_SQL = f"""
+platform_buyers AS (
+  SELECT c.day, c.platform,
+         COUNT(*) FILTER (WHERE NOT c.ws) AS customer_normal_cnt,
+         COUNT(*) FILTER (WHERE c.ws) AS customer_ws_cnt,
+         COUNT(*) FILTER (WHERE NOT c.ws AND c.day = fd.first_day) AS new_customer_normal_cnt,
+         COUNT(*) FILTER (WHERE c.ws AND c.day = fd.first_day) AS new_customer_ws_cnt
+  FROM (SELECT DISTINCT day, user_id, {_BUYER_PLATFORM_SQL} AS platform, {_RESELLER_SQL} AS ws
+        FROM fact_lines) c
+  JOIN (SELECT user_id, MIN(day) AS first_day FROM fact_lines GROUP BY user_id) fd USING (user_id)
+  WHERE c.platform IS NOT NULL
+  GROUP BY c.day, c.platform
+)"""
+
+PLATFORM_FINANCE_SQL = f"WITH {FACT_LINES_SQL.strip()}, {PLATFORM_FINANCE_CTE_SQL.strip()} SELECT * FROM platform_finance"
+
+PLATFORM_BUYERS_SQL = f"WITH {FACT_LINES_SQL.strip()}, {PLATFORM_BUYERS_CTE_SQL.strip()} SELECT * FROM platform_buyers"
+
+
+def platform_kpis_cte_sql(first_day: str = "2017-01-01", last_day: str = "2018-06-30") -> str:
+    return f"""{FACT_LINES_SQL.strip()}, {platform_traffic_cte_sql(first_day, last_day)},
+{PLATFORM_FINANCE_CTE_SQL.strip()}, {PLATFORM_BUYERS_CTE_SQL.strip()}, {DAILY_REGISTRATIONS_CTE_SQL.strip()},
+platform_rows AS (
+  SELECT t.day, t.platform, COALESCE(t.uv, 0) AS uv, COALESCE(t.active_uv, 0) AS active_uv,
+         COALESCE(f.gmv, 0)::DECIMAL(18,2) AS gmv, COALESCE(f.gross_profit, 0)::DECIMAL(18,2) AS gross_profit,
+         COALESCE(f.net_profit, 0)::DECIMAL(18,2) AS net_profit, COALESCE(f.order_cnt, 0) AS order_cnt,
+         COALESCE(b.customer_normal_cnt, 0) AS customer_normal_cnt,
+         COALESCE(b.customer_ws_cnt, 0) AS customer_ws_cnt,
+         COALESCE(b.new_customer_normal_cnt, 0) AS new_customer_normal_cnt,
+         COALESCE(b.new_customer_ws_cnt, 0) AS new_customer_ws_cnt,
+         0 AS registration_cnt
+  FROM platform_traffic t
+  LEFT JOIN platform_finance f ON f.day = t.day AND f.platform = t.platform
+  LEFT JOIN platform_buyers b ON b.day = t.day AND b.platform = t.platform
+),
+platform_kpis AS (
+  SELECT * FROM platform_rows
+  UNION ALL
+  SELECT p.day, 'total', SUM(uv), SUM(active_uv), SUM(gmv)::DECIMAL(18,2), SUM(gross_profit)::DECIMAL(18,2),
+         SUM(net_profit)::DECIMAL(18,2), SUM(order_cnt), SUM(customer_normal_cnt), SUM(customer_ws_cnt),
+         SUM(new_customer_normal_cnt), SUM(new_customer_ws_cnt), COALESCE(MAX(r.registration_cnt), 0)
+  FROM platform_rows p LEFT JOIN daily_registrations r ON r.day = p.day
+  GROUP BY p.day
+)"""
+
+
+PLATFORM_KPIS_LOAD_SQL = f"WITH {platform_kpis_cte_sql()} SELECT * FROM platform_kpis"
+
+
+def _score_sql(kind: str) -> str:
+    """Select list of one scorecard row; ``y_`` columns hold the day, ``s_`` sums over ``n`` baseline days."""
+    if kind == "yesterday":
+        def whole(c, cents=False):
+            return half_up_div_sql(f"y_{c}" + (" * 100" if cents else ""), "100" if cents else "1", 0)
+        conv = half_up_div_sql("y_orders * 100", "y_active_uv", 1)
+        value = f"COALESCE({half_up_div_sql('y_gmv * 100', 'y_orders * 100', 2)}, 0)"
+    else:
+        def whole(c, cents=False):
+            return half_up_div_sql(f"s_{c}" + (" * 100" if cents else ""), "n * 100" if cents else "n", 0)
+        conv = half_up_div_sql("s_orders * 100", "s_active_uv", 1)
+        value = f"COALESCE({half_up_div_sql('s_gmv * 100', 's_orders * 100', 2)}, 0)"
+    return ", ".join([
+        f"{whole('uv')} AS uv", f"{whole('active_uv')} AS active_uv", f"{whole('buyers')} AS buyers",
+        f"{whole('new_buyers')} AS new_buyers", f"{whole('orders')} AS orders", f"{conv} AS conversion",
+        f"{whole('gmv', True)} AS gmv", f"{value} AS order_value",
+        f"{whole('gross_profit', True)} AS gross_profit", f"{whole('net_profit', True)} AS net_profit",
+    ])
+
+
+_SCORE_MEASURES_SQL = ["uv", "active_uv", "buyers", "new_buyers", "orders", "conversion", "gmv",
+                       "order_value", "gross_profit", "net_profit"]
+
+KPI_SCORECARD_SQL = f"""
+WITH {platform_kpis_cte_sql('2018-06-22', '2018-06-30')},
+sums AS (
+  SELECT platform,
+         MAX(uv) FILTER (WHERE day = DATE '2018-06-30') AS y_uv,
+         MAX(active_uv) FILTER (WHERE day = DATE '2018-06-30') AS y_active_uv,
+         MAX(customer_normal_cnt + customer_ws_cnt) FILTER (WHERE day = DATE '2018-06-30') AS y_buyers,
+         MAX(new_customer_normal_cnt + new_customer_ws_cnt) FILTER (WHERE day = DATE '2018-06-30') AS y_new_buyers,
+         MAX(order_cnt) FILTER (WHERE day = DATE '2018-06-30') AS y_orders,
+         MAX(gmv) FILTER (WHERE day = DATE '2018-06-30') AS y_gmv,
+         MAX(gross_profit) FILTER (WHERE day = DATE '2018-06-30') AS y_gross_profit,
+         MAX(net_profit) FILTER (WHERE day = DATE '2018-06-30') AS y_net_profit,
+         SUM(uv) FILTER (WHERE day < DATE '2018-06-30') AS s_uv,
+         SUM(active_uv) FILTER (WHERE day < DATE '2018-06-30') AS s_active_uv,
+         SUM(customer_normal_cnt + customer_ws_cnt) FILTER (WHERE day < DATE '2018-06-30') AS s_buyers,
+         SUM(new_customer_normal_cnt + new_customer_ws_cnt) FILTER (WHERE day < DATE '2018-06-30') AS s_new_buyers,
+         SUM(order_cnt) FILTER (WHERE day < DATE '2018-06-30') AS s_orders,
+         SUM(gmv) FILTER (WHERE day < DATE '2018-06-30') AS s_gmv,
+         SUM(gross_profit) FILTER (WHERE day < DATE '2018-06-30') AS s_gross_profit,
+         SUM(net_profit) FILTER (WHERE day < DATE '2018-06-30') AS s_net_profit,
+         COUNT(*) FILTER (WHERE day < DATE '2018-06-30') AS n
+  FROM platform_kpis
+  WHERE platform IN ('group_app', 'jx', 'app_iOS', 'app_android', 'app_h5')
+  GROUP BY platform
+),
+y AS (SELECT platform, {_score_sql('yesterday')} FROM sums),
+b AS (SELECT platform, {_score_sql('baseline')} FROM sums)
+SELECT platform, 'yesterday' AS kind, * EXCLUDE (platform) FROM y
+UNION ALL SELECT platform, 'baseline', * EXCLUDE (platform) FROM b
+UNION ALL SELECT y.platform, 'growth', {", ".join(
+    half_up_div_sql(f"(COALESCE(y.{m}, 0) - COALESCE(b.{m}, 0)) * 10000", f"abs(COALESCE(b.{m}, 0)) * 100", 2) + f" AS {m}"
+    for m in _SCORE_MEASURES_SQL)}
+FROM y JOIN b USING (platform)
+"""
+
+FIRST_PURCHASE_MARKS_SQL = f"""
+WITH {FACT_LINES_SQL.strip()}
+SELECT f.sub_order_id, f.user_id, x.first_order_at, f.day = CAST(x.first_order_at AS DATE) AS on_first_day,
+       CAST(12 * (year(f.order_at) - year(x.first_order_at)) + month(f.order_at) - month(x.first_order_at) AS INTEGER) AS month_offset
+FROM fact_lines f JOIN (SELECT user_id, MIN(order_at) AS first_order_at FROM fact_lines GROUP BY user_id) x USING (user_id)
+"""
+
+BUSINESS_TIME_FIELDS_SQL = f"""
+SELECT o.id AS order_id, {local_time_sql('o.created_at')} AS order_at,
+       CAST({local_time_sql('o.created_at')} AS DATE) AS day,
+       strftime(CAST({local_time_sql('o.created_at')} AS DATE), '%y-%m-%d') AS day_label,
+       CAST(date_trunc('month', {local_time_sql('o.created_at')}) AS DATE) AS month_start,
+       o.created_at AS epoch_back,
+       {local_time_sql('u.created_at')} AS register_at,
+       o.created_at - u.created_at AS since_register,
+       CAST(12 * (year({local_time_sql('o.created_at')}) - year({local_time_sql('u.created_at')}))
+            + month({local_time_sql('o.created_at')}) - month({local_time_sql('u.created_at')}) AS INTEGER) AS months_since_register
+FROM trade_orders o LEFT JOIN shop_users u ON u.id = o.user_id
+"""
+
+ORDER_PLATFORM_CODES_SQL = f"""
+WITH {FACT_LINES_SQL.strip()}
+SELECT sub_order_id, source, {_FINANCE_PLATFORM_SQL} AS finance_platform,
+       {_BUYER_PLATFORM_SQL} AS buyer_platform, {_RESELLER_SQL} AS is_reseller
+FROM fact_lines
+"""

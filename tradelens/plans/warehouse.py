@@ -324,3 +324,137 @@ def order_coupon_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Platform and merchant coupon of every order that applied one."""
     t = ShopTables(spark, root)
     return order_coupon_slots(t.order_coupons, t.coupons)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the raw extracts (registered as views under their
+# table names) that state what the jobs above return. Tests run both and
+# compare the row sets.
+
+LOCAL_EPOCH_SQL = "TIMESTAMP '1970-01-01 08:00:00'"
+
+
+def local_time_sql(epoch: str) -> str:
+    """SQL text turning an epoch-seconds expression into business wall-clock time."""
+    return f"({LOCAL_EPOCH_SQL} + to_seconds({epoch}))"
+
+
+def half_up_div_sql(num: str, den: str, scale: int) -> str:
+    """SQL text dividing two integer expressions, rounded half away from zero to ``scale`` places.
+
+    Integer arithmetic keeps ties exact; NULL when the denominator is 0.
+    """
+    f = 10 ** scale
+    return (
+        f"(CASE WHEN ({den}) = 0 THEN NULL ELSE CAST(sign({num}) * sign({den}) * "
+        f"((abs(CAST({num} AS HUGEINT)) * {2 * f} + abs({den})) // (2 * abs(CAST({den} AS HUGEINT)))) "
+        f"AS DECIMAL(38,0)) / {f} END)"
+    )
+
+
+PROFIT_SQL = (
+    "CAST(ROUND(CASE WHEN promotion_id IS NOT NULL AND COALESCE(sku_promo_price, 0) <> 0 "
+    "THEN CAST(sku_total_price - settlement_price AS DECIMAL(30,4)) "
+    "ELSE CAST(sku_total_price AS DECIMAL(20,0)) * service_rate END * 0.01, 2) AS DECIMAL(18,2))"
+)
+
+FACT_LINES_SQL = f"""
+fact_lines AS (
+  SELECT s.id AS sub_order_id, s.order_id, o.created_at AS order_ts,
+         {local_time_sql('o.created_at')} AS order_at,
+         CAST({local_time_sql('o.created_at')} AS DATE) AS day,
+         o.pay_id, o.merchant_id, m.name AS merchant, m.service_rate,
+         s.sku_id, s.sku_name AS sku, s.amount AS sku_amount, s.unit_price AS sku_unit_price,
+         s.total_price AS sku_total_price, s.discount_price, s.platform_discount,
+         s.merchant_discount, s.settlement_price, s.status AS line_status,
+         k.promotion_id, k.settlement_price AS sku_promo_price,
+         CASE WHEN g.type = 2 THEN -1 WHEN o.order_type = 3 THEN 0 WHEN o.order_type = 6 THEN 100
+              ELSE o.source_type END AS source,
+         o.delivery_price AS order_delivery_price, o.consignee, o.consignee_phone,
+         o.delivery_province AS province, o.delivery_city AS city,
+         o.delivery_detail_address AS address, o.user_id, u.username, u.mobile,
+         {local_time_sql('u.created_at')} AS register_at, u.register_channel AS channel,
+         u.invite_user_id, u.last_login_ip, u.open_id, o.guid, o.device_type, o.tsmcid,
+         o.channel AS order_channel, g.type AS group_type, g.pin_event_status AS pin_status,
+         g.pin_event_id, o.status AS order_status, o.order_type, o.delivery_time
+  FROM (SELECT DISTINCT * FROM sub_orders) s
+  JOIN trade_orders o ON o.id = s.order_id
+  JOIN merchants m ON m.id = o.merchant_id
+  JOIN skus k ON k.id = s.sku_id
+  JOIN shop_users u ON u.id = o.user_id
+  LEFT JOIN group_orders g ON g.order_id = s.order_id
+  WHERE o.status IN (2, 3, 5, 6, 7, 8, 9)
+)"""
+
+COUPON_SLOTS_SQL = """
+coupon_slots AS (
+  SELECT x.order_id, COALESCE(x.pid, 0) AS platform_coupon_id, pc.title AS platform_coupon,
+         COALESCE(x.mid, 0) AS merchant_coupon_id, mc.title AS merchant_coupon
+  FROM (SELECT oc.order_id,
+               MAX(CASE WHEN c.type = 1 THEN c.id END) AS pid,
+               MAX(CASE WHEN c.type = 2 THEN c.id END) AS mid
+        FROM order_coupons oc LEFT JOIN coupons c ON c.id = oc.coupon_id
+        GROUP BY oc.order_id) x
+  LEFT JOIN coupons pc ON pc.id = x.pid
+  LEFT JOIN coupons mc ON mc.id = x.mid
+)"""
+
+CATEGORY_PATHS_SQL = """
+category_paths AS (
+  SELECT k.id AS sku_id, p.path, COALESCE(p.n, 0) AS n_categories
+  FROM skus k
+  LEFT JOIN (
+    SELECT t.sku_id, string_agg(c.name, ' | ' ORDER BY t.pos) AS path, COUNT(*) AS n
+    FROM (SELECT id AS sku_id, trim(unnest(string_split(cate_ids, ','))) AS tok,
+                 unnest(range(1, len(string_split(cate_ids, ',')) + 1)) AS pos
+          FROM skus WHERE cate_ids IS NOT NULL) t
+    JOIN categories c ON regexp_full_match(t.tok, '[0-9]+') AND c.id = TRY_CAST(t.tok AS BIGINT)
+    GROUP BY t.sku_id
+  ) p ON p.sku_id = k.id
+)"""
+
+REFUND_TIMES_SQL = """
+line_refunds AS (
+  SELECT sub_order_id, MAX(refunded_time) AS t, COUNT(*) AS n FROM refunds
+  WHERE refunded_time IS NOT NULL AND COALESCE(sub_order_id, 0) <> 0 GROUP BY sub_order_id
+),
+order_refunds AS (
+  SELECT order_id, MAX(refunded_time) AS t, COUNT(*) AS n FROM refunds
+  WHERE refunded_time IS NOT NULL AND COALESCE(sub_order_id, 0) = 0 GROUP BY order_id
+)"""
+
+PAID_ORDERS_SQL = f"""
+SELECT id AS order_id, pay_id, user_id, {local_time_sql('created_at')} AS created_at
+FROM trade_orders WHERE status IN (2, 3, 5, 6, 7, 8, 9)
+"""
+
+ORDER_FACTS_SQL = f"""
+WITH {FACT_LINES_SQL.strip()}, {COUPON_SLOTS_SQL.strip()}, {CATEGORY_PATHS_SQL.strip()}, {REFUND_TIMES_SQL.strip()}
+SELECT f.sub_order_id, f.order_id, f.order_at, f.pay_id, f.merchant_id, f.merchant, f.sku_id, f.sku,
+       f.sku_amount, f.sku_unit_price, f.sku_total_price, f.platform_discount, f.merchant_discount,
+       f.settlement_price, f.source, f.order_delivery_price, f.consignee, f.consignee_phone,
+       f.province, f.city, f.address, f.user_id, f.username, f.mobile, f.register_at, f.channel,
+       f.invite_user_id, f.last_login_ip, cp.path AS categories, f.guid, f.device_type, f.tsmcid,
+       f.order_channel, COALESCE(cs.platform_coupon_id, 0) AS platform_coupon_id, cs.platform_coupon,
+       COALESCE(cs.merchant_coupon_id, 0) AS merchant_coupon_id, cs.merchant_coupon,
+       f.pin_status, f.pin_event_id,
+       {local_time_sql('greatest(lr.t, orr.t)')} AS refund_at
+FROM fact_lines f
+LEFT JOIN coupon_slots cs ON cs.order_id = f.order_id
+LEFT JOIN category_paths cp ON cp.sku_id = f.sku_id
+LEFT JOIN line_refunds lr ON lr.sub_order_id = f.sub_order_id
+LEFT JOIN order_refunds orr ON orr.order_id = f.order_id
+"""
+
+LINE_PROFIT_SQL = f"""
+WITH {FACT_LINES_SQL.strip()}
+SELECT sub_order_id,
+       CASE WHEN promotion_id IS NOT NULL AND COALESCE(sku_promo_price, 0) <> 0 THEN 'settlement' ELSE 'rate' END AS rule,
+       {PROFIT_SQL} AS profit
+FROM fact_lines
+"""
+
+CATEGORY_PATH_SQL = f"WITH {CATEGORY_PATHS_SQL.strip()} SELECT sku_id, path, CAST(n_categories AS INTEGER) AS n_categories FROM category_paths"
+
+ORDER_COUPON_RESOLUTION_SQL = f"WITH {COUPON_SLOTS_SQL.strip()} SELECT * FROM coupon_slots"
