@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, MapType, StructType
 
 
 def duckdb_rows(root: str, sql: str) -> list[tuple]:
@@ -35,6 +35,9 @@ def _norm(value, kind: DataType):
         return tuple(_norm(v, kind.elementType) for v in value)
     if isinstance(value, bool):
         return value
+    if isinstance(kind, DecimalType) and isinstance(value, (int, float, Decimal)):
+        exact = Decimal(repr(value)) if isinstance(value, float) else Decimal(value)
+        return exact.quantize(Decimal(1).scaleb(-kind.scale)).normalize()
     if isinstance(value, (int, Decimal)):
         return Decimal(value).normalize() if isinstance(value, Decimal) else Decimal(value)
     if isinstance(value, float):

@@ -23,7 +23,14 @@ from tradelens.functions.time import (
     months_crossed,
     two_digit_year_label,
 )
-from tradelens.plans.warehouse import fact_lines, line_profit
+from tradelens.plans.warehouse import (
+    FACT_LINES_SQL,
+    PROFIT_SQL,
+    fact_lines,
+    half_up_div_sql,
+    line_profit,
+    local_time_sql,
+)
 from tradelens.settings import (
     BUSINESS_TZ,
     DEFAULT_FIRST_DAY,
@@ -450,8 +457,6 @@ def order_platform_codes(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-from tradelens.plans.warehouse import FACT_LINES_SQL, PROFIT_SQL, half_up_div_sql, local_time_sql  # noqa: E402
-
 _FIN_FILTER_SQL = "NOT (source = 0 AND NOT COALESCE(pin_status = 2, false))"
 
 _FINANCE_COLUMNS_SQL = f"""
@@ -667,7 +672,8 @@ b AS (SELECT platform, {_score_sql('baseline')} FROM sums)
 SELECT platform, 'yesterday' AS kind, * EXCLUDE (platform) FROM y
 UNION ALL SELECT platform, 'baseline', * EXCLUDE (platform) FROM b
 UNION ALL SELECT y.platform, 'growth', {", ".join(
-    half_up_div_sql(f"(COALESCE(y.{m}, 0) - COALESCE(b.{m}, 0)) * 10000", f"abs(COALESCE(b.{m}, 0)) * 100", 2) + f" AS {m}"
+    half_up_div_sql(f"(round(COALESCE(y.{m}, 0) * 100) - round(COALESCE(b.{m}, 0) * 100)) * 100",
+                    f"abs(round(COALESCE(b.{m}, 0) * 100))", 2) + f" AS {m}"
     for m in _SCORE_MEASURES_SQL)}
 FROM y JOIN b USING (platform)
 """

@@ -348,7 +348,7 @@ def half_up_div_sql(num: str, den: str, scale: int) -> str:
     f = 10 ** scale
     return (
         f"(CASE WHEN ({den}) = 0 THEN NULL ELSE CAST(sign({num}) * sign({den}) * "
-        f"((abs(CAST({num} AS HUGEINT)) * {2 * f} + abs({den})) // (2 * abs(CAST({den} AS HUGEINT)))) "
+        f"((abs(CAST({num} AS HUGEINT)) * {2 * f} + abs(CAST({den} AS HUGEINT))) // (2 * abs(CAST({den} AS HUGEINT)))) "
         f"AS DECIMAL(38,0)) / {f} END)"
     )
 
