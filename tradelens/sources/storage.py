@@ -25,3 +25,48 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder ``<shared root>/tradelens/<name>-<uuid>``."""
     return f"{shared_root(spark)}/tradelens/{name}-{uuid.uuid4().hex}"
+
+
+class VersionedTable:
+    """A Parquet table kept as numbered, immutable versions under one folder.
+
+    Plain Parquet cannot be updated in place, so a job that patches or upserts
+    stored rows writes the merged result as a new version ``<base>/v<n>`` and
+    then records ``n`` in ``<base>/_current``. Readers open the recorded
+    version. Rewriting version ``n`` from version ``n - 1`` gives the same rows,
+    so a replayed batch (after an executor or driver failure) is harmless, and
+    a plan never overwrites a path it reads.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, partition_by: list[str] | None = None):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.partition_by = partition_by
+
+    def current_version(self) -> int | None:
+        """The recorded version, or ``None`` before the first write."""
+        from pyspark.errors import AnalysisException
+
+        try:
+            row = self.spark.read.parquet(f"{self.base}/_current").agg({"version": "max"}).first()
+        except AnalysisException:
+            return None
+        return None if row is None else row[0]
+
+    def read(self, schema=None):
+        """The current rows (an empty frame of ``schema`` before the first write)."""
+        version = self.current_version()
+        if version is None:
+            if schema is None:
+                raise FileNotFoundError(f"no version of {self.base} has been written")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(f"{self.base}/v{version}")
+
+    def write(self, df, version: int) -> None:
+        """Store ``df`` as ``version`` and make it current."""
+        writer = df.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.base}/v{version}")
+        self.spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode("overwrite") \
+            .parquet(f"{self.base}/_current")
