@@ -170,6 +170,7 @@ def fact_lines(
     refunds: bool = False,
     orders: DataFrame | None = None,
     lines: DataFrame | None = None,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Paid order lines with their order, merchant, SKU and user fields.
 
@@ -179,6 +180,8 @@ def fact_lines(
     ``order_status``, ``discount_price``, ``service_rate``, ``promotion_id``,
     ``sku_promo_price``, ``open_id``, ``delivery_time``, ``updated_at`` and
     ``group_type``. The optional parts add their joins only when asked for.
+    ``dedupe=False`` leaves repeated lines in (a stream drops them with its
+    own watermark instead).
     """
     orders = t.trade_orders if orders is None else orders
     lines = t.sub_orders if lines is None else lines
@@ -210,7 +213,9 @@ def fact_lines(
         by_line, by_order = refund_times(t.refunds)
         li = li.join(small(by_line.withColumnRenamed("sub_order_id", "refund_line_id")),
                       F.col("sub_order_id") == F.col("refund_line_id"), "left").drop("refund_line_id", "line_refunds")
-    f = li.join(o, "order_id").dropDuplicates(["order_id", "sub_order_id"])
+    f = li.join(o, "order_id")
+    if dedupe:
+        f = f.dropDuplicates(["order_id", "sub_order_id"])
     if groups:
         g = t.group_orders.select(
             "order_id",
@@ -262,9 +267,12 @@ def fact_lines(
     )
 
 
-def order_facts(t: ShopTables, tz: str = BUSINESS_TZ) -> DataFrame:
-    """The wide fact table: one row per paid order line, stored columns only."""
-    f = fact_lines(t, tz=tz, groups=True, coupons=True, categories=True, refunds=True)
+def order_facts(t: ShopTables, tz: str = BUSINESS_TZ, lines: DataFrame | None = None) -> DataFrame:
+    """The wide fact table: one row per paid order line, stored columns only.
+
+    ``lines`` replaces the order-line extract (a new batch of lines, say).
+    """
+    f = fact_lines(t, tz=tz, groups=True, coupons=True, categories=True, refunds=True, lines=lines)
     return f.select(*FACT_COLUMNS)
 
 
