@@ -42,20 +42,20 @@ def test_approx_buyers_within_bound(spark, odd_root):
 def test_finance_worked_example(spark):
     """Two direct lines of one payment and a failed group buy on one day."""
     rows = [
-        # day, pay, source, pin, unit, qty, total, settlement, discount, delivery, promo, promo price, rate
-        (1, 1, None, 1000, 2, 2000, 1500, 100, 500, 9, 1, "0.1000"),
-        (1, 1, None, 305, 1, 305, 0, 0, 500, 9, 0, "0.1000"),
-        (2, 0, 3, 900, 1, 900, 1000, 0, 0, 9, 1, "0.1000"),
+        # pay, source, pin, unit, qty, total, settlement, discount, delivery, promotion, promo price
+        (1, 1, None, 1000, 2, 2000, 1500, 100, 500, 9, 1),
+        (1, 1, None, 305, 1, 305, 0, 0, 500, 9, 0),
+        (2, 0, 3, 900, 1, 900, 1000, 0, 0, 9, 1),
     ]
     df = spark.createDataFrame(
-        [(r[0], r[1], r[2], r[3], r[4], r[5], r[6], r[7], r[8], r[9], r[10]) for r in rows],
+        rows,
         "pay_id bigint, source bigint, pin_status bigint, sku_unit_price bigint, sku_amount bigint,"
         " sku_total_price bigint, settlement_price bigint, platform_discount bigint,"
         " order_delivery_price bigint, promotion_id bigint, sku_promo_price bigint",
     ).select("*", F.lit("2018-06-01").cast("date").alias("day"), F.lit(0.1).cast("decimal(6,4)").alias("service_rate"))
     out = k.daily_finance_of(df).collect()[0]
-    # The failed group buy is left out; delivery fees count once per line.
-    assert str(out["gmv"]) == "28.05"
+    # The failed group buy is left out; delivery fees count once per line: 2000 + 500 + 305 + 500 cents.
+    assert str(out["gmv"]) == "33.05"
     assert str(out["gross_profit"]) == "5.31"
     assert str(out["net_profit"]) == "4.31"
     assert out["order_cnt"] == 1

@@ -55,9 +55,12 @@ ORDER_REPLICA_COLUMNS = [
 # ---------------------------------------------------------------- facts
 
 
-def order_facts_basic_of(t: ShopTables, tz: str = BUSINESS_TZ) -> DataFrame:
-    """The narrow fact: one row per paid line and coupon applied to its order (coupon 0 when none)."""
-    o = paid_orders(t.trade_orders).select(
+def order_facts_basic_of(t: ShopTables, tz: str = BUSINESS_TZ, orders: DataFrame | None = None) -> DataFrame:
+    """The narrow fact: one row per paid line and coupon applied to its order (coupon 0 when none).
+
+    ``orders`` replaces the order extract (the orders of one load, say).
+    """
+    o = paid_orders(t.trade_orders if orders is None else orders).select(
         F.col("id").alias("order_id"), epoch_to_local("created_at", tz).alias("order_at"), "pay_id", "merchant_id",
         "user_id", F.col("delivery_price").alias("order_delivery_price"), "consignee", "consignee_phone",
         F.col("delivery_province").alias("province"), F.col("delivery_city").alias("city"),
