@@ -41,11 +41,19 @@ from tradelens.settings import (
     SOURCE_DIRECT,
     SOURCE_GROUP_BUY,
 )
+from tradelens.sources.storage import materialize
 from tradelens.sources.tables import ShopTables
 
 # Reward whose coupons stay out of the coupon catalogue.
 EXCLUDED_REWARDS = (437,)
 
+# Columns of the nested daily new-customer record.
+NEW_CUSTOMER_REPORT_SCHEMA = (
+    "date string, total bigint, reseller bigint, grp struct<normal:bigint,promotion:bigint,total:bigint>, "
+    "affiliate struct<normal:bigint,promotion:bigint,total:bigint>, "
+    "direct struct<total:bigint,reseller_coupon:bigint,organic:map<string,bigint>,campaign:map<string,bigint>>"
+)
+
 # Exclusive classes of a first-time buyer's group-buy and affiliate lines, by priority.
 CHANNEL_CLASSES = ["group_promotion", "group_normal", "affiliate_promotion", "affiliate_normal"]
 
@@ -91,30 +99,43 @@ def first_day_users(facts: DataFrame) -> DataFrame:
     """One row per first-time buyer and first day, with attribution flags.
 
     ``eligible``: the user has an eligible line that day; ``cls``: the best
-    channel class among eligible lines (NULL when none fits).
+    channel class among eligible lines (NULL when none fits); ``direct``: the
+    distinct (platform coupon id, coupon title, registration channel) of the
+    day's eligible direct lines. The per-(user, day) aggregate is map-side
+    combined, so the per-user window sees one row per active day.
     """
+    direct = F.when((F.col("source") == SOURCE_DIRECT) & eligible_line(),
+                    F.struct(F.col("platform_coupon_id").alias("coupon_id"), F.col("platform_coupon").alias("title"),
+                             F.col("channel").alias("reg_channel")))
     per_day = facts.groupBy("user_id", "day").agg(
         F.bool_or(eligible_line()).alias("eligible"),
         F.min(F.when(eligible_line(), channel_class())).alias("cls"),
+        F.collect_set(direct).alias("direct"),
     )
     first = F.min("day").over(Window.partitionBy("user_id"))
     return per_day.withColumn("first_day", first).where(F.col("day") == F.col("first_day")).drop("first_day")
 
 
+def first_day_users_of_facts(facts: DataFrame) -> DataFrame:
+    """:func:`first_day_users`, with the coupon columns added as empty when ``facts`` lacks them."""
+    if "platform_coupon_id" not in facts.columns:
+        facts = facts.withColumn("platform_coupon_id", F.lit(0).cast("bigint")) \
+            .withColumn("platform_coupon", F.lit(None).cast("string"))
+    return first_day_users(facts)
+
+
 # ---------------------------------------------------------------- reports
 
 
-def new_customers_of(facts: DataFrame) -> DataFrame:
+def new_customers_from(users: DataFrame) -> DataFrame:
     """Per day: first-time buyers, those with an eligible line, and the remainder (resellers)."""
-    users = first_day_users(facts)
     return users.groupBy("day").agg(
         F.count("*").alias("total"), F.count_if("eligible").alias("eligible")
     ).select("day", "total", "eligible", (F.col("total") - F.col("eligible")).alias("reseller"))
 
 
-def new_customer_channels_of(facts: DataFrame) -> DataFrame:
+def new_customer_channels_from(users: DataFrame) -> DataFrame:
     """Per day: first-time buyers by exclusive group-buy / affiliate class."""
-    users = first_day_users(facts)
     counts = [F.count_if(F.col("cls") == i + 1).alias(name) for i, name in enumerate(CHANNEL_CLASSES)]
     per_day = users.groupBy("day").agg(*counts)
     return per_day.select(
@@ -125,7 +146,7 @@ def new_customer_channels_of(facts: DataFrame) -> DataFrame:
     )
 
 
-def direct_first_lines(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+def direct_first_lines(users: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct (day, user, reward, coupon channel, coupon title, registration channel) of eligible
     direct lines on the user's first day.
 
@@ -135,15 +156,10 @@ def direct_first_lines(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     cat = small(catalog.select("coupon_id", F.col("reward_id").alias("cat_reward"),
                                F.col("channel").alias("cat_channel"), F.lit(True).alias("known")))
-    firsts = facts.groupBy("user_id").agg(F.min("day").alias("first_day"))
-    lines = (
-        facts.where((F.col("source") == SOURCE_DIRECT) & eligible_line())
-        .select("user_id", "day", "platform_coupon_id", "platform_coupon", F.col("channel").alias("reg_channel"))
-        .distinct()
-        .join(firsts, "user_id")
-        .where(F.col("day") == F.col("first_day"))
-        .join(cat, F.col("platform_coupon_id") == F.col("coupon_id"), "left")
-    )
+    lines = users.select("day", "user_id", F.explode("direct").alias("d")).select(
+        "day", "user_id", F.col("d.coupon_id").alias("platform_coupon_id"), F.col("d.title").alias("platform_coupon"),
+        F.col("d.reg_channel").alias("reg_channel"),
+    ).join(cat, F.col("platform_coupon_id") == F.col("coupon_id"), "left")
     no_coupon = F.col("platform_coupon_id") == 0
     return lines.select(
         "day", "user_id", "platform_coupon", "reg_channel",
@@ -154,7 +170,7 @@ def direct_first_lines(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def new_customer_direct_of(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+def new_customer_direct_from(users: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per day, segment and label: distinct first-time direct buyers.
 
     A user with a reseller-channel coupon is ``reseller_coupon``; otherwise a
@@ -162,13 +178,13 @@ def new_customer_direct_of(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     channel); the rest are ``campaign`` (labelled ``<channel> - <coupon>``).
     Only non-empty cells are returned.
     """
-    lines = direct_first_lines(facts, catalog)
+    lines = direct_first_lines(users, catalog)
     reseller = F.coalesce(F.col("coupon_channel") == RESELLER_CHANNEL, F.lit(False))
     organic = F.col("reward").isin(*ORGANIC_REWARDS)
-    users = lines.groupBy("day", "user_id").agg(
+    flagged = lines.groupBy("day", "user_id").agg(
         F.bool_or(reseller).alias("rc"), F.bool_or(organic).alias("org")
     )
-    tagged = lines.join(users, ["day", "user_id"])
+    tagged = lines.join(flagged, ["day", "user_id"])
     organic_rows = tagged.where(~F.col("rc") & organic).select(
         "day", "user_id", F.lit("organic").alias("segment"),
         F.coalesce("reg_channel", F.lit("none")).alias("label"))
@@ -176,7 +192,7 @@ def new_customer_direct_of(facts: DataFrame, catalog: DataFrame) -> DataFrame:
         "day", "user_id", F.lit("campaign").alias("segment"),
         F.concat(F.coalesce("coupon_channel", F.lit("None")), F.lit(" - "),
                  F.coalesce("platform_coupon", F.lit("None"))).alias("label"))
-    user_segments = users.select(
+    user_segments = flagged.select(
         "day", "user_id",
         F.explode(F.array_compact(F.array(
             F.lit("total"),
@@ -189,16 +205,36 @@ def new_customer_direct_of(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     return cells.groupBy("day", "segment", "label").agg(F.count("*").alias("users"))
 
 
+def new_customers_of(facts: DataFrame) -> DataFrame:
+    """Per day: first-time buyers, eligible ones and resellers, from fact lines."""
+    return new_customers_from(first_day_users_of_facts(facts))
+
+
+def new_customer_channels_of(facts: DataFrame) -> DataFrame:
+    """Per day: first-time buyers by exclusive class, from fact lines."""
+    return new_customer_channels_from(first_day_users_of_facts(facts))
+
+
+def new_customer_direct_of(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per day: first-time direct buyers by segment and label, from fact lines."""
+    return new_customer_direct_from(first_day_users_of_facts(facts), catalog)
+
+
 def new_customer_report_of(spark: SparkSession, facts: DataFrame, catalog: DataFrame, start, end) -> DataFrame:
-    """One nested record per day ``start``..``end``, empty days included."""
-    daily = new_customers_of(facts)
-    channels = new_customer_channels_of(facts)
-    direct = new_customer_direct_of(facts, catalog)
-    scalars = direct.where(F.col("label") == "total").groupBy("day").agg(
-        F.max(F.when(F.col("segment") == "total", F.col("users"))).alias("d_total"),
-        F.max(F.when(F.col("segment") == "reseller_coupon", F.col("users"))).alias("d_rc"),
-    )
-    maps = direct.where(F.col("segment").isin("organic", "campaign")).groupBy("day").agg(
+    """One nested record per day ``start``..``end``, empty days included.
+
+    The first-day frame (one row per first-time buyer) is materialised once in
+    the shared folder and every part of the record is derived from it, so the
+    fact lines are computed a single time.
+    """
+    users = materialize(first_day_users_of_facts(facts), "first-day-users")
+    daily = new_customers_from(users)
+    channels = new_customer_channels_from(users)
+    direct = new_customer_direct_from(users, catalog)
+    cells = direct.groupBy("day").agg(
+        F.max(F.when((F.col("segment") == "total") & (F.col("label") == "total"), F.col("users"))).alias("d_total"),
+        F.max(F.when((F.col("segment") == "reseller_coupon") & (F.col("label") == "total"), F.col("users")))
+        .alias("d_rc"),
         F.map_from_entries(F.collect_list(F.when(F.col("segment") == "organic",
                                                  F.struct("label", "users")))).alias("organic"),
         F.map_from_entries(F.collect_list(F.when(F.col("segment") == "campaign",
@@ -215,10 +251,7 @@ def new_customer_report_of(spark: SparkSession, facts: DataFrame, catalog: DataF
         return F.coalesce(F.col(c), zero)
 
     days = day_spine(spark, start, end)
-    out = (
-        days.join(daily, "day", "left").join(channels, "day", "left")
-        .join(scalars, "day", "left").join(maps, "day", "left")
-    )
+    out = days.join(daily, "day", "left").join(channels, "day", "left").join(cells, "day", "left")
     return out.select(
         F.date_format("day", "yyyy-MM-dd").alias("date"),
         n("total").alias("total"),

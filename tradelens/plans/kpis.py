@@ -241,8 +241,8 @@ def platform_traffic_of(spark: SparkSession, traffic: DataFrame, start, end) ->
         .groupBy(F.col("date").alias("label"), "platform")
         .agg(F.min_by(F.struct("total_cnt", "valid_cnt"), F.col("doc_id")).alias("doc"))
     )
-    grid = day_spine(spark, start, end).crossJoin(
-        F.broadcast(spark.createDataFrame([(p,) for p in PLATFORMS], "platform string"))
+    grid = day_spine(spark, start, end).select(
+        "day", F.explode(F.array(*(F.lit(p) for p in PLATFORMS))).alias("platform")
     ).withColumn("label", two_digit_year_label("day"))
     return grid.join(docs, ["label", "platform"], "left").select(
         "day", "platform",
@@ -280,17 +280,18 @@ def platform_kpis_between(t: ShopTables, start, end, tz: str = BUSINESS_TZ) -> D
         )
     )
     measures = [c for c in rows.columns if c not in ("day", "platform", "registration_cnt")]
-    total = (
-        rows.groupBy("day")
-        .agg(*(F.sum(c).alias(c) for c in measures))
-        .join(regs, "day", "left")
-        .select(
-            "day", F.lit(TOTAL).alias("platform"),
-            *(F.col(c).cast(rows.schema[c].dataType).alias(c) for c in measures),
-            F.coalesce("registration_cnt", F.lit(0)).cast("bigint").alias("registration_cnt"),
-        )
+    # One rollup over the platform rows yields each platform row (a group of one) and the day's
+    # total (their arithmetic sum) without computing the platform rows twice.
+    rolled = rows.rollup("day", "platform").agg(*(F.sum(c).alias(c) for c in measures)) \
+        .where(F.col("day").isNotNull())
+    is_total = F.col("platform").isNull()
+    return rolled.join(regs, "day", "left").select(
+        "day",
+        F.coalesce("platform", F.lit(TOTAL)).alias("platform"),
+        *(F.col(c).cast(rows.schema[c].dataType).alias(c) for c in measures),
+        F.when(is_total, F.coalesce("registration_cnt", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+        .alias("registration_cnt"),
     )
-    return rows.unionByName(total)
 
 
 SCORE_MEASURES = ["uv", "active_uv", "buyers", "new_buyers", "orders", "conversion", "gmv",
@@ -340,11 +341,13 @@ def kpi_scorecard_of(kpis: DataFrame, day, baseline_days: int = 8,
         y = F.coalesce(F.col(f"y.{m}"), F.lit(0))
         b = F.coalesce(F.col(f"b.{m}"), F.lit(0))
         growth.append(round_half_up(exact_div((y - b) * 100, F.abs(b)), 2).cast("decimal(18,2)").alias(m))
-    return (
-        cards.select("platform", F.lit("yesterday").alias("kind"), "y.*")
-        .unionByName(cards.select("platform", F.lit("baseline").alias("kind"), "b.*"))
-        .unionByName(cards.select("platform", F.lit("growth").alias("kind"), *growth))
+    # The three rows of a platform come from one aggregated row, so the plan is computed once.
+    rows = F.array(
+        F.struct(F.lit("yesterday").alias("kind"), *(F.col(f"y.{m}").alias(m) for m in SCORE_MEASURES)),
+        F.struct(F.lit("baseline").alias("kind"), *(F.col(f"b.{m}").alias(m) for m in SCORE_MEASURES)),
+        F.struct(F.lit("growth").alias("kind"), *growth),
     )
+    return cards.select("platform", F.explode(rows).alias("r")).select("platform", "r.*")
 
 
 # ---------------------------------------------------------------- marks

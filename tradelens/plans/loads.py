@@ -80,8 +80,7 @@ def append_new_customer_documents(spark: SparkSession, root: str, path: str, as_
     clock = resolve_as_of(spark, as_of)
     facts = fact_lines(t, groups=True, coupons=True)
     catalog = attribution.coupon_catalog(t.coupons)
-    schema = attribution.new_customer_report_of(spark, facts, catalog, "2000-01-01", "2000-01-01").schema
-    full = _with_sync(schema)
+    full = _with_sync(StructType.fromDDL(attribution.NEW_CUSTOMER_REPORT_SCHEMA))
     stored = read_or_empty(spark, path, full, "json")
     last = high_water_mark(stored, "date", None)
     start = to_date(first_day) if last is None else to_date(last) + dt.timedelta(days=1)

@@ -27,7 +27,13 @@ _CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
-    """Write ``df`` as delimited text with a header, one folder per ``partition_by`` value."""
+    """Write ``df`` as delimited text with a header, one folder per ``partition_by`` value.
+
+    Rows are rebalanced on the partition columns first, so each folder gets few
+    files rather than one from every task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).options(**_CSV_OPTIONS).option("quoteAll", "false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -27,6 +27,22 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tradelens/{name}-{uuid.uuid4().hex}"
 
 
+def materialize(df, name: str):
+    """``df`` computed once and read back from the shared folder, cutting its lineage.
+
+    Uses the context's reliable checkpoint folder when one is set, else writes
+    a Parquet table under :func:`fresh_dir`. Branches of a plan that read the
+    result no longer recompute it, and a lost executor re-reads files instead
+    of recomputing the lineage.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 class VersionedTable:
     """A Parquet table kept as numbered, immutable versions under one folder.
 
@@ -36,6 +52,10 @@ class VersionedTable:
     version. Rewriting version ``n`` from version ``n - 1`` gives the same rows,
     so a replayed batch (after an executor or driver failure) is harmless, and
     a plan never overwrites a path it reads.
+
+    A partitioned write is rebalanced on the partition columns first, so each
+    partition value is written by few tasks (AQE splits a large one and merges
+    small ones) instead of every task writing a small file for every value.
     """
 
     def __init__(self, spark: SparkSession, base: str, partition_by: list[str] | None = None):
@@ -64,6 +84,8 @@ class VersionedTable:
 
     def write(self, df, version: int) -> None:
         """Store ``df`` as ``version`` and make it current."""
+        if self.partition_by:
+            df = df.hint("rebalance", *self.partition_by)
         writer = df.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)

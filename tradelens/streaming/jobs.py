@@ -93,8 +93,8 @@ def stream_order_facts_to(spark: SparkSession, root: str, base: str, tz: str = B
         fresh = order_facts(t, tz, lines=batch.dropDuplicates(["id"]))
         stored = spark.read.schema(schema).parquet(table).select("sub_order_id")
         new = fresh.join(stored, "sub_order_id", "left_anti")
-        new.select(*FACT_COLUMNS, F.to_date("order_at").alias("order_date")).write.mode("append") \
-            .partitionBy("order_date").parquet(table)
+        new.select(*FACT_COLUMNS, F.to_date("order_at").alias("order_date")).hint("rebalance", "order_date") \
+            .write.mode("append").partitionBy("order_date").parquet(table)
 
     run_to_end(stream_table(spark, root, "sub_orders").writeStream.foreachBatch(add_lines), f"{base}/_checkpoint")
     return spark.read.schema(schema).parquet(table).drop("order_date")
