@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.calendar import add_months, day_spine, to_date, to_datetime
 from tradelens.functions.time import ntz
+from tradelens.sources.storage import materialize
 
 
 # ---------------------------------------------------------------- parameters
@@ -118,17 +119,36 @@ def sort_columns(order: list[tuple[str, bool]]) -> list[Column]:
     return [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c, desc in order]
 
 
+def number_rows(df: DataFrame, order: list[tuple[str, bool]], position: str = "position") -> DataFrame:
+    """Every row of ``df`` with its 1-based position in ``order`` (which must end in a unique key).
+
+    The sort is range-partitioned over all tasks; each row is tagged with its
+    partition and its index inside it, the tagged rows are materialised once,
+    and positions are the partition's offset (from a per-partition count, one
+    row per partition) plus the index. No step gathers the rows into one task.
+    """
+    cols = sort_columns(order)
+    tagged = materialize(df.orderBy(*cols).select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")), "numbered")
+    counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
+    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1))).alias("_offset"))
+    index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    return tagged.join(F.broadcast(offsets), "_pid").select(
+        (F.coalesce("_offset", F.lit(0)) + index + 1).cast("int").alias(position), *df.columns)
+
+
 def paginate(df: DataFrame, order: list[tuple[str, bool]], page: int = 1, size: int = 20,
              position: str = "position") -> DataFrame:
     """One page of ``df`` sorted by ``order`` (which must end in a unique key), with 1-based positions.
 
-    Size 0 returns every row.
+    A page is one top-k over all tasks; size 0 returns every row, numbered by
+    :func:`number_rows`.
     """
     cols = sort_columns(order)
     first = (max(page, 1) - 1) * size
     if size == 0:
-        ranked = df.withColumn(position, F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*cols)))
-        return ranked.select(F.col(position).cast("int").alias(position), *df.columns)
+        return number_rows(df, order, position)
     rows = df.orderBy(*cols).offset(first).limit(size)
     numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*cols)) + first)
     return numbered.select(F.col(position).cast("int").alias(position), *df.columns)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.calendar import add_months, to_datetime
 from tradelens.functions.money import percent
+from tradelens.operators.reports import number_rows
 from tradelens.functions.time import epoch_to_local, ntz
 from tradelens.plans.audiences import COUPON_REWARDS, never_winners_of, reachable
 from tradelens.plans.warehouse import FACT_LINES_SQL, fact_lines, half_up_div_sql, local_time_sql
@@ -161,18 +162,14 @@ def cohort_lines(facts: DataFrame, cohort: DataFrame) -> DataFrame:
 
 
 def recent_coupons_of(coupons: DataFrame, as_of, months: int = 6) -> DataFrame:
-    """Coupons created strictly after ``as_of`` minus ``months`` (0 keeps all), newest first.
-
-    Coupons are a small dimension, so numbering them in one ordered window is cheap.
-    """
+    """Coupons created strictly after ``as_of`` minus ``months`` (0 keeps all), newest first."""
     created = epoch_to_local("created_at")
     rows = coupons.select("id", "title", created.alias("created_at"))
     if months:
         clock = to_datetime(as_of)
         cutoff = dt.datetime.combine(add_months(clock.date(), -months), clock.time())
         rows = rows.where(F.col("created_at") > ntz(cutoff))
-    order = Window.partitionBy(F.lit(0)).orderBy(F.desc("created_at"), F.desc("id"))
-    return rows.select(F.row_number().over(order).cast("int").alias("position"), "id", "title", "created_at")
+    return number_rows(rows, [("created_at", True), ("id", True)])
 
 
 # ---------------------------------------------------------------- jobs

@@ -90,11 +90,13 @@ def stream_order_facts_to(spark: SparkSession, root: str, base: str, tz: str = B
     spark.createDataFrame([], schema).write.mode("ignore").partitionBy("order_date").parquet(table)
 
     def add_lines(batch: DataFrame, batch_id: int) -> None:
-        fresh = order_facts(t, tz, lines=batch.dropDuplicates(["id"]))
-        stored = spark.read.schema(schema).parquet(table).select("sub_order_id")
-        new = fresh.join(stored, "sub_order_id", "left_anti")
-        new.select(*FACT_COLUMNS, F.to_date("order_at").alias("order_date")).hint("rebalance", "order_date") \
-            .write.mode("append").partitionBy("order_date").parquet(table)
+        fresh = order_facts(t, tz, lines=batch.dropDuplicates(["id"])).select(
+            *FACT_COLUMNS, F.to_date("order_at").alias("order_date"))
+        # A stored copy of a line sits in the same order-date partition, so joining on the date as
+        # well lets dynamic partition pruning read only the days this batch touches.
+        stored = spark.read.schema(schema).parquet(table).select("order_date", "sub_order_id")
+        new = fresh.join(stored, ["order_date", "sub_order_id"], "left_anti")
+        new.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(table)
 
     run_to_end(stream_table(spark, root, "sub_orders").writeStream.foreachBatch(add_lines), f"{base}/_checkpoint")
     return spark.read.schema(schema).parquet(table).drop("order_date")
