@@ -42,7 +42,9 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, m
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export written by :func:`write_csv` with a declared schema (partition folders included)."""
-    opts = dict(_CSV_OPTIONS, multiLine="true", mode="FAILFAST")
+    # A quoted empty field is an empty string and an unquoted one is NULL: the NULL marker used
+    # here never occurs in text, so the reader does not turn empty strings into NULLs.
+    opts = dict(_CSV_OPTIONS, multiLine="true", mode="FAILFAST", nullValue="\u0000")
     opts.pop("emptyValue")
     return spark.read.options(**opts).schema(schema).csv(path)
 
@@ -71,3 +73,21 @@ def scan_logs(spark: SparkSession, root: str, day: str, pattern: str | None = No
     if pattern:
         df = df.where(F.col("line").rlike(pattern))
     return df
+
+
+def sink_append(df: DataFrame, path: str, as_of=None, stamp_column: str = "sync_at", fmt: str = "parquet",
+                partition_by: list[str] | None = None) -> None:
+    """Append rows to the table at ``path``, stamped with the run time when ``as_of`` is given."""
+    if as_of is not None:
+        df = df.withColumn(stamp_column, F.lit(str(as_of)).cast("timestamp_ntz"))
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.mode("append").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+
+
+def sink_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace the table at ``path`` with ``df`` (which must not read ``path`` itself)."""
+    df.write.mode("overwrite").format(fmt).save(path)

@@ -148,3 +148,32 @@ class ShopTables:
     @cached_property
     def traffic(self) -> DataFrame:
         return self.read("traffic")
+
+
+def scan_table(spark: SparkSession, sources: dict[str, dict], source: str, table_or_sql: str) -> DataFrame:
+    """Rows of a table, or of a SQL query, from a named source.
+
+    ``sources`` maps a name to its settings: ``{"format": "jdbc", "options":
+    {...}}`` for a relational database (the query runs in the database),
+    ``{"format": "parquet", "path": root}`` for a folder of ``<table>.parquet``
+    extracts, or ``{"format": "catalog"}`` for tables of the session catalog.
+    Text starting with ``SELECT`` or ``WITH`` is a query. An unknown name is an
+    error.
+    """
+    if source not in sources:
+        raise KeyError(f"unknown source {source!r}; known: {sorted(sources)}")
+    cfg = sources[source]
+    kind = cfg.get("format", "parquet")
+    is_query = table_or_sql.lstrip().split(None, 1)[0].upper() in ("SELECT", "WITH")
+    if kind == "jdbc":
+        reader = spark.read.format("jdbc").options(**cfg.get("options", {}))
+        key = "query" if is_query else "dbtable"
+        return reader.option(key, table_or_sql).load()
+    if kind == "catalog":
+        return spark.sql(table_or_sql) if is_query else spark.table(table_or_sql)
+    root = cfg["path"]
+    if is_query:
+        raise ValueError("queries over file sources go through spark.sql with the tables as arguments")
+    schema = SCHEMAS.get(table_or_sql)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.format(kind).load(f"{root.rstrip('/')}/{table_or_sql}.{kind}")
