@@ -3,12 +3,13 @@ schema conforming, progress cursors and the incremental fact-table load.
 
 Patches (group status, refunds, coupons, merchants, user channels) are keyed
 left joins of the stored rows with a per-key patch frame; they never insert.
-The fact-table load keeps the table as immutable versions partitioned by
-order date, so a failed run is simply run again.
+The fact-table load appends new lines into order-date partitions and
+rewrites only the partitions it patches, so a failed run is simply run again.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from tradelens.operators.incremental import (
     incremental_lookback,
 )
 from tradelens.operators.joins import small
-from tradelens.operators.merge import insert_ignore, update_columns
+from tradelens.operators.merge import update_columns
 from tradelens.plans.warehouse import (
     FACT_COLUMNS,
     local_time_sql,
@@ -31,7 +32,7 @@ from tradelens.plans.warehouse import (
     refund_times,
 )
 from tradelens.settings import BUSINESS_TZ, GROUP_OPEN, ORDER_TYPE_GROUP_BUY, SOURCE_GROUP_BUY
-from tradelens.sources.storage import VersionedTable
+from tradelens.sources.storage import materialize
 from tradelens.sources.tables import ShopTables
 
 BASIC_FACT_COLUMNS = [
@@ -179,34 +180,56 @@ def append_replicas(tables: list[tuple[DataFrame, str]], key: str = "id") -> Non
 
 
 def load_order_facts(spark: SparkSession, root: str, path: str, tz: str = BUSINESS_TZ) -> DataFrame:
-    """Bring the stored fact table at ``path`` up to date with the extracts under ``root``.
-
-    New lines are read from one day before the newest stored order (to catch
-    late payments) and added once per line id; stored group-buy lines whose
-    group was open get the current group status; refund times are refreshed.
-    The result is written as the table's next version, partitioned by order
-    date, and returned. Rerunning after a stop resumes from the stored table.
+    """Bring the stored fact table at ``path`` (partitioned by ``order_date``) up to date.
+
+    First run: every fact line. Later runs:
+
+    * new lines are read from one day before the newest stored order (to catch
+      late payments), minus line ids already stored, and appended into their
+      date partitions;
+    * stored group-buy lines whose group was open or unknown take the current
+      group status, and refunds newer than the newest stored refund time set
+      ``refund_at`` (keeping the later time);
+    * only the date partitions holding a patched line are rewritten (dynamic
+      partition overwrite); the patched partitions are materialised first, so
+      the write never reads the folder it replaces.
+
+    Every step is keyed and idempotent, so a run that stops part-way is simply
+    run again. Returns the stored table.
     """
     t = ShopTables(spark, root)
-    table = VersionedTable(spark, path, partition_by=["order_date"])
-    version = table.current_version()
-    all_facts = order_facts(t, tz)
-    if version is None:
-        merged = all_facts
-    else:
-        stored = table.read().drop("order_date")
-        fresh = incremental_lookback(all_facts, stored, ["sub_order_id"])
-        grown = insert_ignore(stored, fresh, ["sub_order_id"])
-        refreshed = refresh_group_status(grown, t.group_orders).drop("updated")
-        since = high_water_mark(stored.select(local_to_epoch("refund_at", tz).alias("t")), "t", 0)
-        new_refunds = t.refunds.where(F.col("refunded_time") > F.lit(since))
-        patch = refund_patch_of(t.sub_orders, new_refunds, tz).where(F.col("refund_at").isNotNull()) \
-            .select("sub_order_id", F.col("refund_at").alias("_r"))
-        merged = refreshed.join(patch, "sub_order_id", "left").select(
-            *(F.greatest("_r", "refund_at").alias("refund_at") if c == "refund_at" else F.col(c) for c in FACT_COLUMNS))
-    out = merged.select(*FACT_COLUMNS, F.to_date("order_at").alias("order_date"))
-    table.write(out, 0 if version is None else version + 1)
-    return table.read().drop("order_date")
+    all_facts = order_facts(t, tz).select(*FACT_COLUMNS, F.to_date("order_at").alias("order_date"))
+    schema = all_facts.schema
+    stored = read_table_or_none(spark, path, schema)
+    if stored is None:
+        all_facts.hint("rebalance", "order_date").write.partitionBy("order_date").parquet(path)
+        return spark.read.schema(schema).parquet(path).drop("order_date")
+    fresh = incremental_lookback(all_facts, stored, ["order_date", "sub_order_id"])
+    fresh.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(path)
+
+    stored = spark.read.schema(schema).parquet(path)
+    refreshed = refresh_group_status(stored, t.group_orders)
+    since = high_water_mark(stored.select(local_to_epoch("refund_at", tz).alias("t")), "t", 0)
+    new_refunds = t.refunds.where(F.col("refunded_time") > F.lit(since))
+    patch = refund_patch_of(t.sub_orders, new_refunds, tz).where(F.col("refund_at").isNotNull()) \
+        .select("sub_order_id", F.col("refund_at").alias("_r"))
+    patched = refreshed.join(patch, "sub_order_id", "left").select(
+        *(F.greatest("_r", "refund_at").alias("refund_at") if c == "refund_at" else F.col(c) for c in schema.names),
+        (F.col("updated") | F.coalesce(F.col("_r") > F.coalesce(F.col("refund_at"), F.lit("1970-01-01").cast(
+            "timestamp_ntz")), F.lit(False))).alias("_changed"))
+    touched = patched.where("_changed").select("order_date").distinct()
+    rewrite = materialize(patched.join(touched, "order_date", "left_semi").drop("_changed"), "fact-partitions")
+    rewrite.hint("rebalance", "order_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("order_date").parquet(path)
+    return spark.read.schema(schema).parquet(path).drop("order_date")
+
+
+def read_table_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The table at ``path`` read with ``schema``, or ``None`` when nothing is stored there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
 
 
 # ---------------------------------------------------------------- jobs
