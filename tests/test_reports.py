@@ -63,3 +63,30 @@ def test_period_bounds_chain_month_ends():
     assert [(s, e) for _, s, e in got] == [(dt.date(2017, 12, 28), dt.date(2018, 1, 28)),
                                            (dt.date(2018, 1, 28), dt.date(2018, 2, 28)),
                                            (dt.date(2018, 2, 28), dt.date(2018, 3, 31))]
+
+
+def test_generic_table_report(spark, small_root):
+    from tradelens.sources.tables import ShopTables
+
+    orders = ShopTables(spark, small_root).trade_orders
+    sql = "SELECT id, merchant_id, delivery_price, consignee FROM {o} WHERE status IN (2, 3) AND delivery_price >= :fee"
+    out = ops.table_report(
+        spark, sql, {"fee": ops.Param("int", 0)}, {"fee": "100"}, "2018-07-01", {"o": orders},
+        filters=[ops.Filter("delivery_price", "number"), ops.Filter("consignee", "contains")],
+        filter_values={"delivery_price": (None, 2000)}, order=[("delivery_price", True), ("id", False)],
+        page=1, size=5, sum_cols=["delivery_price"])
+    rows = out.collect()
+    body = [r for r in rows if not r["is_total"]]
+    total = [r for r in rows if r["is_total"]][0]
+    assert len(body) <= 5 and total["delivery_price"] == sum(r["delivery_price"] for r in body)
+    want = orders.where("status IN (2, 3) AND delivery_price BETWEEN 100 AND 2000").count()
+    assert all(r["total_rows"] == want for r in rows)
+    with pytest.raises(ValueError):
+        ops.select_where(orders, None, [], {"nope": 1})
+
+
+def test_cumulative_series(spark):
+    df = spark.createDataFrame([(dt.date(2018, 6, 1),), (dt.date(2018, 6, 1),), (dt.date(2018, 6, 3),)], "day date")
+    rows = ops.daily_series(spark, [ops.Series("n", df, "day", __import__("pyspark.sql.functions").sql.functions.count("*"), 0)],
+                            "2018-06-01", "2018-06-03", "bigint", cumulative=True).orderBy("day").collect()
+    assert [r["value"] for r in rows] == [2, 2, 3]

@@ -190,8 +190,12 @@ class Series:
 
 
 def daily_series(spark: SparkSession, lines: list[Series], first_day, last_day,
-                 value_type: str = "decimal(18,2)") -> DataFrame:
-    """One ``(series, day, value)`` row per line and day ``first_day``..``last_day``."""
+                 value_type: str = "decimal(18,2)", cumulative: bool = False) -> DataFrame:
+    """One ``(series, day, value)`` row per line and day ``first_day``..``last_day``.
+
+    With ``cumulative`` each value is the running total of the daily values up
+    to that day (for additive measures), taken over the small per-day series.
+    """
     spine = day_spine(spark, first_day, last_day)
     out = None
     for s in lines:
@@ -201,6 +205,9 @@ def daily_series(spark: SparkSession, lines: list[Series], first_day, last_day,
         part = spine.join(per_day, "day", "left").select(
             F.lit(s.name).alias("series"), "day", F.coalesce(F.col("value").cast(value_type), fill).alias("value"))
         out = part if out is None else out.unionByName(part)
+    if cumulative:
+        running = Window.partitionBy("series").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+        out = out.withColumn("value", F.sum("value").over(running).cast(value_type))
     return out
 
 
@@ -255,3 +262,61 @@ def period_report(frame: DataFrame, time_col: str, periods: list[tuple[int, dt.d
         F.lit(None).cast("int").alias("period_idx"), F.lit(None).cast("date").alias("start_date"),
         F.lit(None).cast("date").alias("end_date"), *names)
     return body.unionByName(sums)
+
+
+# ---------------------------------------------------------------- whole reports
+
+
+@dataclass
+class Filter:
+    """A declared report filter on ``column``: ``contains`` (text), ``number`` or ``date`` range."""
+
+    column: str
+    kind: str = "contains"
+
+
+def select_where(df: DataFrame, columns: list[str] | None, filters: list[Filter], values: dict[str, object]) -> DataFrame:
+    """Project ``columns`` and AND the declared filters that were given a value.
+
+    A ``contains`` filter takes text; ``number`` and ``date`` filters take a
+    ``(low, high)`` pair whose ends may be ``None``. Values for undeclared
+    filters are an error.
+    """
+    declared = {f.column: f for f in filters}
+    unknown = set(values) - set(declared)
+    if unknown:
+        raise ValueError(f"undeclared filters: {sorted(unknown)}")
+    for name, value in values.items():
+        if value is None or value == "" or value == (None, None):
+            continue
+        f = declared[name]
+        if f.kind == "contains":
+            df = filter_contains(df, name, str(value))
+        elif f.kind == "number":
+            df = filter_number_range(df, name, *value)
+        else:
+            df = filter_date_range(df, name, *value)
+    return df if columns is None else df.select(*columns)
+
+
+def sort_by(df: DataFrame, column: str, descending: bool = False, tie_breaker: str | None = None) -> DataFrame:
+    """``df`` sorted on one column (NULLs first ascending, last descending), then on ``tie_breaker``."""
+    order = [(column, descending)] + ([(tie_breaker, False)] if tie_breaker else [])
+    return df.orderBy(*sort_columns(order))
+
+
+def table_report(spark: SparkSession, sql: str, params: dict[str, Param], values=None, as_of=None,
+                 tables: dict[str, DataFrame] | None = None, filters: list[Filter] | None = None,
+                 filter_values: dict[str, object] | None = None, order: list[tuple[str, bool]] | None = None,
+                 page: int = 1, size: int = 20, sum_cols: list[str] | None = None) -> DataFrame:
+    """A whole table report in its fixed order: bound query, declared filters, row count, sort,
+    page and (optionally) a sum row over the page. Every row carries ``total_rows``.
+
+    ``order`` must end in a unique key so pages tile the sorted rows.
+    """
+    rows = select_where(param_query(spark, sql, params, values, as_of, tables), None, filters or [],
+                        filter_values or {})
+    count = rows.agg(F.count("*").alias("total_rows")).withColumn("_k", F.lit(1))
+    paged = paginate(rows, order or [(rows.columns[0], False)], page, size)
+    out = summary_row(paged, sum_cols) if sum_cols else paged
+    return out.withColumn("_k", F.lit(1)).join(count, "_k").drop("_k")
