@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
 from tradelens.operators import reports as ops
@@ -87,6 +88,6 @@ def test_generic_table_report(spark, small_root):
 
 def test_cumulative_series(spark):
     df = spark.createDataFrame([(dt.date(2018, 6, 1),), (dt.date(2018, 6, 1),), (dt.date(2018, 6, 3),)], "day date")
-    rows = ops.daily_series(spark, [ops.Series("n", df, "day", __import__("pyspark.sql.functions").sql.functions.count("*"), 0)],
+    rows = ops.daily_series(spark, [ops.Series("n", df, "day", F.count("*"), 0)],
                             "2018-06-01", "2018-06-03", "bigint", cumulative=True).orderBy("day").collect()
     assert [r["value"] for r in rows] == [2, 2, 3]
