@@ -31,9 +31,9 @@ def test_append_and_overwrite(spark, scratch_dir):
     back = spark.read.parquet(path)
     assert back.count() == 4
     assert {r["sync_at"] for r in back.collect()} == {dt.datetime(2018, 7, 1), dt.datetime(2018, 7, 2)}
-    files.sink_overwrite(df, f"{scratch_dir}/o")
-    files.sink_overwrite(df.limit(1), f"{scratch_dir}/o")
-    assert spark.read.parquet(f"{scratch_dir}/o").count() == 1
+    assert files.replace_snapshot(df, f"{scratch_dir}/o").count() == 2
+    assert files.replace_snapshot(df.limit(1), f"{scratch_dir}/o").count() == 1
+    assert files.replace_snapshot(df.limit(0), f"{scratch_dir}/o").count() == 0
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, scratch_dir):

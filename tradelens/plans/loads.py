@@ -192,16 +192,25 @@ def refresh_purchase_frequency(spark: SparkSession, root: str, path: str) -> Dat
     return table.read()
 
 
+ALARM_SCHEMA = "day date, consignee_phone string, line_cnt bigint"
+
+
 def alarm_for_yesterday(spark: SparkSession, root: str, path: str, as_of=None) -> DataFrame:
-    """Write yesterday's phone alerts as the table ``<path>/day=<yesterday>`` (a rerun replaces it)."""
+    """Append yesterday's phone alerts to the alert table at ``path``, once per day.
+
+    A day already delivered is not written again, so a rerun adds nothing.
+    """
     clock = resolve_as_of(spark, as_of)
     day = to_date(clock) - dt.timedelta(days=1)
-    t = ShopTables(spark, root)
-    lo, hi = local_instant_epoch(day), local_instant_epoch(day + dt.timedelta(days=1))
-    orders = t.trade_orders.where((F.col("created_at") >= lo) & (F.col("created_at") < hi))
-    alerts = fulfilment.phone_alarm_of(fact_lines(t, groups=False, orders=orders), day=day)
-    alerts.drop("day").write.mode("overwrite").parquet(f"{path}/day={day.isoformat()}")
-    return spark.read.parquet(path)
+    stored = read_or_empty(spark, path, ALARM_SCHEMA)
+    last = high_water_mark(stored, "day", None)
+    if last is None or last < day:
+        t = ShopTables(spark, root)
+        lo, hi = local_instant_epoch(day), local_instant_epoch(day + dt.timedelta(days=1))
+        orders = t.trade_orders.where((F.col("created_at") >= lo) & (F.col("created_at") < hi))
+        alerts = fulfilment.phone_alarm_of(fact_lines(t, groups=False, orders=orders), day=day)
+        alerts.select("day", "consignee_phone", "line_cnt").write.mode("append").parquet(path)
+    return read_or_empty(spark, path, ALARM_SCHEMA)
 
 
 

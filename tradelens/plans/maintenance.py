@@ -3,8 +3,9 @@ schema conforming, progress cursors and the incremental fact-table load.
 
 Patches (group status, refunds, coupons, merchants, user channels) are keyed
 left joins of the stored rows with a per-key patch frame; they never insert.
-The fact-table load appends new lines into order-date partitions and
-rewrites only the partitions it patches, so a failed run is simply run again.
+The fact-table load appends new lines into order-date partitions and appends
+patches to a patch log applied on read, so nothing stored is ever rewritten
+and a failed run is simply run again.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ from tradelens.plans.warehouse import (
     refund_times,
 )
 from tradelens.settings import BUSINESS_TZ, GROUP_OPEN, ORDER_TYPE_GROUP_BUY, SOURCE_GROUP_BUY
-from tradelens.sources.storage import materialize
 from tradelens.sources.tables import ShopTables
 
 BASIC_FACT_COLUMNS = [
@@ -179,49 +179,76 @@ def append_replicas(tables: list[tuple[DataFrame, str]], key: str = "id") -> Non
 # ---------------------------------------------------------------- incremental fact load
 
 
+PATCHED_COLUMNS = ["pin_status", "pin_event_id", "refund_at"]
+
+
+def read_order_facts(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The stored fact table at ``path``: its lines with their newest patch applied.
+
+    Lines live in ``<path>/lines`` (append-only, partitioned by order date);
+    patches of group status and refund time live in ``<path>/patches``
+    (append-only, one row per changed line and run). The newest patch of a line
+    replaces all patched columns, NULLs included. ``None`` before the first load.
+    """
+    lines = read_table_or_none(spark, f"{path}/lines", schema)
+    if lines is None:
+        return None
+    patch_schema = "sub_order_id bigint, pin_status bigint, pin_event_id bigint, refund_at timestamp_ntz, run bigint"
+    patches = read_table_or_none(spark, f"{path}/patches", patch_schema)
+    if patches is None:
+        return lines
+    newest = patches.groupBy("sub_order_id").agg(
+        F.max(F.struct("run", *PATCHED_COLUMNS)).alias("_p"))
+    return lines.join(newest, "sub_order_id", "left").select(
+        *(F.when(F.col("_p").isNotNull(), F.col(f"_p.{c}")).otherwise(F.col(c)).alias(c) if c in PATCHED_COLUMNS
+          else F.col(c) for c in lines.columns))
+
+
 def load_order_facts(spark: SparkSession, root: str, path: str, tz: str = BUSINESS_TZ) -> DataFrame:
-    """Bring the stored fact table at ``path`` (partitioned by ``order_date``) up to date.
+    """Bring the stored fact table at ``path`` up to date; returns it (see :func:`read_order_facts`).
 
     First run: every fact line. Later runs:
 
     * new lines are read from one day before the newest stored order (to catch
       late payments), minus line ids already stored, and appended into their
-      date partitions;
+      order-date partitions;
     * stored group-buy lines whose group was open or unknown take the current
       group status, and refunds newer than the newest stored refund time set
-      ``refund_at`` (keeping the later time);
-    * only the date partitions holding a patched line are rewritten (dynamic
-      partition overwrite); the patched partitions are materialised first, so
-      the write never reads the folder it replaces.
+      ``refund_at`` (keeping the later time); each line whose values change
+      gets one patch row.
 
-    Every step is keyed and idempotent, so a run that stops part-way is simply
-    run again. Returns the stored table.
+    Nothing stored is rewritten or deleted. Every step compares with what is
+    stored, so a run that stops part-way is simply run again and a rerun adds
+    nothing.
     """
     t = ShopTables(spark, root)
     all_facts = order_facts(t, tz).select(*FACT_COLUMNS, F.to_date("order_at").alias("order_date"))
     schema = all_facts.schema
-    stored = read_table_or_none(spark, path, schema)
+    stored = read_order_facts(spark, path, schema)
     if stored is None:
-        all_facts.hint("rebalance", "order_date").write.partitionBy("order_date").parquet(path)
-        return spark.read.schema(schema).parquet(path).drop("order_date")
+        all_facts.hint("rebalance", "order_date").write.partitionBy("order_date").parquet(f"{path}/lines")
+        return read_order_facts(spark, path, schema).drop("order_date")
     fresh = incremental_lookback(all_facts, stored, ["order_date", "sub_order_id"])
-    fresh.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(path)
+    fresh.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(f"{path}/lines")
 
-    stored = spark.read.schema(schema).parquet(path)
-    refreshed = refresh_group_status(stored, t.group_orders)
+    stored = read_order_facts(spark, path, schema)
+    refreshed = refresh_group_status(stored, t.group_orders).drop("updated")
     since = high_water_mark(stored.select(local_to_epoch("refund_at", tz).alias("t")), "t", 0)
     new_refunds = t.refunds.where(F.col("refunded_time") > F.lit(since))
     patch = refund_patch_of(t.sub_orders, new_refunds, tz).where(F.col("refund_at").isNotNull()) \
         .select("sub_order_id", F.col("refund_at").alias("_r"))
-    patched = refreshed.join(patch, "sub_order_id", "left").select(
-        *(F.greatest("_r", "refund_at").alias("refund_at") if c == "refund_at" else F.col(c) for c in schema.names),
-        (F.col("updated") | F.coalesce(F.col("_r") > F.coalesce(F.col("refund_at"), F.lit("1970-01-01").cast(
-            "timestamp_ntz")), F.lit(False))).alias("_changed"))
-    touched = patched.where("_changed").select("order_date").distinct()
-    rewrite = materialize(patched.join(touched, "order_date", "left_semi").drop("_changed"), "fact-partitions")
-    rewrite.hint("rebalance", "order_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("order_date").parquet(path)
-    return spark.read.schema(schema).parquet(path).drop("order_date")
+    after = refreshed.join(patch, "sub_order_id", "left").select(
+        "sub_order_id", "pin_status", "pin_event_id", F.greatest("_r", "refund_at").alias("refund_at"))
+    before = stored.select("sub_order_id", *(F.col(c).alias(f"_old_{c}") for c in PATCHED_COLUMNS))
+    changed = F.lit(False)
+    for c in PATCHED_COLUMNS:
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+    logged = read_table_or_none(spark, f"{path}/patches", "run bigint")
+    run = (0 if logged is None else high_water_mark(logged, "run", 0)) + 1
+    after.join(before, "sub_order_id").where(changed).select(
+        "sub_order_id", *PATCHED_COLUMNS, F.lit(run).cast("bigint").alias("run")) \
+        .write.mode("append").parquet(f"{path}/patches")
+    return read_order_facts(spark, path, schema).drop("order_date")
 
 
 def read_table_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradelens.sources.storage import VersionedTable
+
 _CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -88,6 +90,15 @@ def sink_append(df: DataFrame, path: str, as_of=None, stamp_column: str = "sync_
     writer.save(path)
 
 
-def sink_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the table at ``path`` with ``df`` (which must not read ``path`` itself)."""
-    df.write.mode("overwrite").format(fmt).save(path)
+def replace_snapshot(df: DataFrame, path: str) -> DataFrame:
+    """Replace the snapshot table at ``path`` with ``df`` and return the stored snapshot.
+
+    The snapshot is kept as versions (:class:`VersionedTable`): the new rows
+    become the newest version and readers see only it; older versions stay
+    untouched, so nothing is deleted and a failed run leaves the last snapshot
+    in place. An empty ``df`` stores an empty snapshot.
+    """
+    table = VersionedTable(df.sparkSession, path)
+    current = table.current_version()
+    table.write(df, 0 if current is None else current + 1)
+    return table.read(df.schema)

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,14 +46,16 @@ def materialize(df, name: str):
 
 
 class VersionedTable:
-    """A Parquet table kept as numbered, immutable versions under one folder.
+    """A Parquet table kept as immutable, numbered versions under one folder.
 
     Plain Parquet cannot be updated in place, so a job that patches or upserts
-    stored rows writes the merged result as a new version ``<base>/v<n>`` and
-    then records ``n`` in ``<base>/_current``. Readers open the recorded
-    version. Rewriting version ``n`` from version ``n - 1`` gives the same rows,
-    so a replayed batch (after an executor or driver failure) is harmless, and
-    a plan never overwrites a path it reads.
+    stored rows writes the merged result as a new version in a folder of its
+    own (``<base>/v<n>-<unique>``) and then appends ``(n, folder)`` to the
+    version log ``<base>/_versions``. Readers open the newest logged version.
+    Nothing is ever overwritten or deleted: a write that fails before it is
+    logged leaves an unused folder, and rewriting version ``n`` from version
+    ``n - 1`` gives the same rows, so a replayed batch is harmless. A plan
+    never writes to a folder it reads.
 
     A partitioned write is rebalanced on the partition columns first, so each
     partition value is written by few tasks (AQE splits a large one and merges
@@ -63,32 +67,42 @@ class VersionedTable:
         self.base = base.rstrip("/")
         self.partition_by = partition_by
 
-    def current_version(self) -> int | None:
-        """The recorded version, or ``None`` before the first write."""
-        from pyspark.errors import AnalysisException
-
+    def _log(self):
         try:
-            row = self.spark.read.parquet(f"{self.base}/_current").agg({"version": "max"}).first()
+            return self.spark.read.schema("version bigint, folder string").parquet(f"{self.base}/_versions")
         except AnalysisException:
             return None
-        return None if row is None else row[0]
+
+    def _newest(self):
+        log = self._log()
+        if log is None:
+            return None
+        row = log.agg(F.max("version").alias("v"), F.max_by("folder", "version").alias("f")).first()
+        return None if row is None or row["v"] is None else (row["v"], row["f"])
+
+    def current_version(self) -> int | None:
+        """The newest logged version, or ``None`` before the first write."""
+        newest = self._newest()
+        return None if newest is None else newest[0]
 
     def read(self, schema=None):
-        """The current rows (an empty frame of ``schema`` before the first write)."""
-        version = self.current_version()
-        if version is None:
+        """The newest version's rows (an empty frame of ``schema`` before the first write)."""
+        newest = self._newest()
+        if newest is None:
             if schema is None:
                 raise FileNotFoundError(f"no version of {self.base} has been written")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.base}/v{version}")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(newest[1])
 
     def write(self, df, version: int) -> None:
-        """Store ``df`` as ``version`` and make it current."""
+        """Store ``df`` as ``version`` in a new folder and log it as the newest version."""
+        folder = f"{self.base}/v{version}-{uuid.uuid4().hex}"
         if self.partition_by:
             df = df.hint("rebalance", *self.partition_by)
-        writer = df.write.mode("overwrite")
+        writer = df.write
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.base}/v{version}")
-        self.spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode("overwrite") \
-            .parquet(f"{self.base}/_current")
+        writer.parquet(folder)
+        self.spark.createDataFrame([(version, folder)], "version bigint, folder string").coalesce(1) \
+            .write.mode("append").parquet(f"{self.base}/_versions")

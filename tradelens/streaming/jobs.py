@@ -16,8 +16,6 @@ business days whatever the session time zone.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,15 +62,6 @@ def run_to_end(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _batch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to its own folder (a replay overwrites it)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
-
-
 # ---------------------------------------------------------------- fact load
 
 
@@ -123,30 +112,29 @@ def _streamed_facts(spark: SparkSession, root: str, tz: str) -> DataFrame:
 def stream_daily_finance_to(spark: SparkSession, root: str, base: str, tz: str = BUSINESS_TZ) -> DataFrame:
     """Daily finance over the line stream, one row per closed business day.
 
-    The stateful step keeps one row per (day, payment) until the day closes;
-    each closed day's payments arrive together and are summed per day.
+    Two chained windowed aggregations: the first keeps one row per (day,
+    payment) in state until the day closes, the second sums a closed day's
+    payments (so payments are counted exactly, not estimated). The file sink
+    records committed batches, so a restarted stream never writes a day twice.
     """
     lines = _streamed_facts(spark, root, tz).where(finance_qualifies())
-    per_payment = lines.groupBy(F.window("event_time", "1 day"), "pay_id").agg(
+    per_payment = lines.groupBy(F.window("event_time", "1 day").alias("pay_window"), "pay_id").agg(
         F.sum(F.col("sku_unit_price") * F.col("sku_amount") + F.col("order_delivery_price")).alias("gmv_cents"),
         F.sum(line_profit()).alias("gross"),
         F.sum("platform_discount").alias("discount_cents"),
     )
+    per_day = per_payment.groupBy(F.window(F.window_time("pay_window"), "1 day")).agg(
+        F.sum("gmv_cents").alias("gmv_cents"), F.sum("gross").alias("gross"),
+        F.sum("discount_cents").alias("discount_cents"), F.count("*").alias("order_cnt"))
+    days = per_day.select(
+        window_day().alias("day"), cents_to_units("gmv_cents").alias("gmv"),
+        F.col("gross").cast(MONEY).alias("gross_profit"),
+        (F.col("gross") - cents_to_units("discount_cents")).cast(MONEY).alias("net_profit"),
+        F.col("order_cnt").cast("bigint").alias("order_cnt"))
     out = f"{base}/days"
-    write = _batch_folder_writer(out)
-
-    def per_day(batch: DataFrame, batch_id: int) -> None:
-        days = batch.groupBy(window_day().alias("day")).agg(
-            F.sum("gmv_cents").alias("gmv_cents"), F.sum("gross").alias("gross"),
-            F.sum("discount_cents").alias("discount_cents"), F.count("*").alias("order_cnt"))
-        write(days.select(
-            "day", cents_to_units("gmv_cents").alias("gmv"), F.col("gross").cast(MONEY).alias("gross_profit"),
-            (F.col("gross") - cents_to_units("discount_cents")).cast(MONEY).alias("net_profit"),
-            F.col("order_cnt").cast("bigint").alias("order_cnt")), batch_id)
-
-    run_to_end(per_payment.writeStream.outputMode("append").foreachBatch(per_day), f"{base}/_checkpoint")
-    return _read_batches(spark, out, "day date, gmv decimal(18,2), gross_profit decimal(18,2), "
-                                     "net_profit decimal(18,2), order_cnt bigint")
+    run_to_end(days.writeStream.outputMode("append").format("parquet").option("path", out), f"{base}/_checkpoint")
+    return _read_output(spark, out, "day date, gmv decimal(18,2), gross_profit decimal(18,2), "
+                                    "net_profit decimal(18,2), order_cnt bigint")
 
 
 def stream_daily_finance(spark: SparkSession, root: str) -> DataFrame:
@@ -163,7 +151,7 @@ def stream_order_alarm_to(spark: SparkSession, root: str, base: str, threshold:
         .select(window_day().alias("day"), "consignee_phone", "line_cnt")
     out = f"{base}/alerts"
     run_to_end(alerts.writeStream.outputMode("append").format("parquet").option("path", out), f"{base}/_checkpoint")
-    return spark.read.schema("day date, consignee_phone string, line_cnt bigint").parquet(out)
+    return _read_output(spark, out, "day date, consignee_phone string, line_cnt bigint")
 
 
 def stream_order_alarm(spark: SparkSession, root: str) -> DataFrame:
@@ -171,10 +159,10 @@ def stream_order_alarm(spark: SparkSession, root: str) -> DataFrame:
     return stream_order_alarm_to(spark, root, fresh_dir(spark, "stream-order-alarm"))
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows written by :func:`_batch_folder_writer` (empty when no batch wrote)."""
+def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows a stream's file sink committed at ``path`` (empty when it wrote nothing)."""
     try:
-        return spark.read.schema(schema).parquet(path).drop("batch_id")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
