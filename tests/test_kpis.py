@@ -59,3 +59,6 @@ def test_finance_worked_example(spark):
     assert str(out["gross_profit"]) == "5.31"
     assert str(out["net_profit"]) == "4.31"
     assert out["order_cnt"] == 1
+    # Counting the fee once per order (both lines belong to order 1): 2000 + 305 + 500 cents.
+    once = k.daily_finance_of(df.withColumn("order_id", F.col("pay_id")), delivery_once=True).collect()[0]
+    assert str(once["gmv"]) == "28.05"

@@ -177,32 +177,36 @@ def new_customer_direct_from(users: DataFrame, catalog: DataFrame) -> DataFrame:
     user with an organic-reward line is ``organic`` (labelled by registration
     channel); the rest are ``campaign`` (labelled ``<channel> - <coupon>``).
     Only non-empty cells are returned.
+
+    One aggregate per (day, user) carries the flags and the distinct labels;
+    exploding it gives each user's cells once, so the counts need no
+    ``distinct`` and no self-join.
     """
     lines = direct_first_lines(users, catalog)
     reseller = F.coalesce(F.col("coupon_channel") == RESELLER_CHANNEL, F.lit(False))
     organic = F.col("reward").isin(*ORGANIC_REWARDS)
-    flagged = lines.groupBy("day", "user_id").agg(
-        F.bool_or(reseller).alias("rc"), F.bool_or(organic).alias("org")
+    campaign_label = F.concat(F.coalesce("coupon_channel", F.lit("None")), F.lit(" - "),
+                              F.coalesce("platform_coupon", F.lit("None")))
+    per_user = lines.groupBy("day", "user_id").agg(
+        F.bool_or(reseller).alias("rc"),
+        F.bool_or(organic).alias("org"),
+        F.collect_set(F.when(organic, F.coalesce("reg_channel", F.lit("none")))).alias("organic_labels"),
+        F.collect_set(F.when(~organic & ~reseller, campaign_label)).alias("campaign_labels"),
     )
-    tagged = lines.join(flagged, ["day", "user_id"])
-    organic_rows = tagged.where(~F.col("rc") & organic).select(
-        "day", "user_id", F.lit("organic").alias("segment"),
-        F.coalesce("reg_channel", F.lit("none")).alias("label"))
-    campaign_rows = tagged.where(~F.col("rc") & ~F.col("org") & ~organic & ~reseller).select(
-        "day", "user_id", F.lit("campaign").alias("segment"),
-        F.concat(F.coalesce("coupon_channel", F.lit("None")), F.lit(" - "),
-                 F.coalesce("platform_coupon", F.lit("None"))).alias("label"))
-    user_segments = flagged.select(
-        "day", "user_id",
-        F.explode(F.array_compact(F.array(
-            F.lit("total"),
-            F.when(F.col("rc"), F.lit("reseller_coupon")),
-            F.when(~F.col("rc") & F.col("org"), F.lit("organic")),
-            F.when(~F.col("rc") & ~F.col("org"), F.lit("campaign")),
-        ))).alias("segment"),
-    ).select("day", "user_id", "segment", F.lit("total").alias("label"))
-    cells = user_segments.unionByName(organic_rows).unionByName(campaign_rows).distinct()
-    return cells.groupBy("day", "segment", "label").agg(F.count("*").alias("users"))
+    rc, org = F.col("rc"), F.col("org")
+
+    def cells(segment: str, labels: str | None, when: Column) -> Column:
+        names = F.array(F.lit("total")) if labels is None else F.array_union(F.array(F.lit("total")), F.col(labels))
+        return F.when(when, F.transform(names, lambda n: F.struct(F.lit(segment).alias("segment"), n.alias("label"))))
+
+    all_cells = F.flatten(F.array_compact(F.array(
+        cells("total", None, F.lit(True)),
+        cells("reseller_coupon", None, rc),
+        cells("organic", "organic_labels", ~rc & org),
+        cells("campaign", "campaign_labels", ~rc & ~org),
+    )))
+    exploded = per_user.select("day", F.explode(all_cells).alias("c")).select("day", "c.segment", "c.label")
+    return exploded.groupBy("day", "segment", "label").agg(F.count("*").alias("users"))
 
 
 def new_customers_of(facts: DataFrame) -> DataFrame:

@@ -101,18 +101,29 @@ def finance_qualifies(source="source", pin="pin_status") -> Column:
 # ---------------------------------------------------------------- finance
 
 
-def finance_by(lines: DataFrame, keys: list[str]) -> DataFrame:
+def finance_by(lines: DataFrame, keys: list[str], delivery_once: bool = False) -> DataFrame:
     """GMV, gross and net profit and distinct payments per ``keys``.
 
     Level 1 aggregates each payment's lines; level 2 adds payments up, so the
     distinct count is a plain count and every sum is map-side combined.
-    GMV adds the order's delivery fee once per line, as the shop defines it.
+    GMV adds the order's delivery fee once per line, as the shop defines it;
+    ``delivery_once=True`` adds it once per order instead.
     """
-    per_payment = lines.groupBy(*keys, "pay_id").agg(
-        F.sum(F.col("sku_unit_price") * F.col("sku_amount") + F.col("order_delivery_price")).alias("gmv_cents"),
-        F.sum(line_profit()).alias("gross"),
-        F.sum("platform_discount").alias("discount_cents"),
-    )
+    if delivery_once:
+        per_order = lines.groupBy(*keys, "pay_id", "order_id").agg(
+            (F.sum(F.col("sku_unit_price") * F.col("sku_amount")) + F.max("order_delivery_price")).alias("gmv_cents"),
+            F.sum(line_profit()).alias("gross"),
+            F.sum("platform_discount").alias("discount_cents"),
+        )
+        per_payment = per_order.groupBy(*keys, "pay_id").agg(
+            F.sum("gmv_cents").alias("gmv_cents"), F.sum("gross").alias("gross"),
+            F.sum("discount_cents").alias("discount_cents"))
+    else:
+        per_payment = lines.groupBy(*keys, "pay_id").agg(
+            F.sum(F.col("sku_unit_price") * F.col("sku_amount") + F.col("order_delivery_price")).alias("gmv_cents"),
+            F.sum(line_profit()).alias("gross"),
+            F.sum("platform_discount").alias("discount_cents"),
+        )
     per_key = per_payment.groupBy(*keys).agg(
         F.sum("gmv_cents").alias("gmv_cents"),
         F.sum("gross").alias("gross"),
@@ -128,26 +139,55 @@ def finance_by(lines: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def daily_finance_of(facts: DataFrame) -> DataFrame:
+def daily_finance_of(facts: DataFrame, delivery_once: bool = False) -> DataFrame:
     """Per business day: GMV, gross profit, net profit and payments of qualifying lines."""
-    return finance_by(facts.where(finance_qualifies()), ["day"])
+    return finance_by(facts.where(finance_qualifies()), ["day"], delivery_once)
 
 
-def platform_finance_of(facts: DataFrame) -> DataFrame:
-    """Finance per day and platform; all four measures are 0 when GMV is NULL or 0."""
-    tagged = facts.withColumn("platform", finance_platform()).where(F.col("platform").isNotNull())
-    fin = finance_by(tagged, ["day", "platform"])
-    empty = F.coalesce(F.col("gmv"), F.lit(0)) == 0
+def platform_grain(facts: DataFrame) -> DataFrame:
+    """Fact lines reduced to one row per (day, user, payment, finance platform, buyer platform,
+    reseller flag) with the payment's GMV cents, gross profit and platform discount cents.
+
+    Platform finance and platform buyers are both derived from this frame, so
+    the fact join feeds one shuffle that every consumer reuses.
+    """
+    return facts.select(
+        "day", "user_id", "pay_id",
+        finance_platform().alias("fin_platform"), buyer_platform().alias("buyer_platform"), reseller_line().alias("ws"),
+        (F.col("sku_unit_price") * F.col("sku_amount") + F.col("order_delivery_price")).alias("gmv_line"),
+        line_profit().alias("profit_line"), F.col("platform_discount"),
+    ).groupBy("day", "user_id", "pay_id", "fin_platform", "buyer_platform", "ws").agg(
+        F.sum("gmv_line").alias("gmv_cents"), F.sum("profit_line").alias("gross"),
+        F.sum("platform_discount").alias("discount_cents"))
+
+
+def platform_finance_from(grain: DataFrame) -> DataFrame:
+    """Finance per day and platform from :func:`platform_grain`; all four measures are 0 when GMV
+    is NULL or 0."""
+    per_payment = grain.where(F.col("fin_platform").isNotNull()).groupBy(
+        "day", F.col("fin_platform").alias("platform"), "pay_id").agg(
+        F.sum("gmv_cents").alias("gmv_cents"), F.sum("gross").alias("gross"),
+        F.sum("discount_cents").alias("discount_cents"))
+    fin = per_payment.groupBy("day", "platform").agg(
+        F.sum("gmv_cents").alias("gmv_cents"), F.sum("gross").alias("gross"),
+        F.sum("discount_cents").alias("discount_cents"), F.count("*").alias("order_cnt"))
+    gmv = cents_to_units("gmv_cents")
+    empty = F.coalesce(gmv, F.lit(0)) == 0
     zero = F.lit(0).cast(MONEY)
     return fin.select(
         "day", "platform",
-        F.when(empty, zero).otherwise(F.col("gmv")).alias("gmv"),
-        F.when(empty, zero).otherwise(F.col("gross_profit")).alias("gross_profit"),
-        F.when(empty, zero).otherwise(F.col("net_profit")).alias("net_profit"),
-        F.when(empty, F.lit(0).cast("bigint")).otherwise(F.col("order_cnt")).alias("order_cnt"),
+        F.when(empty, zero).otherwise(gmv).alias("gmv"),
+        F.when(empty, zero).otherwise(F.col("gross").cast(MONEY)).alias("gross_profit"),
+        F.when(empty, zero).otherwise((F.col("gross") - cents_to_units("discount_cents")).cast(MONEY)).alias("net_profit"),
+        F.when(empty, F.lit(0)).otherwise(F.col("order_cnt")).cast("bigint").alias("order_cnt"),
     )
 
 
+def platform_finance_of(facts: DataFrame) -> DataFrame:
+    """Finance per day and platform from fact lines."""
+    return platform_finance_from(platform_grain(facts))
+
+
 # ---------------------------------------------------------------- buyers
 
 
@@ -166,13 +206,13 @@ def daily_buyers_of(facts: DataFrame) -> DataFrame:
     )
 
 
-def platform_buyers_of(facts: DataFrame) -> DataFrame:
-    """Buyers and first-time buyers per day and platform, split into normal and reseller lines."""
-    firsts = first_days(facts)
+def platform_buyers_from(grain: DataFrame) -> DataFrame:
+    """Buyers and first-time buyers per day and platform from :func:`platform_grain`, split into
+    normal and reseller lines; novelty is judged across all platforms."""
+    firsts = grain.groupBy("user_id").agg(F.min("day").alias("first_day"))
     cells = (
-        facts.select("day", "user_id", buyer_platform().alias("platform"), reseller_line().alias("ws"))
-        .where(F.col("platform").isNotNull())
-        .distinct()
+        grain.where(F.col("buyer_platform").isNotNull())
+        .select("day", "user_id", F.col("buyer_platform").alias("platform"), "ws").distinct()
         .join(firsts, "user_id")
     )
     new = F.col("day") == F.col("first_day")
@@ -184,6 +224,11 @@ def platform_buyers_of(facts: DataFrame) -> DataFrame:
     )
 
 
+def platform_buyers_of(facts: DataFrame) -> DataFrame:
+    """Buyers and first-time buyers per day and platform from fact lines."""
+    return platform_buyers_from(platform_grain(facts))
+
+
 def approx_buyers_of(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct buyers per day (relative error ``rsd``)."""
     return facts.groupBy("day").agg(
@@ -255,9 +300,9 @@ def platform_kpis_between(t: ShopTables, start, end, tz: str = BUSINESS_TZ) -> D
     """Seven rows per day: six zero-filled platforms and a total that is their arithmetic sum."""
     spark = t.spark
     start, end = to_date(start), to_date(end)
-    facts = fact_lines(t, tz=tz)
-    fin = platform_finance_of(facts.where(F.col("day").between(start, end)))
-    buyers = platform_buyers_of(facts).where(F.col("day").between(start, end))
+    grain = platform_grain(fact_lines(t, tz=tz))
+    fin = platform_finance_from(grain.where(F.col("day").between(start, end)))
+    buyers = platform_buyers_from(grain).where(F.col("day").between(start, end))
     traffic = platform_traffic_of(spark, t.traffic, start, end)
     lo = local_instant_epoch(start, tz)
     hi = local_instant_epoch(end + dt.timedelta(days=1), tz)
