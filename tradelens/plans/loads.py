@@ -230,3 +230,18 @@ def daily_kpis_history(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "daily-kpis")
     append_daily_kpis(spark, root, path, as_of="2018-06-21 00:00:00")
     return append_daily_kpis(spark, root, path, as_of="2018-07-01 00:00:00")
+
+
+def platform_kpis_history(spark: SparkSession, root: str) -> DataFrame:
+    """The platform KPI table after a run on 2018-06-21 and another on 2018-07-01."""
+    path = fresh_dir(spark, "platform-kpis")
+    append_platform_kpis(spark, root, path, as_of="2018-06-21 00:00:00")
+    return append_platform_kpis(spark, root, path, as_of="2018-07-01 00:00:00")
+
+
+def logistics_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The logistics table after a run on 2018-07-01 and a second one a week later, which upserts
+    changed tracking and ages the open rows it did not touch."""
+    path = fresh_dir(spark, "logistics")
+    refresh_logistics(spark, root, path, as_of="2018-07-01 00:00:00")
+    return refresh_logistics(spark, root, path, as_of="2018-07-08 00:00:00")
