@@ -57,3 +57,10 @@ def test_stream_refunds_equal_refund_patch(spark, odd_root, scratch_dir):
     want = _rows(maintenance.refund_patch(spark, odd_root).where("refund_at IS NOT NULL"), ["sub_order_id", "refund_at"])
     got = jobs.stream_refund_patch_to(spark, odd_root, scratch_dir).where("refund_at IS NOT NULL")
     assert _rows(got, ["sub_order_id", "refund_at"]) == want
+
+
+def test_stream_copy_resumes_without_repeats(spark, small_root, scratch_dir):
+    first = jobs.stream_copy_to(spark, small_root, "trade_orders", scratch_dir)
+    again = jobs.stream_copy_to(spark, small_root, "trade_orders", scratch_dir)
+    source = warehouse.ShopTables(spark, small_root).trade_orders
+    assert _rows(first) == _rows(again) == _rows(source)

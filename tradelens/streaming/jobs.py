@@ -62,6 +62,22 @@ def run_to_end(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+# ---------------------------------------------------------------- copies
+
+
+def stream_copy_to(spark: SparkSession, root: str, name: str, base: str) -> DataFrame:
+    """Copy an extract's new files into ``<base>/copy`` as a stream; returns the copy.
+
+    The checkpoint records which source files were read and the file sink which
+    batches were committed, so a stopped copy resumes without loss or repeats
+    and a rerun with nothing new adds nothing.
+    """
+    out = f"{base}/copy"
+    run_to_end(stream_table(spark, root, name).writeStream.format("parquet").option("path", out),
+               f"{base}/_checkpoint")
+    return _read_output(spark, out, SCHEMAS[name])
+
+
 # ---------------------------------------------------------------- fact load
 
 
@@ -159,7 +175,7 @@ def stream_order_alarm(spark: SparkSession, root: str) -> DataFrame:
     return stream_order_alarm_to(spark, root, fresh_dir(spark, "stream-order-alarm"))
 
 
-def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read_output(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows a stream's file sink committed at ``path`` (empty when it wrote nothing)."""
     try:
         return spark.read.schema(schema).parquet(path)
