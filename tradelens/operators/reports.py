@@ -316,7 +316,21 @@ def table_report(spark: SparkSession, sql: str, params: dict[str, Param], values
     """
     rows = select_where(param_query(spark, sql, params, values, as_of, tables), None, filters or [],
                         filter_values or {})
-    count = rows.agg(F.count("*").alias("total_rows")).withColumn("_k", F.lit(1))
     paged = paginate(rows, order or [(rows.columns[0], False)], page, size)
     out = summary_row(paged, sum_cols) if sum_cols else paged
-    return out.withColumn("_k", F.lit(1)).join(count, "_k").drop("_k")
+    return with_row_count(out, rows)
+
+
+def with_row_count(report: DataFrame, rows: DataFrame, column: str = "total_rows") -> DataFrame:
+    """``report`` (a page: a few rows) with the row count of ``rows`` on every row.
+
+    The count is a one-row aggregate appended to the page as a marker row and
+    spread over the page by a window on those few rows, so no join is needed.
+    """
+    count = rows.agg(F.count("*").alias(column))
+    marker = count.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in report.schema.fields),
+                          F.lit(True).alias("_count_row"), column)
+    marked = report.select("*", F.lit(False).alias("_count_row"), F.lit(None).cast("bigint").alias(column)) \
+        .unionByName(marker)
+    spread = F.max(column).over(Window.partitionBy(F.lit(0)))
+    return marked.withColumn(column, spread).where(~F.col("_count_row")).drop("_count_row")

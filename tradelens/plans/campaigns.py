@@ -122,17 +122,22 @@ def campaign_summary(cohort_users: DataFrame, flags: DataFrame, label: DataFrame
     ``label`` is a one-column frame (``label``) with at most one row; with none
     the label is NULL.
     """
-    counts = cohort_users.agg(
-        F.count("*").alias("participants"), F.count_if("acquired").alias("acquired")
-    ).withColumn("k", F.lit(1))
-    repeats = flags.agg(
-        F.count_if("is_repeat").alias("repeat_cnt"),
-        F.count_if("same_day").alias("same_day_cnt"),
-        F.count_if("later_day").alias("later_day_cnt"),
-        F.count_if("high_value").alias("high_value_cnt"),
-    ).withColumn("k", F.lit(1))
-    lab = label.agg(F.max("label").alias("label")).withColumn("k", F.lit(1))
-    row = counts.join(repeats, "k").join(lab, "k")
+    flag_cols = ["is_repeat", "same_day", "later_day", "high_value"]
+    no = F.lit(None).cast("boolean")
+    parts = (
+        cohort_users.select(F.lit(True).alias("_user"), "acquired", *(no.alias(c) for c in flag_cols),
+                            F.lit(None).cast("string").alias("label"))
+        .unionByName(flags.select(F.lit(False).alias("_user"), no.alias("acquired"), *flag_cols,
+                                  F.lit(None).cast("string").alias("label")))
+        .unionByName(label.select(F.lit(False).alias("_user"), no.alias("acquired"), *(no.alias(c) for c in flag_cols),
+                                  F.col("label").cast("string")))
+    )
+    row = parts.agg(
+        F.count_if("_user").alias("participants"), F.count_if("acquired").alias("acquired"),
+        F.count_if("is_repeat").alias("repeat_cnt"), F.count_if("same_day").alias("same_day_cnt"),
+        F.count_if("later_day").alias("later_day_cnt"), F.count_if("high_value").alias("high_value_cnt"),
+        F.max("label").alias("label"),
+    )
 
     def pct(c: str, of: str) -> Column:
         return percent(c, of, 2, 8)

@@ -20,13 +20,14 @@ def snapshot_diff_of(snapshots: DataFrame, day, items: str = "items", count: str
     """Items ``listed`` (in ``day``'s snapshot only) and ``delisted`` (in the previous day's only),
     compared by id, with their attributes and both snapshots' stored counts.
 
-    A missing snapshot for either day is an error.
+    A missing snapshot for either day is an error. The two stored counts are
+    scalars read with the (two-row) snapshot check.
     """
     day = to_date(day)
     prev = day - dt.timedelta(days=1)
     pair = snapshots.where(F.col("day").isin(day, prev))
-    present = {r["day"] for r in pair.select("day").distinct().collect()}
-    missing = sorted({day, prev} - present)
+    stored = {r["day"]: r[count] for r in pair.select("day", count).collect()}
+    missing = sorted({day, prev} - set(stored))
     if missing:
         raise ValueError(f"no catalogue snapshot for {', '.join(d.isoformat() for d in missing)}")
 
@@ -34,13 +35,9 @@ def snapshot_diff_of(snapshots: DataFrame, day, items: str = "items", count: str
         return pair.where(F.col("day") == F.lit(d.isoformat()).cast("date")).select(F.explode(items).alias("item")) \
             .select("item.*")
 
-    counts = pair.groupBy().agg(
-        F.max(F.when(F.col("day") == F.lit(day.isoformat()).cast("date"), F.col(count))).alias("count_day"),
-        F.max(F.when(F.col("day") == F.lit(prev.isoformat()).cast("date"), F.col(count))).alias("count_prev"),
-    ).withColumn("k", F.lit(1))
     today, before = exploded(day), exploded(prev)
     listed = today.join(before.select("id"), "id", "left_anti").withColumn("change", F.lit("listed"))
     delisted = before.join(today.select("id"), "id", "left_anti").withColumn("change", F.lit("delisted"))
     cols = ["change", *today.columns]
-    return listed.select(*cols).unionByName(delisted.select(*cols)).withColumn("k", F.lit(1)) \
-        .join(counts, "k").drop("k")
+    return listed.select(*cols).unionByName(delisted.select(*cols)).select(
+        "*", F.lit(stored[day]).cast("bigint").alias("count_day"), F.lit(stored[prev]).cast("bigint").alias("count_prev"))

@@ -121,8 +121,8 @@ def funnel(steps: list[Step], cohort: DataFrame | None = None, first_idx: int =
         values = values.unionByName(r)
     out = funnel_conversion_of(values.select(F.col("step_idx").cast("int"), "step", F.col("value").cast("bigint")))
     if cohort is not None:
-        nonempty = cohort.agg(F.count("*").alias("n")).where(F.col("n") > 0).select(F.lit(1).alias("k"))
-        out = out.withColumn("k", F.lit(1)).join(nonempty, "k").drop("k")
+        size = F.max(F.when(F.col("step_idx") == 0, F.col("value"))).over(Window.partitionBy(F.lit(0)))
+        out = out.withColumn("_size", size).where(F.col("_size") > 0).drop("_size")
     return out
 
 

@@ -160,11 +160,10 @@ def replication_report(tables: list[tuple[str, DataFrame, DataFrame]], key: str
     out = None
     for name, source, copy in tables:
         added = replicate(source, copy, key)
-        before = copy.agg(F.count("*").alias("rows_before")).withColumn("k", F.lit(1))
-        new = added.agg(F.count("*").alias("rows_added")).withColumn("k", F.lit(1))
-        part = before.join(new, "k").select(
-            F.lit(name).alias("table_name"), "rows_before", "rows_added",
-            (F.col("rows_before") + F.col("rows_added")).alias("rows_after"))
+        both = copy.select(F.lit(True).alias("_stored")).unionByName(added.select(F.lit(False).alias("_stored")))
+        part = both.agg(F.count_if("_stored").alias("rows_before"), F.count_if(~F.col("_stored")).alias("rows_added")) \
+            .select(F.lit(name).alias("table_name"), "rows_before", "rows_added",
+                    (F.col("rows_before") + F.col("rows_added")).alias("rows_after"))
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -24,6 +24,7 @@ from tradelens.operators.reports import (
     period_report,
     scalar_metric,
     summary_row,
+    with_row_count,
 )
 from tradelens.plans.warehouse import FACT_LINES_SQL, fact_lines, local_time_sql
 from tradelens.settings import resolve_as_of
@@ -40,10 +41,9 @@ def table_report_of(facts: DataFrame, start, end, contains: str, page: int = 2,
     rows = filter_contains(base, "sku", contains).select(
         "sub_order_id", "order_at", "merchant", "sku", "sku_amount", "sku_total_price",
         cents_to_units("sku_total_price").alias("sku_total"))
-    count = rows.agg(F.count("*").alias("total_rows")).withColumn("k", F.lit(1))
     page_rows = paginate(rows, [("sku_total_price", True), ("sub_order_id", False)], page, size).drop("sku_total_price")
     report = summary_row(page_rows, ["sku_amount", "sku_total"])
-    return report.withColumn("k", F.lit(1)).join(count, "k").select(
+    return with_row_count(report, rows).select(
         "position", "is_total", "sub_order_id", "order_at", "merchant", "sku",
         F.col("sku_amount").cast("bigint").alias("sku_amount"), F.col("sku_total").cast(MONEY).alias("sku_total"),
         "total_rows")
