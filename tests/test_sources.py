@@ -62,3 +62,13 @@ def test_scan_logs_matches_day_and_pattern(spark, scratch_dir):
     got = files.scan_logs(spark, f"{scratch_dir}/logs", "2018-06-30", pattern=" 200$").collect()
     assert sorted(r["line"] for r in got) == ["GET /a 200", "GET /a 200"]
     assert len({r["path"] for r in got}) == 2
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_root, scratch_dir, capsys):
+    from tradelens.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"daily_finance", "order_facts_load", "stream_daily_finance", "kpi_scorecard"} <= set(jobs)
+    assert main(["--list"]) == 0
+    assert main(["daily_registrations", small_root, f"{scratch_dir}/regs"]) == 0
+    assert spark.read.parquet(f"{scratch_dir}/regs").count() > 0
