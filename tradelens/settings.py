@@ -77,3 +77,27 @@ def resolve_as_of(spark, as_of=None) -> str:
         return as_of.strftime("%Y-%m-%d 00:00:00")
     text = str(as_of)
     return text if len(text) > 10 else text + " 00:00:00"
+
+
+# Session settings the jobs are designed for on a large cluster. Most are
+# Spark's defaults, listed so a deployment does not switch them off:
+# adaptive execution (join choice from runtime sizes, coalescing of small
+# shuffle partitions, splitting of a skewed join key such as a heavy account,
+# sizing of rebalanced partitioned writes) and RocksDB state for the windowed
+# streams, whose per-day payment state grows with the payments of a day.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_recommended_conf(builder):
+    """A ``SparkSession.Builder`` with :data:`RECOMMENDED_CONF` set (explicit settings win)."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
