@@ -35,6 +35,7 @@ from tradelens.settings import (
     SOURCE_LOTTERY,
     SOURCE_SPECIAL,
 )
+from tradelens.sources.storage import VersionedTable
 from tradelens.sources.tables import ShopTables
 
 # Columns of the stored fact table, in order.
@@ -181,8 +182,16 @@ def fact_lines(
     ``sku_promo_price``, ``open_id``, ``delivery_time``, ``updated_at`` and
     ``group_type``. The optional parts add their joins only when asked for.
     ``dedupe=False`` leaves repeated lines in (a stream drops them with its
-    own watermark instead).
+    own watermark instead). When ``t`` names a fact store and no ``lines`` are
+    given, the stored lines are returned (limited to ``orders`` when given)
+    and no join runs.
     """
+    if t.facts_path and lines is None:
+        stored = VersionedTable(t.spark, t.facts_path).read().withColumn("day", F.col("day").cast("date"))
+        if orders is not None:
+            stored = stored.join(paid_orders(orders, statuses).select(F.col("id").alias("order_id")), "order_id",
+                                 "left_semi")
+        return stored
     orders = t.trade_orders if orders is None else orders
     lines = t.sub_orders if lines is None else lines
     o = paid_orders(orders, statuses).select(
@@ -267,6 +276,22 @@ def fact_lines(
     )
 
 
+def build_fact_store(spark: SparkSession, root: str, path: str, tz: str = BUSINESS_TZ) -> DataFrame:
+    """Store every fact line with all its columns at ``path`` (a new version, partitioned by day).
+
+    Jobs of a session with ``spark.tradelens.factsPath`` set to ``path`` read
+    these lines instead of joining the extracts again, so the ten-table join
+    runs once per load rather than once per job.
+    """
+    t = ShopTables(spark, root)
+    t.facts_path = None
+    facts = fact_lines(t, tz=tz, groups=True, coupons=True, categories=True, refunds=True)
+    table = VersionedTable(spark, path, partition_by=["day"])
+    current = table.current_version()
+    table.write(facts, 0 if current is None else current + 1)
+    return table.read()
+
+
 def order_facts(t: ShopTables, tz: str = BUSINESS_TZ, lines: DataFrame | None = None) -> DataFrame:
     """The wide fact table: one row per paid order line, stored columns only.
 

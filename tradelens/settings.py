@@ -18,6 +18,10 @@ DEFAULT_AS_OF = "2018-07-01 00:00:00"
 # Session setting that overrides the report clock for every job.
 AS_OF_CONF = "spark.tradelens.asOf"
 
+# Session setting naming a stored fact store (see ``plans.warehouse.build_fact_store``);
+# when set, jobs read fact lines from it instead of joining the extracts again.
+FACTS_CONF = "spark.tradelens.factsPath"
+
 # Order statuses that count as paid: 2 awaiting shipment, 3 shipped,
 # 5 received, 6 completed, 7 refunded, 8 and 9.
 PAID_STATUSES = (2, 3, 5, 6, 7, 8, 9)

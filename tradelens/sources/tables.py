@@ -92,11 +92,16 @@ class ShopTables:
     """Lazily opened extracts under one folder; each attribute is a DataFrame.
 
     Opening is free: nothing is scanned until a plan that uses the table runs.
+    ``facts_path`` (or the session setting ``spark.tradelens.factsPath``) names
+    a stored fact store that fact-based jobs read instead of the extracts.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, facts_path: str | None = None):
+        from tradelens.settings import FACTS_CONF
+
         self.spark = spark
         self.root = root
+        self.facts_path = facts_path or spark.conf.get(FACTS_CONF, None) or None
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
