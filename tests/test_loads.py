@@ -73,3 +73,12 @@ def test_frequency_refresh_is_rerunnable(spark, small_root, scratch_dir):
     first = loads.refresh_purchase_frequency(spark, small_root, f"{scratch_dir}/freq")
     again = loads.refresh_purchase_frequency(spark, small_root, f"{scratch_dir}/freq")
     assert _rows(first, ()) == _rows(again, ())
+
+
+def test_empty_backlog_writes_an_empty_snapshot(spark, small_root, scratch_dir):
+    path = f"{scratch_dir}/backlog"
+    first = loads.replace_backlog_snapshot(spark, small_root, path, as_of="2018-07-01 00:00:00")
+    assert first.count() > 0
+    # Before any order existed the backlog is empty: the new snapshot replaces the old one.
+    empty = loads.replace_backlog_snapshot(spark, small_root, path, as_of="2016-01-01 00:00:00")
+    assert empty.count() == 0 and "sub_order_id" in empty.columns
