@@ -10,9 +10,14 @@ reads fact lines, so the plan is built once here and shaped for scale:
 * group-buy rows, coupon slots and order-wide refunds are pre-aggregated per
   ``order_id`` and join in the same stage without another shuffle of the lines;
 * merchants, SKUs and categories are fixed-size dimensions, broadcast behind a
-  row-count check;
+  row-count check; refunds naming one line are pre-aggregated per line and
+  broadcast behind the same check (past it they become a shuffle join on the
+  line id);
 * users join on ``user_id`` (the second shuffle); a heavy account is split by
   AQE's skew-join handling because the user side holds one row per key.
+
+A session that names a fact store (:func:`build_fact_store`) reads the stored
+lines instead, so the joins run once per load rather than once per job.
 """
 
 from __future__ import annotations
