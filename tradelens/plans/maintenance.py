@@ -20,7 +20,7 @@ from tradelens.operators.incremental import (
     high_water_mark,
     high_water_marks_of,
     incremental_by_id,
-    incremental_lookback,
+    lookback_cursor,
 )
 from tradelens.operators.joins import small
 from tradelens.operators.merge import update_columns
@@ -227,7 +227,14 @@ def load_order_facts(spark: SparkSession, root: str, path: str, tz: str = BUSINE
     if stored is None:
         all_facts.hint("rebalance", "order_date").write.partitionBy("order_date").parquet(f"{path}/lines")
         return read_order_facts(spark, path, schema).drop("order_date")
-    fresh = incremental_lookback(all_facts, stored, ["order_date", "sub_order_id"])
+    cursor = lookback_cursor(stored)
+    newest = high_water_mark(t.trade_orders, "id", None)
+    if newest is not None and newest > cursor:
+        recent = order_facts(t, tz, order_ids=(cursor + 1, newest)).select(
+            *FACT_COLUMNS, F.to_date("order_at").alias("order_date"))
+        fresh = recent.join(stored.select("order_date", "sub_order_id"), ["order_date", "sub_order_id"], "left_anti")
+    else:
+        fresh = all_facts.limit(0)
     fresh.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(f"{path}/lines")
 
     stored = read_order_facts(spark, path, schema)

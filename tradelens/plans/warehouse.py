@@ -177,6 +177,7 @@ def fact_lines(
     orders: DataFrame | None = None,
     lines: DataFrame | None = None,
     dedupe: bool = True,
+    order_ids: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Paid order lines with their order, merchant, SKU and user fields.
 
@@ -187,7 +188,9 @@ def fact_lines(
     ``sku_promo_price``, ``open_id``, ``delivery_time``, ``updated_at`` and
     ``group_type``. The optional parts add their joins only when asked for.
     ``dedupe=False`` leaves repeated lines in (a stream drops them with its
-    own watermark instead). When ``t`` names a fact store and no ``lines`` are
+    own watermark instead). ``order_ids=(lo, hi)`` limits every order-keyed
+    table to that id range, so a load of new orders reads only the row groups
+    holding them (order ids rise with time). When ``t`` names a fact store and no ``lines`` are
     given, the stored lines are returned (limited to ``orders`` when given)
     and no join runs.
     """
@@ -199,6 +202,13 @@ def fact_lines(
         return stored
     orders = t.trade_orders if orders is None else orders
     lines = t.sub_orders if lines is None else lines
+    group_rows, coupon_rows = t.group_orders, t.order_coupons
+    if order_ids is not None:
+        lo, hi = order_ids
+        orders = orders.where(F.col("id").between(lo, hi))
+        lines = lines.where(F.col("order_id").between(lo, hi))
+        group_rows = group_rows.where(F.col("order_id").between(lo, hi))
+        coupon_rows = coupon_rows.where(F.col("order_id").between(lo, hi))
     o = paid_orders(orders, statuses).select(
         F.col("id").alias("order_id"),
         F.col("created_at").alias("order_ts"),
@@ -231,7 +241,7 @@ def fact_lines(
     if dedupe:
         f = f.dropDuplicates(["order_id", "sub_order_id"])
     if groups:
-        g = t.group_orders.select(
+        g = group_rows.select(
             "order_id",
             F.col("type").alias("group_type"),
             F.col("pin_event_status").alias("pin_status"),
@@ -241,7 +251,7 @@ def fact_lines(
     else:
         f = f.select("*", *(F.lit(None).cast("bigint").alias(c) for c in ("group_type", "pin_status", "pin_event_id")))
     if coupons:
-        f = f.join(order_coupon_slots(t.order_coupons, t.coupons), "order_id", "left").select(
+        f = f.join(order_coupon_slots(coupon_rows, t.coupons), "order_id", "left").select(
             *(c for c in f.columns),
             F.coalesce("platform_coupon_id", F.lit(0)).cast("bigint").alias("platform_coupon_id"),
             "platform_coupon",
@@ -297,12 +307,15 @@ def build_fact_store(spark: SparkSession, root: str, path: str, tz: str = BUSINE
     return table.read()
 
 
-def order_facts(t: ShopTables, tz: str = BUSINESS_TZ, lines: DataFrame | None = None) -> DataFrame:
+def order_facts(t: ShopTables, tz: str = BUSINESS_TZ, lines: DataFrame | None = None,
+                order_ids: tuple[int, int] | None = None) -> DataFrame:
     """The wide fact table: one row per paid order line, stored columns only.
 
-    ``lines`` replaces the order-line extract (a new batch of lines, say).
+    ``lines`` replaces the order-line extract (a new batch of lines, say);
+    ``order_ids`` limits the build to an order-id range.
     """
-    f = fact_lines(t, tz=tz, groups=True, coupons=True, categories=True, refunds=True, lines=lines)
+    f = fact_lines(t, tz=tz, groups=True, coupons=True, categories=True, refunds=True, lines=lines,
+                   order_ids=order_ids)
     return f.select(*FACT_COLUMNS)
 
 

@@ -86,7 +86,8 @@ def stream_order_facts_to(spark: SparkSession, root: str, base: str, tz: str = B
 
     Each line id is added once: a batch drops repeats within itself and ids
     already stored, so repeats arriving later and replayed batches add
-    nothing. Returns the stored table.
+    nothing. The other extracts are read only over the batch's order-id range.
+    Returns the stored table.
     """
     t = ShopTables(spark, root)
     table = f"{base}/facts"
@@ -95,7 +96,10 @@ def stream_order_facts_to(spark: SparkSession, root: str, base: str, tz: str = B
     spark.createDataFrame([], schema).write.mode("ignore").partitionBy("order_date").parquet(table)
 
     def add_lines(batch: DataFrame, batch_id: int) -> None:
-        fresh = order_facts(t, tz, lines=batch.dropDuplicates(["id"])).select(
+        bounds = batch.agg(F.min("order_id"), F.max("order_id")).first()
+        if bounds[0] is None:
+            return
+        fresh = order_facts(t, tz, lines=batch.dropDuplicates(["id"]), order_ids=(bounds[0], bounds[1])).select(
             *FACT_COLUMNS, F.to_date("order_at").alias("order_date"))
         # A stored copy of a line sits in the same order-date partition, so joining on the date as
         # well lets dynamic partition pruning read only the days this batch touches.
