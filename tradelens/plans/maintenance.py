@@ -213,8 +213,8 @@ def load_order_facts(spark: SparkSession, root: str, path: str, tz: str = BUSINE
       order-date partitions;
     * stored group-buy lines whose group was open or unknown take the current
       group status, and refunds newer than the newest stored refund time set
-      ``refund_at`` (keeping the later time); each line whose values change
-      gets one patch row.
+      ``refund_at`` (keeping the later time); only those candidate lines are
+      compared, and each line whose values change gets one patch row.
 
     Nothing stored is rewritten or deleted. Every step compares with what is
     stored, so a run that stops part-way is simply run again and a rerun adds
@@ -228,6 +228,9 @@ def load_order_facts(spark: SparkSession, root: str, path: str, tz: str = BUSINE
         all_facts.hint("rebalance", "order_date").write.partitionBy("order_date").parquet(f"{path}/lines")
         return read_order_facts(spark, path, schema).drop("order_date")
     cursor = lookback_cursor(stored)
+    # The refund cursor is read before this run appends lines: new lines already carry their
+    # current refund times, which must not hide refunds of older stored lines.
+    since = high_water_mark(stored.select(local_to_epoch("refund_at", tz).alias("t")), "t", 0)
     newest = high_water_mark(t.trade_orders, "id", None)
     if newest is not None and newest > cursor:
         recent = order_facts(t, tz, order_ids=(cursor + 1, newest)).select(
@@ -238,14 +241,23 @@ def load_order_facts(spark: SparkSession, root: str, path: str, tz: str = BUSINE
     fresh.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(f"{path}/lines")
 
     stored = read_order_facts(spark, path, schema)
-    refreshed = refresh_group_status(stored, t.group_orders).drop("updated")
-    since = high_water_mark(stored.select(local_to_epoch("refund_at", tz).alias("t")), "t", 0)
-    new_refunds = t.refunds.where(F.col("refunded_time") > F.lit(since))
-    patch = refund_patch_of(t.sub_orders, new_refunds, tz).where(F.col("refund_at").isNotNull()) \
-        .select("sub_order_id", F.col("refund_at").alias("_r"))
+    # Candidates: stored group-buy lines whose group was open or unknown, and lines named by
+    # refunds newer than the newest stored refund time. Only these are patched and compared.
+    stale = stored.where((F.col("source") == SOURCE_GROUP_BUY)
+                         & (F.col("pin_status").isNull() | (F.col("pin_status") == GROUP_OPEN)))
+    by_line, by_order = refund_times(t.refunds.where(F.col("refunded_time") > F.lit(since)))
+    keys = stored.select("sub_order_id", "order_id")
+    refunded = keys.join(small(by_line.select("sub_order_id", F.col("line_refund_time").alias("t"))), "sub_order_id") \
+        .select("sub_order_id", "t").unionByName(
+            keys.join(small(by_order.select("order_id", F.col("order_refund_time").alias("t"))), "order_id")
+            .select("sub_order_id", "t"))
+    patch = refunded.groupBy("sub_order_id").agg(epoch_to_local(F.max("t"), tz).alias("_r"))
+    candidates = stored.join(stale.select("sub_order_id").unionByName(patch.select("sub_order_id")).distinct(),
+                             "sub_order_id", "left_semi")
+    refreshed = refresh_group_status(candidates, t.group_orders).drop("updated")
     after = refreshed.join(patch, "sub_order_id", "left").select(
         "sub_order_id", "pin_status", "pin_event_id", F.greatest("_r", "refund_at").alias("refund_at"))
-    before = stored.select("sub_order_id", *(F.col(c).alias(f"_old_{c}") for c in PATCHED_COLUMNS))
+    before = candidates.select("sub_order_id", *(F.col(c).alias(f"_old_{c}") for c in PATCHED_COLUMNS))
     changed = F.lit(False)
     for c in PATCHED_COLUMNS:
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
