@@ -81,7 +81,8 @@ def stream_copy_to(spark: SparkSession, root: str, name: str, base: str) -> Data
 # ---------------------------------------------------------------- fact load
 
 
-def stream_order_facts_to(spark: SparkSession, root: str, base: str, tz: str = BUSINESS_TZ) -> DataFrame:
+def stream_order_facts_to(spark: SparkSession, root: str, base: str, tz: str = BUSINESS_TZ,
+                          files_per_batch: int | None = None) -> DataFrame:
     """Stream new order lines into the fact table at ``<base>/facts`` (partitioned by order date).
 
     Each line id is added once: a batch drops repeats within itself and ids
@@ -107,7 +108,8 @@ def stream_order_facts_to(spark: SparkSession, root: str, base: str, tz: str = B
         new = fresh.join(stored, ["order_date", "sub_order_id"], "left_anti")
         new.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(table)
 
-    run_to_end(stream_table(spark, root, "sub_orders").writeStream.foreachBatch(add_lines), f"{base}/_checkpoint")
+    run_to_end(stream_table(spark, root, "sub_orders", files_per_batch).writeStream.foreachBatch(add_lines),
+               f"{base}/_checkpoint")
     return spark.read.schema(schema).parquet(table).drop("order_date")
 
 
@@ -121,15 +123,16 @@ def stream_order_facts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- windowed jobs
 
 
-def _streamed_facts(spark: SparkSession, root: str, tz: str) -> DataFrame:
+def _streamed_facts(spark: SparkSession, root: str, tz: str, files_per_batch: int | None = None) -> DataFrame:
     """Streamed fact lines with event time, watermarked, each line id once."""
     t = ShopTables(spark, root)
-    facts = fact_lines(t, tz=tz, lines=stream_table(spark, root, "sub_orders"), dedupe=False)
+    facts = fact_lines(t, tz=tz, lines=stream_table(spark, root, "sub_orders", files_per_batch), dedupe=False)
     return facts.withColumn("event_time", event_time(F.col("order_ts"), tz)) \
         .withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["sub_order_id"])
 
 
-def stream_daily_finance_to(spark: SparkSession, root: str, base: str, tz: str = BUSINESS_TZ) -> DataFrame:
+def stream_daily_finance_to(spark: SparkSession, root: str, base: str, tz: str = BUSINESS_TZ,
+                            files_per_batch: int | None = None) -> DataFrame:
     """Daily finance over the line stream, one row per closed business day.
 
     Two chained windowed aggregations: the first keeps one row per (day,
@@ -137,7 +140,7 @@ def stream_daily_finance_to(spark: SparkSession, root: str, base: str, tz: str =
     payments (so payments are counted exactly, not estimated). The file sink
     records committed batches, so a restarted stream never writes a day twice.
     """
-    lines = _streamed_facts(spark, root, tz).where(finance_qualifies())
+    lines = _streamed_facts(spark, root, tz, files_per_batch).where(finance_qualifies())
     per_payment = lines.groupBy(F.window("event_time", "1 day").alias("pay_window"), "pay_id").agg(
         F.sum(F.col("sku_unit_price") * F.col("sku_amount") + F.col("order_delivery_price")).alias("gmv_cents"),
         F.sum(line_profit()).alias("gross"),
@@ -190,7 +193,8 @@ def _read_output(spark: SparkSession, path: str, schema) -> DataFrame:
 # ---------------------------------------------------------------- upserts and patches
 
 
-def stream_tracking_latest_to(spark: SparkSession, root: str, base: str, tz: str = BUSINESS_TZ) -> DataFrame:
+def stream_tracking_latest_to(spark: SparkSession, root: str, base: str, tz: str = BUSINESS_TZ,
+                              files_per_batch: int | None = None) -> DataFrame:
     """Keep the delivery-info table current: each tracking batch is upserted by order id, the
     row with the newest update winning. Returns the current table."""
     t = ShopTables(spark, root)
@@ -204,7 +208,7 @@ def stream_tracking_latest_to(spark: SparkSession, root: str, base: str, tz: str
         rows = delivery_info_of(t.trade_orders, t.merchants, batch, tz)
         table.write(keep_newest(table.read(schema), rows, ["order_id"], ["updated_at"]), batch_id)
 
-    run_to_end(stream_table(spark, root, "delivery_messages").writeStream.foreachBatch(upsert_batch),
+    run_to_end(stream_table(spark, root, "delivery_messages", files_per_batch).writeStream.foreachBatch(upsert_batch),
                f"{base}/_checkpoint")
     return table.read(schema)
 
