@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tradelens.plans import fulfilment, kpis, warehouse
+from tradelens.plans import fulfilment, kpis, maintenance, warehouse
 from tradelens.sources.tables import SCHEMAS
 from tradelens.streaming import jobs
 
@@ -19,7 +19,7 @@ def split_root(spark, small_root, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("split"))
     for name in SCHEMAS:
         df = spark.read.schema(SCHEMAS[name]).parquet(f"{small_root}/{name}.parquet")
-        if name in ("sub_orders", "delivery_messages"):
+        if name in ("sub_orders", "delivery_messages", "refunds"):
             df.repartitionByRange(3, "order_id").sortWithinPartitions("order_id").write.parquet(f"{root}/{name}.parquet")
         else:
             df.coalesce(1).write.parquet(f"{root}/{name}.parquet")
@@ -50,3 +50,18 @@ def test_tracking_stream_in_batches(spark, split_root, tmp_path):
     cols = ["order_id", "delivery_status", "updated_at", "package_time", "delivery_time", "finish_time"]
     got = jobs.stream_tracking_latest_to(spark, split_root, str(tmp_path), files_per_batch=1)
     assert _rows(got, cols) == _rows(fulfilment.delivery_info_update(spark, split_root), cols)
+
+
+def test_refund_stream_in_batches(spark, split_root, tmp_path):
+    want = maintenance.refund_patch(spark, split_root).where("refund_at IS NOT NULL")
+    got = jobs.stream_refund_patch_to(spark, split_root, str(tmp_path), files_per_batch=1).where("refund_at IS NOT NULL")
+    assert _rows(got, ["sub_order_id", "refund_at"]) == _rows(want, ["sub_order_id", "refund_at"])
+
+
+def test_alarm_stream_in_batches(spark, split_root, tmp_path):
+    facts = warehouse.fact_lines(warehouse.ShopTables(spark, split_root))
+    last = facts.agg(F.max("order_at")).first()[0]
+    want = fulfilment.order_alarm(spark, split_root).where(
+        F.date_add("day", 1).cast("timestamp_ntz") <= F.lit(last - dt.timedelta(days=1)))
+    got = jobs.stream_order_alarm_to(spark, split_root, str(tmp_path), files_per_batch=1)
+    assert _rows(got) == _rows(want)

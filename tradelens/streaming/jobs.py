@@ -166,9 +166,9 @@ def stream_daily_finance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_order_alarm_to(spark: SparkSession, root: str, base: str, threshold: int = ALARM_THRESHOLD,
-                          tz: str = BUSINESS_TZ) -> DataFrame:
+                          tz: str = BUSINESS_TZ, files_per_batch: int | None = None) -> DataFrame:
     """Phones with more than ``threshold`` lines in a closed business day, appended as days close."""
-    lines = _streamed_facts(spark, root, tz)
+    lines = _streamed_facts(spark, root, tz, files_per_batch)
     alerts = lines.groupBy(F.window("event_time", "1 day"), "consignee_phone").agg(F.count("*").alias("line_cnt")) \
         .where(F.col("line_cnt") > threshold) \
         .select(window_day().alias("day"), "consignee_phone", "line_cnt")
@@ -219,7 +219,8 @@ def stream_tracking_latest(spark: SparkSession, root: str) -> DataFrame:
     return info.select("order_id", "delivery_status", "updated_at", "package_time", "delivery_time", "finish_time")
 
 
-def stream_refund_patch_to(spark: SparkSession, root: str, base: str, tz: str = BUSINESS_TZ) -> DataFrame:
+def stream_refund_patch_to(spark: SparkSession, root: str, base: str, tz: str = BUSINESS_TZ,
+                           files_per_batch: int | None = None) -> DataFrame:
     """Patch refund times onto stored lines as refunds stream in: a refund sets its line, or every
     line of its order when it names none, keeping the later time. Stored lines only; nothing is
     inserted. Returns the stored lines."""
@@ -246,7 +247,8 @@ def stream_refund_patch_to(spark: SparkSession, root: str, base: str, tz: str =
             "sub_order_id", "order_id", F.greatest("refund_at", "new_refund_at").alias("refund_at"))
         table.write(merged, version)
 
-    run_to_end(stream_table(spark, root, "refunds").writeStream.foreachBatch(patch), f"{base}/_checkpoint")
+    run_to_end(stream_table(spark, root, "refunds", files_per_batch).writeStream.foreachBatch(patch),
+               f"{base}/_checkpoint")
     return table.read()
 
 
