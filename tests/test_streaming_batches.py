@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +21,15 @@ def split_root(spark, small_root, tmp_path_factory):
     for name in SCHEMAS:
         df = spark.read.schema(SCHEMAS[name]).parquet(f"{small_root}/{name}.parquet")
         if name in ("sub_orders", "delivery_messages", "refunds"):
-            df.repartitionByRange(3, "order_id").sortWithinPartitions("order_id").write.parquet(f"{root}/{name}.parquet")
+            # Files arrive in time order: each range is written after the previous one, so the
+            # stream (which takes files by modification time) reads them oldest first.
+            cuts = df.approxQuantile("order_id", [1 / 3, 2 / 3], 0.0)
+            bounds = [(None, cuts[0]), (cuts[0], cuts[1]), (cuts[1], None)]
+            for lo, hi in bounds:
+                part = df.where((F.col("order_id") > lo) if lo is not None else F.lit(True))
+                part = part.where((F.col("order_id") <= hi) if hi is not None else F.lit(True))
+                part.coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
+                time.sleep(1.1)
         else:
             df.coalesce(1).write.parquet(f"{root}/{name}.parquet")
     return root
