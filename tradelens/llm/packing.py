@@ -14,7 +14,6 @@ alone; repeated rows are packed each; a null id is kept; no rows give no pieces.
 from __future__ import annotations
 
 import zlib
-from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tradelens.llm.common import let_workers_import, stored
+from tradelens.llm.common import chunks, let_workers_import, stored
 from tradelens.llm.word_tokens import word_tokenizer
 
 END_TOKEN = 1
@@ -44,13 +43,13 @@ def pieces(docs: DataFrame, id_column: str, text_column: str, tokenizer_path: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_tokenizer(tokenizer_path).encode
-        end = array("I", [END_TOKEN]).tobytes()
+        end = np.array([END_TOKEN], "<u4").tobytes()
         task = TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         for batch in batches:
             rows, found = [], []
-            for row, text in enumerate(batch.column(1)):
-                ids = encode(text.as_py() or "") + end
+            for row, ids in enumerate(ids for group in chunks(batch.column(1).to_pylist()) for ids in encode(group)):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     own = ids[4 * start : 4 * (start + capacity)]
                     length = len(own) // 4

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from array import array
+from collections.abc import Sequence
 from functools import cache
 
+import numpy as np
 import regex
 import tiktoken
 from tokenizers import Tokenizer
@@ -44,33 +45,46 @@ class WordTokenizer:
         suffix = spec["model"]["end_of_word_suffix"]
         byte = _byte_alphabet()
         ranks = {}
+        self.ends_word = np.zeros(len(spec["model"]["vocab"]) + len(special), bool)
         for token, number in spec["model"]["vocab"].items():
             if token not in special:
                 stem = token.removesuffix(suffix)
                 ranks[bytes(byte[c] for c in stem) + WORD_END.encode() * (stem != token)] = number
+                self.ends_word[number] = stem != token
         self.merge = tiktoken.Encoding(
             "words", pat_str=f"[^{WORD_END}]*{WORD_END}", mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
         self.known: dict[str, bytes] = {}
 
-    def _word(self, word: str) -> bytes:
-        # Lower case is taken character by character, so a final sigma is like any other.
-        plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        return array("I", self.merge("".join(p + WORD_END for p in self.pieces(plain)))).tobytes()
+    def _merged(self, words: Sequence[str]) -> dict[str, bytes]:
+        """The ids of each word, all merged in one call."""
+        pieces, counts = [], [0]
+        for word in words:
+            # Lower case is taken character by character, so a final sigma is like any other.
+            plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+            found = [plain] if plain.isalpha() else self.pieces(plain)
+            pieces += found
+            counts.append(len(found))
+        ids = np.array(self.merge(WORD_END.join([*pieces, ""])), "<u4")
+        ends = np.concatenate([[0], np.flatnonzero(self.ends_word[ids]) + 1]) * ids.itemsize
+        bounds = ends[np.cumsum(counts)].tolist()
+        data = ids.tobytes()
+        return {word: data[a:b] for word, a, b in zip(words, bounds, bounds[1:])}
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers, without special tokens."""
-        if any(x in text for x in self.unusual):
-            return array("I", self.exact.encode(text, add_special_tokens=False).ids).tobytes()
-        words = text.split()
-        known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            new = {w: self._word(w) for w in set(words) if w not in known}
-            if len(known) < KEPT_WORDS:
-                known.update(new)
-            return b"".join([known.get(w) or new.get(w, b"") for w in words])
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers, without special tokens."""
+        plain = [() if any(x in t for x in self.unusual) else t.split() for t in texts]
+        new = self._merged(list(set().union(*plain).difference(self.known)))
+        self.known |= new
+        encoded = [
+            b"".join(map(self.known.__getitem__, words)) if isinstance(words, list)
+            else np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            for text, words in zip(texts, plain)
+        ]
+        if len(self.known) > KEPT_WORDS:
+            for word in new:
+                del self.known[word]
+        return encoded
 
 
 @cache
