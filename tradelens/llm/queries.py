@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import language_id, packing, secret_scan, simhash, toxicity
+from tradelens.llm import code_search, html_text, language_id, packing, secret_scan, simhash, toxicity, vector_links
 from tradelens.llm.common import held_out, read_table, stored
 
 
@@ -90,3 +90,24 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents in sequences of 4096 tokens, one row for each piece."""
     packed = packing.pack(read_table(spark, root, "documents"), "doc_id", "text", word_tokenizer_path())
     return packed.withColumnRenamed("id", "doc_id")
+
+
+def vector_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors with a cosine of 0.9 or more: ``vec_id, n_links, component_id, kept``."""
+    linked = vector_links.link(read_table(spark, root, "embeddings"), "vec_id", "embedding")
+    return linked.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def nearest_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors by the signs of their components, for every 50th vector: ``vec_id, rank, neighbor_id, distance``."""
+    codes = read_table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), code_search.sign_code("embedding").alias("code"))
+    codes = stored(codes, "codes")
+    found = code_search.nearest(codes.where("id % 50 = 0"), codes)
+    return found.select(F.col("query_id").alias("vec_id"), "rank", F.col("id").alias("neighbor_id"), "distance")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's main text: ``page_id, url, text, n_chars``."""
+    return html_text.extract(read_table(spark, root, "pages"), ["page_id", "url"]).withColumn(
+        "n_chars", F.length("text").cast("bigint")
+    )
