@@ -63,13 +63,13 @@ def let_workers_import(spark: SparkSession) -> None:
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([*filter(None, paths), root])
 
 
-def chunks(texts: Sequence[str | None]) -> Iterator[list[str]]:
-    """The texts in order, in groups of about :data:`CHUNK_CHARS` characters; a null text is empty."""
+def chunks(texts: Sequence[str | None], chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
+    """The texts in order, in groups of about ``chars`` characters; a null text is empty."""
     group: list[str] = []
     size = 0
     for text in texts:
         text = text or ""
-        if group and size + len(text) > CHUNK_CHARS:
+        if group and size + len(text) > chars:
             yield group
             group, size = [], 0
         group.append(text)
@@ -101,7 +101,7 @@ def with_text_columns(
         for batch in batches:
             columns = compute(batch.column(text_at).to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[: len(keep)], *[pa.array(c) for c in columns]], names=schema.names
+                [*batch.columns[: len(keep)], *[c if isinstance(c, pa.Array) else pa.array(c) for c in columns]], names=schema.names
             )
 
     return source.mapInArrow(run, schema)

@@ -13,7 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import code_search, html_text, language_id, packing, secret_scan, simhash, toxicity, vector_links
+from tradelens.llm import (
+    code_search,
+    html_text,
+    language_id,
+    packing,
+    personal_data,
+    piece_tokens,
+    secret_scan,
+    simhash,
+    toxicity,
+    vector_links,
+)
 from tradelens.llm.common import held_out, read_table, stored
 
 
@@ -111,3 +122,23 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return html_text.extract(read_table(spark, root, "pages"), ["page_id", "url"]).withColumn(
         "n_chars", F.length("text").cast("bigint")
     )
+
+
+def document_piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Each document encoded with a SentencePiece model: ``doc_id, n_ids, ids_crc32, round_trip``."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_tokens.measure(read_table(spark, root, "documents"), ["doc_id"], path)
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts and a digest of what is well-formed, and all spans."""
+    documents = read_table(spark, root, "documents")
+    found = personal_data.scan(documents, personal_data.fit(documents), ["doc_id"], name="found")
+    counts = [
+        F.size(F.filter("found", lambda s, k=k: s["well_formed"] & (s["kind"] == k))).cast("bigint").alias(f"n_{name}")
+        for k, name in enumerate(personal_data.KINDS)
+    ]
+    base = span_list(F.filter("found", lambda s: s["well_formed"]), personal_data.KINDS)
+    return found.select(
+        "doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), span_list(F.col("found"), personal_data.KINDS).alias("spans")
+    )
