@@ -52,6 +52,17 @@ def held_out(id_column: str, folds: int, fold: int) -> Column:
     return F.crc32(F.col(id_column).cast("string")) % folds == fold
 
 
+def sample(rows: DataFrame, condition: Column, order_column: str, size: int) -> DataFrame:
+    """At most ``size`` rows that meet ``condition``, those whose ``order_column`` hashes lowest; the same in every run.
+
+    Only the rows' expected share is taken from each task, so what the tasks send
+    doesn't grow with their number.
+    """
+    place = F.xxhash64(order_column)
+    share = min(1.0, 1.2 * size / max(1, rows.count()))
+    return rows.where((place <= int((share * 2 - 1) * (2**63 - 1))) & condition).orderBy(place).limit(size)
+
+
 def let_workers_import(spark: SparkSession) -> None:
     """Let Python workers on this machine import the library from where the driver has it.
 

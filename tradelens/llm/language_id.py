@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from tradelens.llm.common import chunks, letter_stream, ngram_hashes, with_text_columns
+from tradelens.llm.common import chunks, letter_stream, ngram_hashes, sample, with_text_columns
 
 UNDETERMINED = "und"
 NGRAMS = (3, 4)
@@ -84,9 +84,9 @@ def fit(
     The sample is the rows whose ``order_column`` hashes lowest, so it is the same in every run.
     """
     rows = (
-        labelled.where(F.col(language_column).isNotNull() & (F.length(text_column) <= sample_chars))
-        .orderBy(F.xxhash64(order_column))
-        .limit(sample_rows)
+        sample(
+            labelled.where(F.col(language_column).isNotNull()), F.length(text_column) <= sample_chars, order_column, sample_rows
+        )
         .select(F.col(text_column), F.col(language_column))
         .collect()
     )

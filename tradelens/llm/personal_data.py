@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructField, StructType
 
-from tradelens.llm.common import chunks, with_text_columns
+from tradelens.llm.common import chunks, sample, with_text_columns
 from tradelens.llm.tagger import Tagger, train
 
 KINDS = ("email", "ip", "card", "phone")
@@ -104,15 +104,16 @@ def _windows(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def fit(
-    docs: DataFrame, text_column: str = "text", order_column: str = "doc_id", sample_rows: int = 1500, sample_chars: int = 8000
+    docs: DataFrame, text_column: str = "text", order_column: str = "doc_id", sample_rows: int = 4000, sample_chars: int = 8000
 ) -> Tagger:
     """A tagger trained on well-formed data in at most ``sample_rows`` texts of at most ``sample_chars`` characters.
 
-    The sample is the rows with a digit or ``@`` whose ``order_column`` hashes lowest.
+    The sample is those with a digit or ``@`` among the rows whose ``order_column`` hashes lowest.
     """
     rows = (
-        docs.where(F.col(text_column).rlike("[0-9@]") & (F.length(text_column) <= sample_chars))
-        .orderBy(F.xxhash64(order_column)).limit(sample_rows).select(text_column).collect()
+        sample(docs, F.col(text_column).rlike("[0-9@]") & (F.length(text_column) <= sample_chars), order_column, sample_rows)
+        .select(text_column)
+        .collect()
     )
     return fit_texts([r[0] for r in rows])
 
