@@ -12,7 +12,7 @@ Layout:
 * ``sources``   - declared schemas and readers/writers (parquet, JSON, text, CSV, JDBC).
 * ``functions`` - column expressions: business time, money, text, JSON, arrays.
 * ``operators`` - reusable DataFrame operators: merges, filters, paging, funnels,
-  periods, incremental cursors and size-checked broadcast joins.
+  periods, incremental cursors.
 * ``plans``     - the business jobs, each a DataFrame plan over the source tables.
 * ``streaming`` - Structured Streaming forms of the incremental jobs.
 """

@@ -25,6 +25,11 @@ def _latest(df: DataFrame, keys: list[str], order_by: list[str] | None, newest:
     return df.groupBy(*keys).agg(pick.alias("_row")).select(*keys, *(F.col(f"_row.{c}").alias(c) for c in values))
 
 
+def newest_rows(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
+    """One row per key: the newest by ``order_by``."""
+    return _latest(df, keys, order_by, newest=True).select(*df.columns)
+
+
 def insert_ignore(target: DataFrame, batch: DataFrame, keys: list[str], order_by: list[str] | None = None,
                   origin: str | None = None) -> DataFrame:
     """Stored rows unchanged plus each unseen key of ``batch`` once (the earliest by ``order_by``).

@@ -217,7 +217,7 @@ def period_bounds(as_of, spans: list[int], unit: str = "month", natural: bool =
 
     The anchor is ``as_of``, or with ``natural`` the start of the next day or
     month. Spans are laid out backwards, so the last span is the most recent;
-    month steps are chained one month at a time. With ``cumulative`` every
+    each is shifted as a whole, so a month's end stays one where it can. With ``cumulative`` every
     period ends at the anchor. Bounds are cut to dates.
     """
     clock = to_datetime(as_of)
@@ -229,9 +229,7 @@ def period_bounds(as_of, spans: list[int], unit: str = "month", natural: bool =
     bounds = []
     end = anchor
     for span in reversed(spans):
-        start = end
-        for _ in range(span):
-            start = add_months(start, -1) if by_month else start - dt.timedelta(days=1)
+        start = add_months(end, -span) if by_month else end - dt.timedelta(days=span)
         bounds.append((start, anchor if cumulative else end))
         end = start
     bounds.reverse()

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.calendar import day_spine
 from tradelens.functions.time import epoch_to_local
-from tradelens.operators.joins import small
 from tradelens.plans.kpis import closed_days, reseller_line
 from tradelens.plans.warehouse import (
     COUPON_SLOTS_SQL,
@@ -154,8 +153,8 @@ def direct_first_lines(users: DataFrame, catalog: DataFrame) -> DataFrame:
     reward 0 and no channel; a coupon missing from the catalogue gives reward
     -1 and channel ``unknown``.
     """
-    cat = small(catalog.select("coupon_id", F.col("reward_id").alias("cat_reward"),
-                               F.col("channel").alias("cat_channel"), F.lit(True).alias("known")))
+    cat = catalog.select("coupon_id", F.col("reward_id").alias("cat_reward"),
+                               F.col("channel").alias("cat_channel"), F.lit(True).alias("known"))
     lines = users.select("day", "user_id", F.explode("direct").alias("d")).select(
         "day", "user_id", F.col("d.coupon_id").alias("platform_coupon_id"), F.col("d.title").alias("platform_coupon"),
         F.col("d.reg_channel").alias("reg_channel"),

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.time import epoch_to_local, local_instant_epoch, ntz, parse_local_time, seconds_between
-from tradelens.operators.joins import small
+from tradelens.operators.merge import newest_rows
 from tradelens.plans.warehouse import fact_lines, local_time_sql, paid_orders
 from tradelens.settings import (
     BUSINESS_TZ,
@@ -57,8 +57,8 @@ def parse_events(msg="msg") -> Column:
 
 
 def latest_tracking(messages: DataFrame) -> DataFrame:
-    """One tracking row per order (repeated rows are copies of one another)."""
-    return messages.dropDuplicates(["order_id"])
+    """The tracking row of each order with the greatest ``updated_at``, if rows have one."""
+    return newest_rows(messages, ["order_id"], [c for c in messages.columns if c == "updated_at"])
 
 
 def tracking_events_of(messages: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def delivery_info_of(orders: DataFrame, merchants: DataFrame, messages: DataFram
         "delivery_no", F.col("msg").alias("delivery_message"), "updated_at", parse_events().alias("events"))
     o = paid_orders(orders).select(F.col("id").alias("order_id"), "merchant_id", F.col("status").alias("order_status"),
                                    epoch_to_local("created_at", tz).alias("order_time"))
-    m = small(merchants.select(F.col("id").alias("merchant_id"), F.col("name").alias("merchant")))
+    m = merchants.select(F.col("id").alias("merchant_id"), F.col("name").alias("merchant"))
     n = F.coalesce(F.size("events"), F.lit(0))
     return o.join(m, "merchant_id").join(track, "order_id").select(
         "order_id", "merchant_id", "merchant", "order_status", "delivery_status", "delivery_company", "delivery_no",
@@ -121,7 +121,7 @@ def logistics_timeline_of(orders: DataFrame, merchants: DataFrame, messages: Dat
     o = paid_orders(orders).select(
         F.col("id").alias("order_id"), "pay_id", F.col("status").alias("order_status"), "merchant_id",
         epoch_to_local("created_at", tz).alias("order_at"), epoch_to_local("delivery_time", tz).alias("package_time"))
-    m = small(merchants.select(F.col("id").alias("merchant_id")))
+    m = merchants.select(F.col("id").alias("merchant_id"))
     base = o.join(m, "merchant_id").join(track, "order_id", "left")
     n = F.coalesce(F.size("events"), F.lit(0))
     c = F.col("delivery_status")
@@ -194,8 +194,8 @@ def unshipped_backlog_of(orders: DataFrame, lines: DataFrame, merchants: DataFra
     o = orders.where(F.col("delivery_time").isNull()).select(
         F.col("id").alias("order_id"), "merchant_id", "consignee", F.col("consignee_phone").alias("consignee_tel"),
         F.col("delivery_province").alias("province"), F.col("delivery_city").alias("city"))
-    m = small(merchants.select(F.col("id").alias("merchant_id"), F.col("name").alias("merchant"), "contacter",
-                               F.col("contacter_phone").alias("tel")))
+    m = merchants.select(F.col("id").alias("merchant_id"), F.col("name").alias("merchant"), "contacter",
+                               F.col("contacter_phone").alias("tel"))
     blocking = refunds.where(F.col("refund_status").isin(*BACKLOG_REFUND_STATES))
     by_line = blocking.where(F.col("sub_order_id").isNotNull()).select(F.col("sub_order_id").alias("id")).distinct()
     by_order = blocking.where(F.col("sub_order_id").isNull()).select("order_id").distinct()

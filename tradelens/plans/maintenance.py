@@ -22,7 +22,6 @@ from tradelens.operators.incremental import (
     incremental_by_id,
     lookback_cursor,
 )
-from tradelens.operators.joins import small
 from tradelens.operators.merge import update_columns
 from tradelens.plans.warehouse import (
     FACT_COLUMNS,
@@ -70,12 +69,12 @@ def order_facts_basic_of(t: ShopTables, tz: str = BUSINESS_TZ, orders: DataFrame
         F.col("id").alias("sub_order_id"), "order_id", "sku_id", F.col("sku_name").alias("sku"),
         F.col("amount").alias("sku_amount"), F.col("total_price").alias("sku_total"),
         F.col("discount_price").alias("sku_discount"))
-    m = small(t.merchants.select(F.col("id").alias("merchant_id"), F.col("name").alias("merchant")))
+    m = t.merchants.select(F.col("id").alias("merchant_id"), F.col("name").alias("merchant"))
     u = t.shop_users.select(F.col("id").alias("user_id"), "username", "mobile",
                             epoch_to_local("created_at", tz).alias("register_at"),
                             F.col("register_channel").alias("channel"), "invite_user_id", "last_login_ip")
     applied = t.order_coupons.select("order_id", "coupon_id").distinct().join(
-        small(t.coupons.select(F.col("id").alias("coupon_id"), F.col("title").alias("coupon"))), "coupon_id", "left")
+        t.coupons.select(F.col("id").alias("coupon_id"), F.col("title").alias("coupon")), "coupon_id", "left")
     f = li.join(o, "order_id").join(m, "merchant_id").join(u, "user_id").join(applied, "order_id", "left")
     return f.select(*(F.coalesce("coupon_id", F.lit(0)).cast("bigint").alias(c) if c == "coupon_id" else F.col(c)
                       for c in BASIC_FACT_COLUMNS))
@@ -91,7 +90,7 @@ def confirmed_orders_of(t: ShopTables, tz: str = BUSINESS_TZ) -> DataFrame:
     li = t.sub_orders.dropDuplicates(["id"]).select(
         F.col("id").alias("sub_order_id"), "order_id", "sku_id", F.col("sku_name").alias("sku"), "unit_price",
         "amount", "platform_discount", "merchant_discount")
-    s = small(t.skus.select(F.col("id").alias("sku_id"), "settlement_price"))
+    s = t.skus.select(F.col("id").alias("sku_id"), "settlement_price")
     return li.join(o, "order_id").join(s, "sku_id", "left").select(
         "sub_order_id", "order_id", "order_type", "created_at", "confirmed_at", "merchant_id", "sku_id", "sku",
         "unit_price", "amount", "platform_discount", "merchant_discount", "settlement_price", "source")
@@ -136,7 +135,7 @@ def backfill_coupons(stored: DataFrame, lines: DataFrame, order_coupons: DataFra
 def refresh_merchants(replica: DataFrame, merchants: DataFrame) -> DataFrame:
     """Replica rows matched by id take the source's name, rate and account manager (NULLs included);
     ``refreshed`` marks them. Source rows missing from the replica are not inserted."""
-    src = small(merchants.select("id", "name", "service_rate", "bd_name"))
+    src = merchants.select("id", "name", "service_rate", "bd_name")
     return update_columns(replica, src, ["id"], ["name", "service_rate", "bd_name"], flag="refreshed")
 
 
@@ -169,10 +168,14 @@ def replication_report(tables: list[tuple[str, DataFrame, DataFrame]], key: str
 
 
 def append_replicas(tables: list[tuple[DataFrame, str]], key: str = "id") -> None:
-    """Append each source's new rows to the copy stored at its path (a rerun appends nothing)."""
+    """Append each source's new rows to the copy stored at its path.
+
+    The first run creates the copy with all rows; a rerun appends nothing.
+    """
     for source, path in tables:
-        copy = source.sparkSession.read.schema(source.schema).parquet(path)
-        replicate(source, copy, key).write.mode("append").parquet(path)
+        copy = read_table_or_none(source.sparkSession, path, source.schema)
+        added = source if copy is None else replicate(source, copy, key)
+        added.write.mode("append").parquet(path)
 
 
 # ---------------------------------------------------------------- incremental fact load
@@ -228,8 +231,8 @@ def load_order_facts(spark: SparkSession, root: str, path: str, tz: str = BUSINE
         all_facts.hint("rebalance", "order_date").write.partitionBy("order_date").parquet(f"{path}/lines")
         return read_order_facts(spark, path, schema).drop("order_date")
     cursor = lookback_cursor(stored)
-    # The refund cursor is read before this run appends lines: new lines already carry their
-    # current refund times, which must not hide refunds of older stored lines.
+    # Stored lines are patched before new ones are appended. New lines carry their current refund
+    # times, so a run that stopped after appending them would hide refunds of older stored lines.
     since = high_water_mark(stored.select(local_to_epoch("refund_at", tz).alias("t")), "t", 0)
     newest = high_water_mark(t.trade_orders, "id", None)
     if newest is not None and newest > cursor:
@@ -238,18 +241,15 @@ def load_order_facts(spark: SparkSession, root: str, path: str, tz: str = BUSINE
         fresh = recent.join(stored.select("order_date", "sub_order_id"), ["order_date", "sub_order_id"], "left_anti")
     else:
         fresh = all_facts.limit(0)
-    fresh.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(f"{path}/lines")
-
-    stored = read_order_facts(spark, path, schema)
     # Candidates: stored group-buy lines whose group was open or unknown, and lines named by
     # refunds newer than the newest stored refund time. Only these are patched and compared.
     stale = stored.where((F.col("source") == SOURCE_GROUP_BUY)
                          & (F.col("pin_status").isNull() | (F.col("pin_status") == GROUP_OPEN)))
     by_line, by_order = refund_times(t.refunds.where(F.col("refunded_time") > F.lit(since)))
     keys = stored.select("sub_order_id", "order_id")
-    refunded = keys.join(small(by_line.select("sub_order_id", F.col("line_refund_time").alias("t"))), "sub_order_id") \
+    refunded = keys.join(by_line.select("sub_order_id", F.col("line_refund_time").alias("t")), "sub_order_id") \
         .select("sub_order_id", "t").unionByName(
-            keys.join(small(by_order.select("order_id", F.col("order_refund_time").alias("t"))), "order_id")
+            keys.join(by_order.select("order_id", F.col("order_refund_time").alias("t")), "order_id")
             .select("sub_order_id", "t"))
     patch = refunded.groupBy("sub_order_id").agg(epoch_to_local(F.max("t"), tz).alias("_r"))
     candidates = stored.join(stale.select("sub_order_id").unionByName(patch.select("sub_order_id")).distinct(),
@@ -266,6 +266,7 @@ def load_order_facts(spark: SparkSession, root: str, path: str, tz: str = BUSINE
     after.join(before, "sub_order_id").where(changed).select(
         "sub_order_id", *PATCHED_COLUMNS, F.lit(run).cast("bigint").alias("run")) \
         .write.mode("append").parquet(f"{path}/patches")
+    fresh.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(f"{path}/lines")
     return read_order_facts(spark, path, schema).drop("order_date")
 
 

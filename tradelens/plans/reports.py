@@ -56,12 +56,13 @@ def table_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 # A stored report: paid orders of one merchant in a date range above a minimum delivery fee.
+# Business time is UTC+8, so 08:00 of 1970-01-01 is second 0, whatever the session's time zone.
 MERCHANT_ORDERS_REPORT = """
 SELECT id AS order_id, merchant_id, status, created_at, delivery_price
 FROM {orders}
 WHERE merchant_id = :merchant AND delivery_price >= :min_fee
-  AND created_at >= unix_timestamp(to_timestamp(:start) - INTERVAL 8 HOURS, 'yyyy-MM-dd HH:mm:ss')
-  AND created_at < unix_timestamp(to_timestamp(:end) - INTERVAL 8 HOURS, 'yyyy-MM-dd HH:mm:ss')
+  AND created_at >= timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 08:00:00', to_timestamp_ntz(:start))
+  AND created_at < timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 08:00:00', to_timestamp_ntz(:end))
   AND status IN (2, 3, 5, 6, 7, 8, 9)
 """
 

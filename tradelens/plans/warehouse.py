@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.money import cents_to_units
 from tradelens.functions.time import epoch_to_local
-from tradelens.operators.joins import small
 from tradelens.settings import (
     BUSINESS_TZ,
     COUPON_MERCHANT,
@@ -107,7 +106,7 @@ def category_paths(skus: DataFrame, categories: DataFrame) -> DataFrame:
     ids = tokens.where(F.col("token").rlike("^[0-9]+$")).select(
         "sku_id", "pos", F.col("token").try_cast("bigint").alias("category_id")
     )
-    names = small(categories.select(F.col("id").alias("category_id"), F.col("name")))
+    names = categories.select(F.col("id").alias("category_id"), F.col("name"))
     named = ids.join(names, "category_id").groupBy("sku_id").agg(
         F.array_sort(F.collect_list(F.struct("pos", "name"))).alias("parts")
     )
@@ -117,7 +116,7 @@ def category_paths(skus: DataFrame, categories: DataFrame) -> DataFrame:
         .select(
             "sku_id",
             F.when(F.size("parts") > 0, F.array_join(F.transform("parts", lambda p: p["name"]), " | ")).alias("path"),
-            F.coalesce(F.size("parts"), F.lit(0)).cast("int").alias("n_categories"),
+            F.when(F.col("parts").isNull(), 0).otherwise(F.size("parts")).cast("int").alias("n_categories"),
         )
     )
 
@@ -128,7 +127,7 @@ def order_coupon_slots(order_coupons: DataFrame, coupons: DataFrame) -> DataFram
     Rows naming an unknown coupon count for nothing, but their order still gets
     a row with 0 and NULL in both slots. Repeated rows do not matter.
     """
-    known = small(coupons.select(F.col("id").alias("coupon_id"), F.col("type").alias("coupon_type"), "title"))
+    known = coupons.select(F.col("id").alias("coupon_id"), F.col("type").alias("coupon_type"), "title")
     rows = order_coupons.select("order_id", "coupon_id").join(known, "coupon_id", "left")
 
     def slot(kind: int) -> tuple[Column, Column]:
@@ -235,7 +234,7 @@ def fact_lines(
     )
     if refunds:
         by_line, by_order = refund_times(t.refunds)
-        li = li.join(small(by_line.withColumnRenamed("sub_order_id", "refund_line_id")),
+        li = li.join(by_line.withColumnRenamed("sub_order_id", "refund_line_id"),
                       F.col("sub_order_id") == F.col("refund_line_id"), "left").drop("refund_line_id", "line_refunds")
     f = li.join(o, "order_id")
     if dedupe:
@@ -262,18 +261,18 @@ def fact_lines(
         f = f.join(by_order.drop("order_refunds"), "order_id", "left").withColumn(
             "refund_at", epoch_to_local(F.greatest("line_refund_time", "order_refund_time"), tz)
         ).drop("line_refund_time", "order_refund_time")
-    m = small(t.merchants.select(
+    m = t.merchants.select(
         F.col("id").alias("merchant_id"), F.col("name").alias("merchant"), "service_rate",
         "contacter", "contacter_phone",
-    ))
-    s = small(t.skus.select(
+    )
+    s = t.skus.select(
         F.col("id").alias("sku_id"), "promotion_id",
         F.col("settlement_price").alias("sku_promo_price"),
         F.col("sku_name").alias("catalog_sku_name"),
-    ))
+    )
     f = f.join(m, "merchant_id").join(s, "sku_id")
     if categories:
-        f = f.join(small(category_paths(t.skus, t.categories).select("sku_id", F.col("path").alias("categories"))),
+        f = f.join(category_paths(t.skus, t.categories).select("sku_id", F.col("path").alias("categories")),
                    "sku_id", "left")
     u = t.shop_users.select(
         F.col("id").alias("user_id"), "username", "mobile",

@@ -2,8 +2,8 @@
 
 On a cluster every executor must see these folders, so they live under the
 session's ``spark.checkpoint.dir`` (the shared folder the cluster names for
-checkpoints), falling back to the context's checkpoint folder and then to the
-warehouse folder. Each call returns a fresh, unique sub-folder, so concurrent
+checkpoints) or the context's checkpoint folder. Only a local session without
+either uses its warehouse folder. Each call returns a fresh, unique sub-folder, so concurrent
 runs never overwrite each other.
 """
 
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder for job scratch data."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
