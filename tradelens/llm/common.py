@@ -59,8 +59,10 @@ def sample(rows: DataFrame, condition: Column, order_column: str, size: int) ->
     doesn't grow with their number.
     """
     place = F.xxhash64(order_column)
-    share = min(1.0, 1.2 * size / max(1, rows.count()))
-    return rows.where((place <= int((share * 2 - 1) * (2**63 - 1))) & condition).orderBy(place).limit(size)
+    share = 1.2 * size / max(1, rows.count())
+    if share < 1:
+        condition = condition & (place < int((share * 2 - 1) * 2**63))
+    return rows.where(condition).orderBy(place).limit(size)
 
 
 def let_workers_import(spark: SparkSession) -> None:
