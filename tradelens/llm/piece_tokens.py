@@ -31,8 +31,8 @@ MARK = "▁"
 #: No piece reaches from a letter over a following word mark, so these parts are encoded on their own.
 #: So is U+0000, which separates words in the joined string.
 _WORD = re.compile(f"\0|{MARK}*[^{MARK}\0]+|{MARK}+")
-#: Words and neighbouring pieces that a process keeps, about 300 MB together.
-KEPT_WORDS = 700_000
+#: Words and neighbouring pieces that a process keeps, about 100 MB together.
+KEPT_WORDS = 400_000
 #: Characters of text that are matched against the vocabulary at once.
 MATCHED_CHARS = 4_000_000
 

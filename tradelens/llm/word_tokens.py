@@ -21,8 +21,8 @@ import tiktoken
 from tokenizers import Tokenizer
 
 WORD_END = "\x01"
-#: Words kept by a process, about 200 MB. Frequent words come early; later ones are merged each time.
-KEPT_WORDS = 1_000_000
+#: Words kept by a process, about 60 MB. Frequent words come early; later ones are merged each time.
+KEPT_WORDS = 300_000
 
 
 def _byte_alphabet() -> dict[str, int]:
