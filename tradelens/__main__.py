@@ -21,12 +21,15 @@ from tradelens.plans import (
     kpis,
     loads,
     maintenance,
+    management,
     reports,
+    rings,
     warehouse,
 )
 from tradelens.streaming import jobs as streams
 
-MODULES = [warehouse, kpis, attribution, campaigns, audiences, funnels, fulfilment, reports, maintenance, loads, streams]
+MODULES = [warehouse, kpis, attribution, campaigns, audiences, funnels, fulfilment, reports, maintenance, management, rings,
+           loads, streams]
 
 
 def available_jobs() -> dict[str, object]:
