@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm import language_id, packing, secret_scan, simhash, toxicity
-from tradelens.llm.common import read_table, stored
+from tradelens.llm.common import read_table
 from tradelens.llm.queries import fit_languages, fit_toxicity, word_tokenizer_path
+from tradelens.sources.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

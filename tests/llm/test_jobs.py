@@ -12,18 +12,10 @@ import pytest
 
 import corpus_pipeline
 from tradelens.llm import code_search, packing, queries, secret_scan, simhash, vector_links
-from tradelens.llm.components import components
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
-def test_components(spark):
-    links = [(i, i + 1) for i in range(20, 60)] + [(5, 5), (7, 9), (9, 8), (None, 3), (70, 20)]
-    found = dict(map(tuple, components(spark.createDataFrame(links, "a bigint, b bigint")).collect()))
-    assert found == {**{i: 20 for i in [*range(20, 61), 70]}, 7: 7, 8: 7, 9: 7}
-    assert components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
-
-
 def test_near_duplicates_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     values = [int(v) for v in rng.integers(-(2**63), 2**63, 30)]

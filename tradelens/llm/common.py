@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: stored intermediate tables, Arrow batches of texts, letter n-grams."""
+"""Helpers shared by the text operators: Arrow batches of texts, letter n-grams."""
 
 from __future__ import annotations
 
@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tradelens.sources.storage import fresh_dir
-
 #: Texts are handled in groups of about so many characters, which bounds the
 #: memory of the numpy arrays made from them. One longer text is a group of its own.
 CHUNK_CHARS = 1_000_000
@@ -24,29 +22,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` computed once into a new folder that all executors share, and read back.
-
-    What follows starts from these files: a lost executor costs no recomputation,
-    and generated values (row numbers) stay the same however often they are read.
-    """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def join_hot(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on the bigint column ``key`` where one key may hold a large share of ``left``.
-
-    Adaptive execution splits a large key only if both sides are shuffled for the
-    join itself. A side that was just grouped by the key is not, so the join uses
-    the key's complement, which is spread anew.
-    """
-    flipped = "__flipped"
-    right = right.withColumn(flipped, F.bitwise_not(key)).drop(key)
-    return left.withColumn(flipped, F.bitwise_not(key)).join(right, flipped, how).drop(flipped)
-
-
 def held_out(id_column: str, folds: int, fold: int) -> Column:
     """Whether CRC-32 of the id as text leaves ``fold`` when divided by ``folds``."""
     return F.crc32(F.col(id_column).cast("string")) % folds == fold

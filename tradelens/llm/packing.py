@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tradelens.llm.common import chunks, let_workers_import, stored
+from tradelens.llm.common import chunks, let_workers_import
 from tradelens.llm.word_tokens import word_tokenizer
+from tradelens.sources.storage import stored
 
 END_TOKEN = 1
 

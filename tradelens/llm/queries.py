@@ -25,7 +25,8 @@ from tradelens.llm import (
     toxicity,
     vector_links,
 )
-from tradelens.llm.common import held_out, read_table, stored
+from tradelens.llm.common import held_out, read_table
+from tradelens.sources.storage import stored
 
 
 def word_tokenizer_path() -> str:

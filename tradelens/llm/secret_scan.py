@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import join_hot, stored
+from tradelens.operators.graphs import join_hot
+from tradelens.sources.storage import stored
 
 #: Per kind of secret, in reporting order: its pattern, the group that holds the value, and the value's least length.
 KINDS = {

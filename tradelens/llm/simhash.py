@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from tradelens.llm.common import join_hot, let_workers_import, stored, with_text_columns
-from tradelens.llm.components import components
+from tradelens.llm.common import let_workers_import, with_text_columns
+from tradelens.operators.graphs import components, join_hot
+from tradelens.sources.storage import stored
 
 HASH_SEED = 42
 _LANES = np.uint64(0x0101010101010101)

@@ -30,8 +30,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import join_hot, let_workers_import, stored
-from tradelens.llm.components import components
+from tradelens.llm.common import let_workers_import
+from tradelens.operators.graphs import components, join_hot
+from tradelens.sources.storage import stored
 
 
 @dataclass(frozen=True)
