@@ -75,6 +75,34 @@ def coupon_catalog(coupons: DataFrame, exclude_rewards=EXCLUDED_REWARDS, tz: str
     )
 
 
+def malformed_rule() -> Column:
+    """True for a rule of several coupons whose list is no JSON array."""
+    return (F.col("is_multi_coupons") != 0) & F.json_array_length("coupons_info").isNull()
+
+
+def rule_coupons(rules: DataFrame, coupons: DataFrame, exclude_rewards=EXCLUDED_REWARDS,
+                 tz: str = BUSINESS_TZ) -> DataFrame:
+    """One row per reward and coupon that the reward rules issue.
+
+    A rule names one coupon, or several in a JSON list, where ids are numbers or
+    text. Malformed rules and coupons without a whole-number id are left out. Of
+    repeated coupons the one with the lowest title stays, one without a title last.
+    """
+    item = F.explode(F.from_json("coupons_info", "array<string>"))
+    rules = rules.where(~F.col("reward_id").isin(*exclude_rewards)) if exclude_rewards else rules
+    several = rules.where((F.col("is_multi_coupons") != 0) & ~malformed_rule()).select("reward_id", "reward_title", item.alias("item"))
+    listed = F.get_json_object("item", "$.couponId")
+    issued = rules.where("is_multi_coupons = 0").select(
+        "reward_id", "coupon_id", F.col("coupon_title").alias("title"), F.col("reward_title").alias("reward"),
+    ).unionByName(several.select(
+        "reward_id", F.when(listed.rlike("^[0-9]+$"), listed.try_cast("bigint")).alias("coupon_id"),
+        F.get_json_object("item", "$.couponTitle").alias("title"), F.col("reward_title").alias("reward")))
+    named = F.struct(F.col("title").isNull(), "title", F.col("reward").isNull(), "reward")
+    kept = issued.where(F.col("coupon_id").isNotNull()).groupBy("reward_id", "coupon_id").agg(F.min(named).alias("kept"))
+    known = coupons.select(F.col("id").alias("coupon_id"), epoch_to_local("created_at", tz).alias("created_at"))
+    return kept.join(known, "coupon_id", "left").select("reward_id", "coupon_id", "kept.title", "kept.reward", "created_at")
+
+
 # ---------------------------------------------------------------- line flags
 
 

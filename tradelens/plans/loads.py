@@ -111,6 +111,19 @@ def sync_coupon_catalog(spark: SparkSession, root: str, path: str, as_of=None) -
     return read_or_empty(spark, path, _with_sync(rows.schema))
 
 
+def append_rule_coupons(rules: DataFrame, coupons: DataFrame, path: str, as_of) -> DataFrame:
+    """Append the coupons of rewards above the highest stored one, stamped; returns the malformed rules it skipped.
+
+    A rule that is entered late for an older reward adds nothing.
+    """
+    spark = rules.sparkSession
+    schema = _with_sync(attribution.rule_coupons(rules, coupons).schema)
+    highest = high_water_mark(read_or_empty(spark, path, schema), "reward_id", 0)
+    new = rules.where(F.col("reward_id") > F.lit(highest))
+    stamp(attribution.rule_coupons(new, coupons), as_of).write.mode("append").parquet(path)
+    return new.where(attribution.malformed_rule())
+
+
 def load_confirmed_orders(spark: SparkSession, root: str, path: str, as_of=None) -> DataFrame:
     """Add lines of orders confirmed after the newest stored confirmation that is not in the
     future; line ids already stored are skipped."""
