@@ -72,6 +72,7 @@ def test_code_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     codes = [int(v) for v in rng.integers(-(2**63), 2**63, 60)] + [5] * 15 + [None]
     table = spark.createDataFrame(list(enumerate(codes)), "id bigint, code bigint")
+    table = table.union(table.where("id < 65"))  # repeated rows count once
     found = {}
     for r in code_search.nearest(table.where("id in (0, 61, 70, 75)"), table, 4).collect():
         found.setdefault(r["query_id"], {})[r["rank"]] = (r["distance"], r["id"])
