@@ -68,6 +68,21 @@ def test_vector_links_equal_brute_force(spark):
     assert vector_links.link(table.where("vec_id < 0"), "vec_id", "embedding").count() == 0
 
 
+def test_vector_links_in_a_dense_group_and_beside_it(spark):
+    rng = np.random.default_rng(8)
+    draw = lambda count: vector_links.unit(rng.normal(size=(count, 64)))
+    dense = 0.92**0.5 * draw(1) + 0.08**0.5 * draw(600)
+    even = draw(600)
+    vectors = vector_links.unit(np.concatenate([dense, even, 0.91 * even + 0.41 * draw(600)]))
+    near = (vectors @ vectors.T >= 0.9).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {r["id"]: r["n_links"] for r in vector_links.link(table, "vec_id", "embedding", leaf_size=20).collect()}
+    links = np.array([found[i] for i in range(len(vectors))])
+    assert (links <= near).all()
+    assert links[:600].sum() >= 0.99 * near[:600].sum() > 0
+    assert links[600:].sum() >= 0.99 * near[600:].sum() > 0
+
+
 def test_code_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     codes = [int(v) for v in rng.integers(-(2**63), 2**63, 60)] + [5] * 15 + [None]

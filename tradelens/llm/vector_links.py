@@ -1,9 +1,10 @@
 """Near-duplicate vectors, found by a forest of random-projection trees.
 
 Each tree splits all vectors again and again by the side of a random hyperplane they
-lie on, until about ``leaf_size`` share a leaf. Vectors close to a split go to both
-sides. Vectors are compared, by cosine in double precision, within leaves only; with
-enough trees a pair above the threshold meets in one with the wanted probability.
+lie on, until about ``leaf_size`` share a leaf; groups of near vectors are kept
+together, so theirs may be larger. Vectors close to a split go to both sides.
+Vectors are compared, by cosine in double precision, within leaves only; with enough
+trees a pair above the threshold meets in one with the wanted probability.
 
 All nodes of a level share one hyperplane, so a vector's leaves in a tree follow
 from one code: a bit for each level, or both sides. Two codes tell whether two
@@ -57,26 +58,61 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _splits(sides: np.ndarray, threshold: float, spill: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per hyperplane (the columns of ``sides``), where it splits the sample and how near to it a vector counts on both sides.
+
+    A split near the median is preferred, but one that cuts through a dense group
+    moves to where fewer vectors lie, so that the group stays together.
+    """
+    ordered = np.sort(sides, axis=0)
+    reach = ((1 - threshold) / 2) ** 0.5  # how far from their middle two vectors at the threshold lie, typically
+    offsets, least = np.median(sides, axis=0), np.inf
+    for share in (0.5, 0.45, 0.55, 0.4, 0.6, 0.35, 0.65, 0.3, 0.7):
+        at = ordered[int(share * len(ordered))] if share != 0.5 else offsets
+        cut = (np.abs(sides - at) < reach).mean(0) * (2 * share**2 + 2 * (1 - share) ** 2) ** 2
+        offsets, least = np.where(cut < least, at, offsets), np.minimum(cut, least)
+    return offsets, np.quantile(np.abs(sides - offsets), spill, axis=0)
+
+
+def _near_pairs(sample: np.ndarray, threshold: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that are hard to keep together: each vector with its farthest near one in the sample, and with a made-up one at the threshold.
+
+    The made-up ones stand for groups of which the sample holds a single vector.
+    """
+    aside = rng.normal(size=sample.shape)
+    aside -= (aside * sample).sum(1, keepdims=True) * sample
+    aside /= np.maximum(1e-12, np.linalg.norm(aside, axis=1, keepdims=True))
+    one, other = [sample], [threshold * sample + (1 - threshold**2) ** 0.5 * aside]
+    for start in range(0, len(sample), 500):
+        part = sample[start : start + 500]
+        cosines = part @ sample.T
+        cosines[(cosines < threshold) | (np.arange(len(sample)) == start + np.arange(len(part))[:, None])] = np.inf
+        paired = np.flatnonzero(np.isfinite(cosines.min(1)))
+        one.append(part[paired])
+        other.append(sample[cosines[paired].argmin(1)])
+    return np.concatenate(one), np.concatenate(other)
+
+
 def grow(sample: np.ndarray, count: int, threshold: float, leaf_size: int, recall: float, spill: float = 0.1, seed: int = 3) -> Forest:
     """A forest for ``count`` vectors like those of ``sample``, which sets where the levels split.
 
-    The number of trees is such that a pair just at the threshold meets with
-    probability ``recall``, as found by projecting random pairs of that cosine.
+    The number of trees is such that a pair at the threshold meets with probability
+    ``recall`` even where the splits part most pairs. That is measured on pairs near
+    the sample's vectors: half of the trial hyperplanes find the pairs that are
+    parted most often, the other half tell how often.
     """
     rng = np.random.default_rng(seed)
     levels = max(0, ceil(log2(max(1, count) / leaf_size)))
-    one, other = rng.normal(size=(2, 100_000))
-    other = threshold * one + (1 - threshold**2) ** 0.5 * other
-    near = np.quantile(np.abs(one), spill)
-    parted = np.mean((one > 0) != (other > 0)) - np.mean(
-        ((one > 0) != (other > 0)) & ((np.abs(one) < near) | (np.abs(other) < near))
-    )
-    meet = (1 - parted) ** levels
+    trial = rng.normal(size=(sample.shape[1], 1000))
+    offsets, margins = _splits(sample @ trial, threshold, spill)
+    one, other = (pair @ trial - offsets for pair in _near_pairs(sample, threshold, rng))
+    parted = ((one > 0) != (other > 0)) & (np.abs(one) >= margins) & (np.abs(other) >= margins)
+    worst = np.argsort(parted[:, ::2].mean(1))[-20:]
+    meet = (1 - parted[worst, 1::2].mean()) ** levels
     trees = 1 if meet >= recall else ceil(log(1 - recall) / log(1 - meet))
     directions = rng.normal(size=(trees, levels, sample.shape[1]))
-    sides = np.einsum("nd,tld->ntl", sample, directions)
-    offsets = np.median(sides, axis=0)
-    return Forest(directions, offsets, np.quantile(np.abs(sides - offsets), spill, axis=0))
+    offsets, margins = _splits(sample @ directions.reshape(-1, sample.shape[1]).T, threshold, spill)
+    return Forest(directions, offsets.reshape(trees, levels), margins.reshape(trees, levels))
 
 
 def compare(group: pd.DataFrame, tree: int, leaf: int, across: bool, threshold: float) -> pd.DataFrame:
