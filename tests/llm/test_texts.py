@@ -99,6 +99,16 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert main_text(page.replace("article", "div")) == main_text(page)
 
 
+def test_main_text_spread_over_sections():
+    long, short = "Many words. " * 70, "A short section that ends the article."
+    for part in ("section", "div"):
+        page = f"<div><{part}><p>{long}</p></{part}><{part}><p>{short}</p></{part}></div>"
+        assert main_text(page) == f"{long}{short}"
+        menu = "<div><ul><li><a href=/>Home</a><li><a href=/news>News</a></ul></div>"
+        assert main_text(page + menu) == f"{long}{short}"
+    assert main_text(f"<main><h1>Title</h1><article><p>{long}</p></article></main>") == f"Title {long}".strip()
+
+
 @pytest.mark.parametrize("page, text", [(None, ""), ("", ""), ("<p>", ""), ("just text", "just text"), ("<article>cut <b", "cut")])
 def test_main_text_of_odd_pages(page, text):
     assert main_text(page).startswith(text)

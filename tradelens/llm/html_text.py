@@ -5,8 +5,9 @@ of text. A line's ratio is its text length over its tags. The ratios are smoothe
 with a Gaussian, so that a short paragraph among long ones counts with them, and a
 threshold between the two clusters of ratios selects lines. Menus, page headers and
 footers, sidebars, notices, adverts, forms and reader comments never take part. A
-selected line brings the rest of its article (or of its container, where the page
-marks no article), so headings and short paragraphs are not lost.
+selected line brings the rest of its article, so headings and short paragraphs are
+not lost. Outside articles it brings all text that lies outside articles, however many
+sections that is spread over; only sections made of nothing but links stay out.
 
 Any page has a defined result: null, empty and text-free pages give an empty text;
 markup that is cut off or badly nested is read as far as it goes.
@@ -46,22 +47,26 @@ _WORDS = re.compile("[a-z]+")
 
 
 class _Lines(HTMLParser):
-    """Collects a page's blocks of text with their tags, container and whether they may be article text."""
+    """Collects a page's blocks of text that may be article text, with their tags, container and links."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # tag, aside, container
-        self.lines: list[tuple[str, int, int]] = []  # text, tags, container
+        self.lines: list[tuple[str, int, int, int]] = []  # text, tags, container, links (0 if there is other text)
         self.text: list[str] = []
         self.tags = 1
+        self.links = 0
+        self.plain = False  # whether the block has text outside links
         self.containers = 0
+        self.articles: set[int] = set()  # containers that are articles
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][2] if self.open else 0))
+            links = 0 if self.plain else max(1, self.links)
+            self.lines.append((text, self.tags, self.open[-1][2] if self.open else 0, links))
             self.tags = 1
-        self.text = []
+        self.text, self.links, self.plain = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -69,6 +74,7 @@ class _Lines(HTMLParser):
             self.text.append(" ")
         elif tag not in INLINE:
             self.end_line()
+        self.links += tag == "a"
         if tag in VOID:
             return
         _, aside, container = self.open[-1] if self.open else ("", False, 0)
@@ -79,9 +85,11 @@ class _Lines(HTMLParser):
         elif tag not in ("html", "body"):
             aside = aside or tag in ASIDE or tag in SILENT or bool(named & ASIDE_WORDS) or any(k == "hidden" for k, _ in attrs)
             aside = aside or tag == "header" and not inside
-        if tag not in INLINE and (tag in ARTICLE or not inside and tag in ("div", "section", "td", "body")):
+        if not inside and (tag in ARTICLE or tag in ("div", "section", "td", "body")):
             self.containers += 1
             container = self.containers
+            if tag in ARTICLE:
+                self.articles.add(container)
         self.open.append((tag, aside, container))
 
     def handle_endtag(self, tag: str) -> None:
@@ -96,6 +104,7 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open or not self.open[-1][1]:
             self.text.append(data)
+            self.plain = self.plain or not data.isspace() and all(t != "a" for t, _, _ in self.open)
 
 
 def _threshold(values: np.ndarray) -> float:
@@ -122,13 +131,18 @@ def main_text(html: str | None, spread: float = 1.0) -> str:
     parser.end_line()
     if not parser.lines:
         return ""
-    ratios = np.array([len(text) / tags for text, tags, _ in parser.lines])
+    ratios = np.array([len(text) / tags for text, tags, _, _ in parser.lines])
     reach = np.arange(-int(3 * spread), int(3 * spread) + 1)
     weights = np.exp(-(reach**2) / (2 * spread**2))
     known = np.convolve(np.ones(len(ratios)), weights)[len(reach) // 2 :][: len(ratios)]
     smooth = np.convolve(ratios, weights)[len(reach) // 2 :][: len(ratios)] / known
     content = {line[2] for line, chosen in zip(parser.lines, smooth >= _threshold(smooth)) if chosen}
-    return " ".join(text for text, _, container in parser.lines if container in content)
+    if content - parser.articles:
+        links: dict[int, list[int]] = {}
+        for _, _, container, count in parser.lines:
+            links.setdefault(container, []).append(count)
+        content |= {c for c, counts in links.items() if c not in parser.articles and (0 in counts or sum(counts) == 1)}
+    return " ".join(text for text, _, container, _ in parser.lines if container in content)
 
 
 def extract(pages: DataFrame, keep: Sequence[str], html_column: str = "html", name: str = "text") -> DataFrame:
