@@ -109,6 +109,24 @@ def test_main_text_spread_over_sections():
     assert main_text(f"<main><h1>Title</h1><article><p>{long}</p></article></main>") == f"Title {long}".strip()
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><h2 id=related-work>Title</h2><p>Text.</article>",
+        "<article><h2 class=related>Title</h2><section id=discussion>Text.</section></article>",
+        "<article class='post category-social'><h1>Title</h1>Text.</article>",
+        "<div class='layout with-sidebar'><h1>Title</h1><p>Text.</p><div class='sidebar'>More</div></div>",
+        "<div><p class=notice>Note<p>Title<p>Text.</div>",
+        "<div><ul><li class=ad>Buy<li>Title<li>Text.</ul></div>",
+        "<table><tr><td class=ad>Buy<td>Title<tr class=promo><td>Buy<tr><td>Text.</table>",
+        "<dl><dt class=ad>Buy<dd>Title<dd>Text.</dl>",
+        "<article>Title<p>Text.</article><div id=comments><ol><li class=comment><article class=comment-body>First!</article></ol></div>",
+    ],
+)
+def test_main_text_keeps_what_only_seems_marked(page):
+    assert main_text(page) == "Title Text."
+
+
 @pytest.mark.parametrize("page, text", [(None, ""), ("", ""), ("<p>", ""), ("just text", "just text"), ("<article>cut <b", "cut")])
 def test_main_text_of_odd_pages(page, text):
     assert main_text(page).startswith(text)

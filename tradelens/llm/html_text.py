@@ -36,16 +36,43 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SILENT = frozenset("script style noscript template head title iframe object svg math canvas audio video".split())
 #: Tags around what isn't the article.
 ASIDE = frozenset("nav footer aside form menu dialog button select textarea".split())
-#: Words in a class, id or role around what isn't the article.
+#: A class, id or role made of these words, with or without those of ``PLACE_WORDS``, is around what isn't the article.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer"
-    " discussion footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related"
+    " footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related"
     " replies search share sharing sidebar signup social sponsored subscribe toolbar widget".split()
 )
+PLACE_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container form global icons inner item items links list main"
+    " outer posts section site slot thread top unit wrap wrapper".split()
+)
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+#: Tags that end an open paragraph.
+_END_P = (
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form header hr main"
+    " menu nav ol p pre search section summary table ul".split()
+)
+#: For a start tag: the open elements that it ends, and those that it doesn't look beyond.
+IMPLIED_ENDS = {
+    **{t: (("p",), ("table", "td", "th", "caption", "button", "object", "template")) for t in (*_END_P, *HEADINGS)},
+    "li": (("li", "p"), ("ul", "ol", "menu", "dir", "table", "td", "th")),
+    **{t: (("dt", "dd", "p"), ("dl", "table", "td", "th")) for t in ("dt", "dd")},
+    **{t: (("td", "th", "caption"), ("table",)) for t in ("td", "th")},
+    "tr": (("tr", "td", "th", "caption"), ("table",)),
+    **{t: (("tbody", "thead", "tfoot", "tr", "td", "th", "caption"), ("table",)) for t in ("tbody", "thead", "tfoot")},
+    "option": (("option",), ("select", "datalist")),
+    "optgroup": (("option", "optgroup"), ("select",)),
+}
 _WORDS = re.compile("[a-z]+")
 
 
+def _names_aside(name: str) -> bool:
+    """Whether a whole class, id or role says that its element isn't the article: ``comment-list`` does, ``with-sidebar`` doesn't."""
+    words = set(_WORDS.findall(name.lower()))
+    return bool(words & ASIDE_WORDS) and words <= ASIDE_WORDS | PLACE_WORDS
+
+
 class _Lines(HTMLParser):
     """Collects a page's blocks of text that may be article text, with their tags, container and links."""
 
@@ -68,22 +95,34 @@ class _Lines(HTMLParser):
             self.tags = 1
         self.text, self.links, self.plain = [], 0, False
 
+    def end_implied(self, tag: str) -> None:
+        """Close the elements whose end tag may be left out before ``tag``."""
+        ends, within = IMPLIED_ENDS.get(tag, ((), ()))
+        last = len(self.open)
+        for i in range(len(self.open) - 1, -1, -1) if ends else ():
+            if self.open[i][0] in within:
+                break
+            if self.open[i][0] in ends:
+                last = i
+        del self.open[last:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag == "br":
             self.text.append(" ")
         elif tag not in INLINE:
             self.end_line()
+            self.end_implied(tag)
         self.links += tag == "a"
         if tag in VOID:
             return
         _, aside, container = self.open[-1] if self.open else ("", False, 0)
         inside = any(t in ARTICLE for t, _, _ in self.open)
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _WORDS.findall(v.lower())}
-        if tag in ARTICLE and not named & ASIDE_WORDS:
-            aside = aside and inside  # an article ends what was left open before it
+        named = tag not in HEADINGS and any(_names_aside(n) for k, v in attrs if k in ("class", "id", "role") and v for n in v.split())
+        if tag in ARTICLE:
+            aside = aside and (inside or named)  # an article ends what was left open before it, a comment doesn't
         elif tag not in ("html", "body"):
-            aside = aside or tag in ASIDE or tag in SILENT or bool(named & ASIDE_WORDS) or any(k == "hidden" for k, _ in attrs)
+            aside = aside or tag in ASIDE or tag in SILENT or named or any(k == "hidden" for k, _ in attrs)
             aside = aside or tag == "header" and not inside
         if not inside and (tag in ARTICLE or tag in ("div", "section", "td", "body")):
             self.containers += 1
