@@ -9,9 +9,11 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tradelens.llm import code_search, packing, queries, secret_scan, simhash, vector_links
+from tradelens.llm import code_search, language_id, packing, personal_data, queries, secret_scan, simhash, toxicity, vector_links
+from tradelens.llm.common import sample
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -83,6 +85,26 @@ def test_vector_links_in_a_dense_group_and_beside_it(spark):
     assert links[600:].sum() >= 0.99 * near[600:].sum() > 0
 
 
+def test_models_learn_from_tables_of_long_texts(spark):
+    words = {"en": "the house that was there with its garden ", "de": "der garten nicht dort wurde dieses haus "}
+    rows = [(i, lang, int(i % 4 < 2), (words[lang] + "nincompoop " * (i % 4 < 2)) * 30 + "call +49 30 1234567 " + words[lang] * 20)
+            for i in range(200) for lang in [("en", "de")[i % 2]]]
+    docs = spark.createDataFrame(rows, "doc_id bigint, lang string, toxic int, text string")
+    filters = language_id.fit(docs, sample_rows=40, sample_chars=500)
+    assert language_id.classify(list(words.values()), filters)[0] == ["en", "de"]
+    model = toxicity.fit(docs, sample_rows=40, sample_chars=500)
+    found = toxicity.scores([words["en"], words["en"] + "nincompoop " * 3], model)
+    assert found[0] < 0.5 <= found[1]
+    untrained = personal_data.fit_texts([])
+    tagger = personal_data.fit(docs, sample_rows=40, sample_chars=500)
+    assert any((a != b).any() for a, b in zip(tagger.weights, untrained.weights))
+
+
+def test_samples_are_full_if_few_rows_are_suitable(spark):
+    rows = spark.range(20_000)
+    assert sample(rows, F.col("id") % 100 == 0, "id", 100).count() == 100
+
+
 def test_code_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     codes = [int(v) for v in rng.integers(-(2**63), 2**63, 60)] + [5] * 15 + [None]

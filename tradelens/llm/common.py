@@ -30,14 +30,15 @@ def held_out(id_column: str, folds: int, fold: int) -> Column:
 def sample(rows: DataFrame, condition: Column, order_column: str, size: int) -> DataFrame:
     """At most ``size`` rows that meet ``condition``, those whose ``order_column`` hashes lowest; the same in every run.
 
-    Only the rows' expected share is taken from each task, so what the tasks send
-    doesn't grow with their number.
+    Only the expected share of those that meet it is taken from each task, so what the
+    tasks send doesn't grow with their number.
     """
     place = F.xxhash64(order_column)
+    rows = rows.where(condition)
     share = 1.2 * size / max(1, rows.count())
     if share < 1:
-        condition = condition & (place < int((share * 2 - 1) * 2**63))
-    return rows.where(condition).orderBy(place).limit(size)
+        rows = rows.where(place < int((share * 2 - 1) * 2**63))
+    return rows.orderBy(place).limit(size)
 
 
 def let_workers_import(spark: SparkSession) -> None:

@@ -79,15 +79,14 @@ def fit(
     sample_rows: int = 4000,
     sample_chars: int = 20_000,
 ) -> LanguageFilters:
-    """Filters learnt from at most ``sample_rows`` labelled texts of at most ``sample_chars`` characters.
+    """Filters learnt from at most ``sample_rows`` labelled texts, of long ones from the first ``sample_chars`` characters.
 
     The sample is the rows whose ``order_column`` hashes lowest, so it is the same in every run.
     """
+    usable = F.col(language_column).isNotNull() & F.col(text_column).isNotNull()
     rows = (
-        sample(
-            labelled.where(F.col(language_column).isNotNull()), F.length(text_column) <= sample_chars, order_column, sample_rows
-        )
-        .select(F.col(text_column), F.col(language_column))
+        sample(labelled, usable, order_column, sample_rows)
+        .select(F.substring(text_column, 1, sample_chars), F.col(language_column))
         .collect()
     )
     return train([r[0] for r in rows], [r[1] for r in rows])

@@ -106,13 +106,16 @@ def _windows(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 def fit(
     docs: DataFrame, text_column: str = "text", order_column: str = "doc_id", sample_rows: int = 4000, sample_chars: int = 8000
 ) -> Tagger:
-    """A tagger trained on well-formed data in at most ``sample_rows`` texts of at most ``sample_chars`` characters.
+    """A tagger trained on well-formed data in at most ``sample_rows`` texts.
 
-    The sample is those with a digit or ``@`` among the rows whose ``order_column`` hashes lowest.
+    The sample is the texts with a digit or ``@`` whose ``order_column`` hashes lowest. Of
+    one longer than ``sample_chars`` characters it has as many, from shortly before the first of these.
     """
+    text = F.col(text_column)
+    start = F.greatest(F.lit(1), F.length(F.regexp_extract(text, "^[^0-9@]*", 0)) - WINDOW)
     rows = (
-        sample(docs, F.col(text_column).rlike("[0-9@]") & (F.length(text_column) <= sample_chars), order_column, sample_rows)
-        .select(text_column)
+        sample(docs, text.rlike("[0-9@]"), order_column, sample_rows)
+        .select(F.when(F.length(text) <= sample_chars, text).otherwise(F.substring(text, start, F.lit(sample_chars))))
         .collect()
     )
     return fit_texts([r[0] for r in rows])
