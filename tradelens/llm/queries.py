@@ -14,14 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm import (
+    chat_format,
     code_search,
     html_text,
     language_id,
+    merkle,
     packing,
     personal_data,
     piece_tokens,
     secret_scan,
     simhash,
+    source_audit,
     toxicity,
     vector_links,
 )
@@ -80,6 +83,11 @@ def span_list(spans: Column, kinds: Sequence[str]) -> Column:
     )
 
 
+def span_count(spans: Column, kind: int | str) -> Column:
+    """How many of the spans are of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in each document, with how many are widely copied examples and how many look live.
 
@@ -88,10 +96,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     found = secret_scan.scan(read_table(spark, root, "documents"), "doc_id", "text", "source", "source")
     kinds = list(secret_scan.KINDS)
     spans = span_list(F.col("secrets"), kinds)
-    counts = [
-        F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}")
-        for k, name in enumerate(kinds)
-    ]
+    counts = [span_count(F.col("secrets"), k).alias(f"n_{name}") for k, name in enumerate(kinds)]
     return found.select(
         F.col("id").alias("doc_id"), *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"),
         F.col("examples").alias("n_examples"), F.col("live").alias("n_live"),
@@ -135,11 +140,25 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in each document: counts and a digest of what is well-formed, and all spans."""
     documents = read_table(spark, root, "documents")
     found = personal_data.scan(documents, personal_data.fit(documents), ["doc_id"], name="found")
-    counts = [
-        F.size(F.filter("found", lambda s, k=k: s["well_formed"] & (s["kind"] == k))).cast("bigint").alias(f"n_{name}")
-        for k, name in enumerate(personal_data.KINDS)
-    ]
-    base = span_list(F.filter("found", lambda s: s["well_formed"]), personal_data.KINDS)
+    well_formed = F.filter("found", lambda s: s["well_formed"])
+    counts = [span_count(well_formed, k).alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
+    base = span_list(well_formed, personal_data.KINDS)
     return found.select(
         "doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), span_list(F.col("found"), personal_data.KINDS).alias("spans")
     )
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words each overuses."""
+    return source_audit.audit(read_table(spark, root, "documents"))
+
+
+def document_leaves(documents: DataFrame) -> DataFrame:
+    """``documents`` with the digest of all their columns as ``leaf``."""
+    return documents.withColumn("leaf", merkle.record_digest(*map(F.col, ["doc_id", "source", "lang", "n_chars", "text"])))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Conversations formatted for training and read back from it: one row of counts and digests for each."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return chat_format.digest_conversations(chat_format.read_back(chat_format.format_turns(conversations, path), path))
