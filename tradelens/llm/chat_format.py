@@ -179,9 +179,10 @@ def digest_conversations(turns: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def row() -> pa.RecordBatch:
             values = [conversation, count, said.hexdigest(), learned_chars, learned.hexdigest(), chars]
-            return pa.RecordBatch.from_arrays([pa.array([v]) for v in values], names=names)
+            return pa.RecordBatch.from_pylist([dict(zip(columns.names, values))], columns)
 
-        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+        columns = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+                             ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
         count = 0
         for batch in batches:
             for conv_id, role, text, loss, length in zip(*(c.to_pylist() for c in batch.columns)):

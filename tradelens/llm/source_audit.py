@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,42 +28,50 @@ from tradelens.sources.storage import stored
 
 #: Bytes of words as they are, capitals A-Z lowered; all other ASCII characters separate words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-#: Distinct words that a task holds before it passes their counts on.
-HELD_WORDS = 300_000
+#: Distinct words, by source, that a task holds before it passes their counts on (about 100 MB).
+HELD_WORDS = 600_000
 
 
 def count_words(docs: DataFrame, lang_column: str, source_column: str, text_column: str) -> DataFrame:
-    """Partial counts: ``lang, source, term`` with its ``docs`` and ``occurrences``, several rows for each at times."""
-    schema = "lang string, source string, term binary, docs bigint, occurrences bigint"
+    """Partial counts: ``lang, term`` with its ``docs`` and ``occurrences``, and those of each source; several rows for a word at times."""
+    schema = "lang string, term binary, docs bigint, occurrences bigint, sources array<struct<source:string,count:bigint>>"
     let_workers_import(docs.sparkSession)
     texts = docs.select(
         _filled(lang_column).alias("lang"), _filled(source_column).alias("source"), _filled(text_column).cast("binary").alias("text")
     )
 
-    def rows(tallies: dict) -> Iterator[pa.RecordBatch]:
-        for (lang, source), (documents, occurrences) in tallies.items():
-            if documents:
-                size = len(documents)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * size), pa.array([source] * size), pa.array(list(documents), pa.binary()),
-                     pa.array(list(documents.values()), pa.int64()), pa.array([occurrences[t] for t in documents], pa.int64())],
-                    names=["lang", "source", "term", "docs", "occurrences"],
-                )
+    def rows(lang: str, documents: Counter, sources: dict[str, Counter]) -> pa.RecordBatch:
+        place = dict(zip(documents, range(len(documents))))
+        terms = np.concatenate([np.fromiter(map(place.__getitem__, counts), np.int64, len(counts)) for counts in sources.values()])
+        counts = np.concatenate([np.fromiter(counts.values(), np.int64, len(counts)) for counts in sources.values()])
+        source = np.repeat(np.arange(len(sources)), [len(counts) for counts in sources.values()])
+        order = np.argsort(terms, kind="stable")
+        names = pa.array(list(sources), pa.string()).take(pa.array(source[order]))
+        pairs = pa.StructArray.from_arrays([names, pa.array(counts[order])], names=["source", "count"])
+        ends = np.cumsum(np.bincount(terms, minlength=len(place)))
+        total = np.bincount(terms, counts, len(place)).astype(np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang]).take(pa.array(np.zeros(len(place), np.int64))), pa.array(list(place), pa.binary()),
+             pa.array(list(documents.values()), pa.int64()), pa.array(total),
+             pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pairs)],
+            names=["lang", "term", "docs", "occurrences", "sources"],
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies, held = {}, 0
         for batch in batches:
             for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
                 words = text.translate(WORD_BYTES).split()
-                documents, occurrences = tallies.setdefault((lang, source), (Counter(), Counter()))
-                held -= len(documents)
+                documents, sources = tallies.setdefault(lang, (Counter(), {}))
+                counts = sources.setdefault(source, Counter())
+                held -= len(counts)
                 documents.update(set(words))
-                occurrences.update(words)
-                held += len(documents)
+                counts.update(words)
+                held += len(counts)
                 if held > HELD_WORDS:
-                    yield from rows(tallies)
+                    yield from (rows(lang, *tally) for lang, tally in tallies.items())
                     tallies, held = {}, 0
-        yield from rows(tallies)
+        yield from (rows(lang, *tally) for lang, tally in tallies.items())
 
     return texts.mapInArrow(run, schema)
 
@@ -82,13 +91,18 @@ def difference(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
 
 
-def _told_apart(counts: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]:
-    """``counts`` with a ``slot`` that tells words of one digest apart, and the ``term`` of each digest and slot.
+def _frequent(counts: DataFrame, word: list[str], least_docs: int) -> DataFrame:
+    """The words, by the columns ``word``, in at least so many documents, with their occurrences in the language."""
+    totals = counts.groupBy(*word).agg(F.sum("docs").alias("docs"), F.sum("occurrences").alias("in_lang"))
+    return stored(totals.where(F.col("docs") >= least_docs).drop("docs"), "frequent-words")
 
-    Only digests that may hold a word in ``least_docs`` documents are looked at.
+
+def _told_apart(counts: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``counts`` with a ``slot`` that tells words of one digest apart, the frequent words, and the ``term`` of each digest and slot.
+
+    Only digests that may hold a frequent word are looked at.
     """
-    frequent = counts.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs)
-    frequent = stored(frequent.select("digest").distinct(), "frequent-digests")
+    frequent = _frequent(counts, ["lang", "digest"], least_docs)
     spelled = stored(
         counts.select("digest", "term").join(frequent, "digest", "left_semi")
         .groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "terms",
@@ -96,12 +110,12 @@ def _told_apart(counts: DataFrame, least_docs: int) -> tuple[DataFrame, DataFram
     shared = spelled.where("term != last").select("digest")
     alone = spelled.where("term = last").select("digest", F.lit(0).alias("slot"), "term")
     if shared.isEmpty():
-        return counts.withColumn("slot", F.lit(0)), alone
+        return counts.withColumn("slot", F.lit(0)), frequent.withColumn("slot", F.lit(0)), alone
     slots = counts.select("digest", "term").join(shared, "digest", "left_semi").distinct().select(
         "digest", F.row_number().over(Window.partitionBy("digest").orderBy("term")).alias("slot"), "term")
     slots = stored(slots, "shared-digests")
     split = counts.join(slots, ["digest", "term"], "left").withColumn("slot", F.coalesce("slot", F.lit(0)))
-    return split, alone.unionByName(slots)
+    return split, _frequent(split, ["lang", "digest", "slot"], least_docs), alone.unionByName(slots)
 
 
 def audit(
@@ -120,14 +134,10 @@ def audit(
     count if at least ``least_docs`` documents of the language have them.
     """
     counts = stored(count_words(docs, lang_column, source_column, text_column).withColumn("digest", digest("term")), "word-counts")
-    counts, terms = _told_apart(counts, least_docs)
+    counts, kept, terms = _told_apart(counts, least_docs)
     word = ["lang", "digest", "slot"]
-    kept = counts.groupBy(*word).agg(F.sum("docs").alias("docs"), F.sum("occurrences").alias("in_lang")) \
-        .where(F.col("docs") >= least_docs).drop("docs")
-    kept = stored(kept, "kept-terms")
-    used = stored(
-        counts.groupBy(*word, "source").agg(F.sum("occurrences").alias("count")).join(kept, word), "term-counts"
-    )
+    used = counts.select(*word, "sources").join(kept, word).select(*word, "in_lang", F.explode("sources").alias("of"))
+    used = stored(used.groupBy(*word, "in_lang", "of.source").agg(F.sum("of.count").alias("count")), "term-counts")
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
     totals = used.groupBy("lang", "source").agg(F.sum("count").alias("total"), F.count("*").alias("own_terms"))
     groups = docs.select(_filled(lang_column).alias("lang"), _filled(source_column).alias("source")).distinct()
