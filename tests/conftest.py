@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
@@ -50,3 +51,23 @@ def odd_root():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="tradelens-run-")
+
+
+@pytest.fixture(scope="session")
+def earlier_root(spark, small_root):
+    """The extracts as they were on 2018-06-15: later orders are missing, orders paid since then are still unpaid."""
+    from tradelens.functions.time import local_instant_epoch
+
+    root = tempfile.mkdtemp(prefix="tradelens-earlier-")
+    until = local_instant_epoch("2018-06-15 00:00:00")
+    for name in os.listdir(small_root):
+        if name not in ("trade_orders.parquet", "sub_orders.parquet"):
+            os.symlink(os.path.join(small_root, name), os.path.join(root, name))
+    orders = spark.read.parquet(f"{small_root}/trade_orders.parquet").where(F.col("created_at") < until)
+    changed = F.col("updated_at") >= until
+    orders.withColumns({"status": F.when(changed, 1).otherwise(F.col("status")).cast("bigint"),
+                        "updated_at": F.when(changed, F.col("created_at")).otherwise(F.col("updated_at"))}) \
+        .write.parquet(f"{root}/trade_orders.parquet")
+    spark.read.parquet(f"{small_root}/sub_orders.parquet").where(F.col("created_at") < until) \
+        .write.parquet(f"{root}/sub_orders.parquet")
+    return root

@@ -44,13 +44,3 @@ def test_repurchase_worked_example(spark):
     # The day-6 payment is outside [first date, first date + 5 days).
     assert (out["payments"], out["is_repeat"], out["same_day"], out["later_day"], out["high_value"]) == (
         2, True, True, False, True)
-
-
-def test_frequency_rerun_is_stable(spark, small_root):
-    from tradelens.plans.warehouse import fact_lines
-    from tradelens.sources.tables import ShopTables
-
-    facts = fact_lines(ShopTables(spark, small_root))
-    full = c.purchase_frequency_of(facts)
-    again = c.refresh_purchase_frequency(full, facts, "2018-06-20 00:00:00")
-    assert sorted(full.collect()) == sorted(again.collect())

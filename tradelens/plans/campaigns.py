@@ -219,17 +219,17 @@ def repurchase_flags(spark: SparkSession, root: str, coupon_id: int = DEFAULT_CO
 # ---------------------------------------------------------------- frequency
 
 
-def purchase_frequency_of(facts: DataFrame, months: int = FREQUENCY_MONTHS) -> DataFrame:
-    """Per user and month 0..``months``-1 after the first purchase: payments and net profit.
-
-    A payment (``pay_id``) is timed by its earliest line; its net is the sum of
-    line profit less platform discount (NULL lines skipped, NULL total as 0).
-    """
+def payments_of(facts: DataFrame) -> DataFrame:
+    """Each payment of a user with its net profit, timed by its earliest line (NULL lines skipped, NULL total as 0)."""
     net_line = line_profit() - cents_to_units("platform_discount")
-    pay = facts.groupBy("user_id", "pay_id", "register_at", "channel").agg(
+    return facts.groupBy("user_id", "pay_id", "register_at", "channel").agg(
         F.min("order_at").alias("paid_at"),
         F.coalesce(F.sum(net_line), F.lit(0)).alias("net"),
     )
+
+
+def frequency_from(pay: DataFrame, months: int = FREQUENCY_MONTHS) -> DataFrame:
+    """Per user and month 0..``months``-1 after the first purchase: payments and net profit, from :func:`payments_of`."""
     users = pay.groupBy("user_id", "register_at", "channel").agg(F.min("paid_at").alias("first_order_time"))
     dated = (
         pay.select("user_id", "paid_at", "net")
@@ -254,16 +254,9 @@ def purchase_frequency_of(facts: DataFrame, months: int = FREQUENCY_MONTHS) -> D
     )
 
 
-def refresh_purchase_frequency(stored: DataFrame, facts: DataFrame, since) -> DataFrame:
-    """The frequency table after a run: users with a payment after ``since`` are recomputed
-    from all their lines and replace their stored rows; other users keep theirs.
-
-    Recomputing whole users (instead of adding new months onto stored counts)
-    makes a rerun over the same input leave the table unchanged.
-    """
-    touched = facts.where(F.col("order_at") > ntz(since)).select("user_id").distinct()
-    fresh = purchase_frequency_of(facts.join(touched, "user_id", "left_semi"))
-    return stored.join(touched, "user_id", "left_anti").unionByName(fresh)
+def purchase_frequency_of(facts: DataFrame, months: int = FREQUENCY_MONTHS) -> DataFrame:
+    """The frequency table of all buyers in ``facts``."""
+    return frequency_from(payments_of(facts), months)
 
 
 def purchase_frequency_load(spark: SparkSession, root: str) -> DataFrame:

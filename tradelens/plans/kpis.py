@@ -206,10 +206,14 @@ def daily_buyers_of(facts: DataFrame) -> DataFrame:
     )
 
 
-def platform_buyers_from(grain: DataFrame) -> DataFrame:
+def platform_buyers_from(grain: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Buyers and first-time buyers per day and platform from :func:`platform_grain`, split into
-    normal and reseller lines; novelty is judged across all platforms."""
-    firsts = grain.groupBy("user_id").agg(F.min("day").alias("first_day"))
+    normal and reseller lines; novelty is judged across all platforms.
+
+    ``firsts`` holds each user's ``first_day``; without it, ``grain`` must cover all history.
+    """
+    if firsts is None:
+        firsts = first_days(grain)
     cells = (
         grain.where(F.col("buyer_platform").isNotNull())
         .select("day", "user_id", F.col("buyer_platform").alias("platform"), "ws").distinct()
@@ -296,13 +300,17 @@ def platform_traffic_of(spark: SparkSession, traffic: DataFrame, start, end) ->
     )
 
 
-def platform_kpis_between(t: ShopTables, start, end, tz: str = BUSINESS_TZ) -> DataFrame:
-    """Seven rows per day: six zero-filled platforms and a total that is their arithmetic sum."""
+def platform_kpis_between(t: ShopTables, start, end, tz: str = BUSINESS_TZ, facts: DataFrame | None = None,
+                          firsts: DataFrame | None = None) -> DataFrame:
+    """Seven rows per day: six zero-filled platforms and a total that is their arithmetic sum.
+
+    ``facts`` (lines of these days) and ``firsts`` (each user's first day) replace the join over all history.
+    """
     spark = t.spark
     start, end = to_date(start), to_date(end)
-    grain = platform_grain(fact_lines(t, tz=tz))
+    grain = platform_grain(fact_lines(t, tz=tz) if facts is None else facts)
     fin = platform_finance_from(grain.where(F.col("day").between(start, end)))
-    buyers = platform_buyers_from(grain).where(F.col("day").between(start, end))
+    buyers = platform_buyers_from(grain, firsts).where(F.col("day").between(start, end))
     traffic = platform_traffic_of(spark, t.traffic, start, end)
     lo = local_instant_epoch(start, tz)
     hi = local_instant_epoch(end + dt.timedelta(days=1), tz)

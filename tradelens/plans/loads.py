@@ -3,29 +3,33 @@
 Append-only tables (daily KPIs, new-customer documents, the coupon catalogue,
 confirmed orders, the narrow fact) read a cursor from what they already hold
 and add only what lies beyond it, so a rerun adds nothing. Tables whose rows
-change (delivery info, logistics, purchase frequency, the backlog snapshot)
-are rewritten as the next version of a :class:`VersionedTable`. Written rows
-carry the time of the run that wrote them.
+change (delivery info, logistics, purchase frequency) are kept as a
+:class:`KeyedTable`: a run appends the rows that changed, and readers take the
+newest of each key. The backlog snapshot is replaced as a whole, as the next
+version of a :class:`VersionedTable`. Written rows carry the time of the run
+that wrote them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tradelens.functions.calendar import to_date
+from tradelens.functions.money import cents_to_units
 from tradelens.functions.time import local_instant_epoch, ntz
 from tradelens.operators.incremental import high_water_mark, incremental_by_id, incremental_days
-from tradelens.operators.merge import insert_ignore, upsert
+from tradelens.operators.merge import insert_ignore, newest_rows
 from tradelens.plans import attribution, campaigns, fulfilment, kpis, maintenance
 from tradelens.plans.warehouse import fact_lines
 from tradelens.settings import DEFAULT_FIRST_DAY, resolve_as_of
 from tradelens.sources.files import write_documents
-from tradelens.sources.storage import VersionedTable, fresh_dir
+from tradelens.sources.storage import KeyedTable, VersionedTable, fresh_dir, stored
 from tradelens.sources.tables import ShopTables
 
 SYNC_COLUMN = "sync_at"
@@ -148,61 +152,171 @@ def load_basic_facts(spark: SparkSession, root: str, path: str) -> DataFrame:
     return read_or_empty(spark, path, rows.schema)
 
 
+def delivery_info_table(spark: SparkSession, root: str, path: str) -> KeyedTable:
+    """The delivery-info table at ``path``: per order the row with the newest tracking update."""
+    t = ShopTables(spark, root)
+    schema = fulfilment.delivery_info_of(t.trade_orders, t.merchants, t.delivery_messages).schema
+    return KeyedTable(spark, path, schema, "order_id", lambda rows: newest_rows(rows, ["order_id"], ["updated_at"]))
+
+
 def refresh_delivery_info(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Upsert the delivery-info rows of tracking updated after the newest stored update."""
     t = ShopTables(spark, root)
-    table = VersionedTable(spark, path)
-    current = table.current_version()
-    schema = fulfilment.delivery_info_of(t.trade_orders, t.merchants, t.delivery_messages.limit(0)).schema
-    stored = table.read(schema)
-    cursor = high_water_mark(stored, "updated_at", 0)
-    fresh = fulfilment.delivery_info_of(t.trade_orders, t.merchants,
-                                        t.delivery_messages.where(F.col("updated_at") > F.lit(cursor)))
-    table.write(upsert(stored, fresh, ["order_id"], ["updated_at"]), 0 if current is None else current + 1)
+    table = delivery_info_table(spark, root, path)
+    cursor = high_water_mark(table.changes(), "updated_at", 0)
+    table.append(fulfilment.delivery_info_of(t.trade_orders, t.merchants,
+                                             t.delivery_messages.where(F.col("updated_at") > F.lit(cursor))))
     return table.read()
 
 
 def refresh_logistics(spark: SparkSession, root: str, path: str, as_of=None) -> DataFrame:
     """Upsert the timelines of orders whose tracking changed after the newest stored update (or that
-    have none), then age the open rows this run did not touch; rows carry the run time."""
+    have none), then age the open rows this run did not touch; rows carry the run time.
+
+    Only these rows are written; closed parcels are not touched again.
+    """
     t = ShopTables(spark, root)
     clock = resolve_as_of(spark, as_of)
-    table = VersionedTable(spark, path)
-    current = table.current_version()
-    template = fulfilment.logistics_timeline_of(t.trade_orders.limit(0), t.merchants, t.delivery_messages, clock)
-    stored = table.read(_with_sync(template.schema))
-    cursor = high_water_mark(stored, "updated_at", 0)
+    template = fulfilment.logistics_timeline_of(t.trade_orders, t.merchants, t.delivery_messages, clock)
+    table = KeyedTable(spark, path, _with_sync(template.schema), "order_id",
+                       lambda rows: newest_rows(rows, ["order_id"], [SYNC_COLUMN]))
+    cursor = high_water_mark(table.changes(), "updated_at", 0)
     changed = t.delivery_messages.where(F.col("updated_at") > F.lit(cursor)).select("order_id").distinct()
     tracked = t.delivery_messages.select("order_id").distinct()
     orders = t.trade_orders.join(changed.withColumnRenamed("order_id", "id"), "id", "left_semi").unionByName(
         t.trade_orders.join(tracked.withColumnRenamed("order_id", "id"), "id", "left_anti"))
-    fresh = stamp(fulfilment.logistics_timeline_of(orders, t.merchants, t.delivery_messages, clock), clock)
-    merged = upsert(stored, fresh, ["order_id"], [SYNC_COLUMN])
-    untouched = merged.join(fresh.select("order_id"), "order_id", "left_anti")
-    aged = fulfilment.age_logistics(untouched, fulfilment.fully_refunded_of(t.trade_orders, t.sub_orders), clock)
-    was_open = untouched.select("order_id", F.col("status").isin(*fulfilment.OPEN_STAGES).alias("_open"))
-    changed = ["order_status", "status", "package_duration", "pickup_duration", "delivery_duration", "total_duration"]
-    rest = untouched.drop(*changed).join(aged, "order_id").join(was_open, "order_id") \
-        .withColumn(SYNC_COLUMN, F.when(F.col("_open"), ntz(clock)).otherwise(F.col(SYNC_COLUMN)))
-    result = fresh.select(*merged.columns).unionByName(rest.select(*merged.columns))
-    table.write(result, 0 if current is None else current + 1)
+    fresh = stored(stamp(fulfilment.logistics_timeline_of(orders, t.merchants, t.delivery_messages, clock), clock), "timelines")
+    is_open = F.col("status").isin(*fulfilment.OPEN_STAGES)
+    open_rows = table.read().where(is_open).join(fresh.select("order_id"), "order_id", "left_anti")
+    aged = fulfilment.age_logistics(open_rows, fulfilment.fully_refunded_of(t.trade_orders, t.sub_orders), clock)
+    rest = stamp(open_rows.drop(*(c for c in aged.columns if c != "order_id"), SYNC_COLUMN).join(aged, "order_id"), clock)
+    table.append(fresh.unionByName(rest))
     return table.read()
 
 
 def refresh_purchase_frequency(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Recompute the frequency rows of users with payments after the stored table's newest
-    payment; other users keep their rows, so a rerun changes nothing."""
-    facts = fact_lines(ShopTables(spark, root))
-    table = VersionedTable(spark, path)
-    current = table.current_version()
-    if current is None:
-        merged = campaigns.purchase_frequency_of(facts)
-    else:
-        stored = table.read()
-        since = high_water_mark(stored, "last_order_time", dt.datetime(1970, 1, 1))
-        merged = campaigns.refresh_purchase_frequency(stored, facts, since)
-    table.write(merged, 0 if current is None else current + 1)
-    return table.read()
+    """Bring the purchase-frequency table up to date with the payments whose orders changed since the last run.
+
+    Payments are stored one by one, so an old order that is paid late, or one that is no longer
+    paid, changes its own payment only; the months of the users concerned are then counted anew
+    from their stored payments. A run reads the lines of changed payments and writes the rows of
+    their users. It may be repeated at any time.
+    """
+    t = ShopTables(spark, root)
+    template = campaigns.payments_of(fact_lines(t, groups=False))
+    mark = StructType.fromDDL("updated_at bigint").fields
+    payments = KeyedTable(spark, f"{path}/payments", StructType(template.schema.fields + mark), "user_id",
+                          lambda rows: newest_rows(rows, ["user_id", "pay_id"], ["updated_at"]))
+    months = campaigns.frequency_from(template).schema
+    users = KeyedTable(spark, f"{path}/users",
+                       StructType([months["user_id"], StructField("months", ArrayType(StructType(months.fields[1:]))), *mark]),
+                       "user_id", lambda rows: newest_rows(rows, ["user_id"], ["updated_at"]))
+    since = high_water_mark(users.changes(), "updated_at", None)
+    orders = t.trade_orders
+    if since is not None:
+        changed = orders.where(F.col("updated_at") >= F.lit(since)).select("pay_id").distinct()
+        orders = orders.join(changed, "pay_id", "left_semi")
+    found = campaigns.payments_of(fact_lines(t, groups=False, orders=orders))
+    fresh = stored(orders.groupBy("user_id", "pay_id").agg(F.max("updated_at").alias("updated_at"))
+                   .join(found, ["user_id", "pay_id"], "left"), "changed-payments")
+    payments.append(fresh)
+    touched = fresh.groupBy("user_id").agg(F.max("updated_at").alias("updated_at"))
+    counted = campaigns.frequency_from(
+        payments.read().where(F.col("paid_at").isNotNull()).join(touched.select("user_id"), "user_id", "left_semi"))
+    rows = counted.groupBy("user_id").agg(F.collect_list(F.struct(*months.names[1:])).alias("months"))
+    users.append(touched.join(rows, "user_id", "left"))
+    return users.read().select("user_id", F.inline("months"))
+
+
+# ---------------------------------------------------------------- the nightly chain
+
+
+def first_purchase_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored first day on which each user bought; adding a day twice or a later one changes nothing."""
+    return KeyedTable(spark, path, StructType.fromDDL("user_id bigint, first_day date"), "user_id",
+                      lambda rows: rows.groupBy("user_id").agg(F.min("first_day").alias("first_day")))
+
+
+def _user_days(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("user_id").agg(F.min("order_date").alias("first_day"))
+
+
+def reported_lines(t: ShopTables, facts: DataFrame) -> DataFrame:
+    """Stored fact lines with what the KPI rules take from elsewhere: the line's status, the
+    merchant's commission rate and the SKU's promotion."""
+    first, last = facts.agg(F.min("order_id"), F.max("order_id")).first()
+    status = t.sub_orders.where(F.col("order_id").between(first or 0, last or 0)).select(
+        F.col("id").alias("sub_order_id"), F.col("status").alias("line_status")).distinct()
+    rates = t.merchants.select(F.col("id").alias("merchant_id"), "service_rate")
+    promotions = t.skus.select(F.col("id").alias("sku_id"), "promotion_id", F.col("settlement_price").alias("sku_promo_price"))
+    return facts.join(status, "sub_order_id", "left").join(rates, "merchant_id", "left").join(promotions, "sku_id", "left") \
+        .withColumn("day", F.col("order_date"))
+
+
+def run_nightly(spark: SparkSession, root: str, store: str, as_of=None, first_day=DEFAULT_FIRST_DAY) -> DataFrame:
+    """The nightly chain over the tables in ``store``; returns the platform KPI table.
+
+    First the fact table (``facts``) takes new lines, group statuses and refunds. New lines also
+    update each user's stored first purchase (``first-purchases``). Then the closed days after the
+    last stored one are computed from the stored lines of those days alone and appended to
+    ``platform-kpis``. A run that stopped is run again; a second run adds nothing.
+    """
+    t = ShopTables(spark, root)
+    facts_path = f"{store}/facts"
+    firsts = first_purchase_table(spark, f"{store}/first-purchases")
+
+    def stored_facts() -> DataFrame | None:
+        return maintenance.read_order_facts(spark, facts_path, maintenance.stored_fact_schema(t))
+
+    known = stored_facts()
+    if known is not None and not firsts.exists():
+        firsts.append(_user_days(known))
+    maintenance.load_order_facts(spark, root, facts_path, before_adding=lambda lines: firsts.append(_user_days(lines)))
+    facts = stored_facts()
+    if not firsts.exists():
+        firsts.append(_user_days(facts))
+
+    def compute(start: dt.date, end: dt.date) -> DataFrame:
+        lines = reported_lines(t, facts.where(F.col("order_date").between(start, end)))
+        return kpis.platform_kpis_between(t, start, end, facts=lines, firsts=firsts.read())
+
+    template = kpis.platform_kpis_between(t, "2000-01-01", "2000-01-01")
+    return _append_days(spark, f"{store}/platform-kpis", compute, template, as_of, first_day)
+
+
+def repair_order_facts(spark: SparkSession, root: str, path: str,
+                       before_adding: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Add the lines that the stored fact table lacks, and show how each affected day's sales change.
+
+    Nightly loads read from a cursor, so an older order that is paid late stays out. This compares
+    all paid lines with the stored ones; a second repair finds nothing. ``before_adding`` is as in
+    :func:`~tradelens.plans.maintenance.load_order_facts`.
+    """
+    t = ShopTables(spark, root)
+    schema = maintenance.stored_fact_schema(t)
+    have = maintenance.read_table_or_none(spark, f"{path}/lines", schema)
+    lacking = maintenance.dated_order_facts(t).join(have.select("order_date", "sub_order_id"), ["order_date", "sub_order_id"], "left_anti")
+    lacking = stored(lacking.select(*schema.names), "lacking-fact-lines")
+    if before_adding is not None:
+        before_adding(lacking)
+    maintenance.add_fact_lines(lacking, path)
+    added = lacking.groupBy(F.col("order_date").alias("day")).agg(
+        F.count("*").alias("missing_lines"), F.count_distinct("order_id").alias("missing_orders"))
+    lines = maintenance.read_order_facts(spark, path, schema) \
+        .join(lacking.select("order_date").distinct(), "order_date", "left_semi") \
+        .join(lacking.select("order_date", "sub_order_id", F.lit(True).alias("added")), ["order_date", "sub_order_id"], "left")
+    cents = F.col("sku_unit_price") * F.col("sku_amount") + F.col("order_delivery_price")
+    before = F.col("added").isNull()
+    payments = lines.where(kpis.finance_qualifies()).groupBy(F.col("order_date").alias("day"), "pay_id").agg(
+        F.sum(F.when(before, cents)).alias("cents_before"), F.sum(cents).alias("cents_after"), F.bool_or(before).alias("before"))
+    sales = payments.groupBy("day").agg(
+        F.sum("cents_before").alias("cents_before"), F.sum("cents_after").alias("cents_after"),
+        F.count_if("before").alias("order_cnt_before"), F.count("*").alias("order_cnt_after"))
+    zero = F.lit(0)
+    return added.join(sales, "day", "left").select(
+        "day", "missing_lines", "missing_orders",
+        *(cents_to_units(F.coalesce(f"cents_{when}", zero)).alias(f"gmv_{when}") for when in ("before", "after")),
+        *(F.coalesce(f"order_cnt_{when}", zero).alias(f"order_cnt_{when}") for when in ("before", "after")))
 
 
 ALARM_SCHEMA = "day date, consignee_phone string, line_cnt bigint"

@@ -10,9 +10,12 @@ and a failed run is simply run again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradelens.functions.time import epoch_to_local, local_to_epoch
 from tradelens.operators.incremental import (
@@ -32,6 +35,7 @@ from tradelens.plans.warehouse import (
     refund_times,
 )
 from tradelens.settings import BUSINESS_TZ, GROUP_OPEN, ORDER_TYPE_GROUP_BUY, SOURCE_GROUP_BUY
+from tradelens.sources.storage import stored as write_and_read
 from tradelens.sources.tables import ShopTables
 
 BASIC_FACT_COLUMNS = [
@@ -187,26 +191,43 @@ PATCHED_COLUMNS = ["pin_status", "pin_event_id", "refund_at"]
 def read_order_facts(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The stored fact table at ``path``: its lines with their newest patch applied.
 
-    Lines live in ``<path>/lines`` (append-only, partitioned by order date);
-    patches of group status and refund time live in ``<path>/patches``
-    (append-only, one row per changed line and run). The newest patch of a line
-    replaces all patched columns, NULLs included. ``None`` before the first load.
+    Lines live in ``<path>/lines``, patches of group status and refund time in
+    ``<path>/patches`` (one row per changed line and run). Both are append-only and
+    partitioned by order date, so a filter on ``order_date`` prunes both. The newest
+    patch of a line replaces all patched columns, NULLs included. ``None`` before the
+    first load.
     """
     lines = read_table_or_none(spark, f"{path}/lines", schema)
     if lines is None:
         return None
-    patch_schema = "sub_order_id bigint, pin_status bigint, pin_event_id bigint, refund_at timestamp_ntz, run bigint"
+    patch_schema = "sub_order_id bigint, pin_status bigint, pin_event_id bigint, refund_at timestamp_ntz, run bigint, order_date date"
     patches = read_table_or_none(spark, f"{path}/patches", patch_schema)
     if patches is None:
         return lines
-    newest = patches.groupBy("sub_order_id").agg(
+    newest = patches.groupBy("order_date", "sub_order_id").agg(
         F.max(F.struct("run", *PATCHED_COLUMNS)).alias("_p"))
-    return lines.join(newest, "sub_order_id", "left").select(
+    return lines.join(newest, ["order_date", "sub_order_id"], "left").select(
         *(F.when(F.col("_p").isNotNull(), F.col(f"_p.{c}")).otherwise(F.col(c)).alias(c) if c in PATCHED_COLUMNS
           else F.col(c) for c in lines.columns))
 
 
-def load_order_facts(spark: SparkSession, root: str, path: str, tz: str = BUSINESS_TZ) -> DataFrame:
+def dated_order_facts(t: ShopTables, tz: str = BUSINESS_TZ, order_ids: tuple[int, int] | None = None) -> DataFrame:
+    """The wide fact lines with the date that the stored table is partitioned by."""
+    return order_facts(t, tz, order_ids=order_ids).select(*FACT_COLUMNS, F.to_date("order_at").alias("order_date"))
+
+
+def stored_fact_schema(t: ShopTables) -> StructType:
+    """The columns of the stored fact table."""
+    return dated_order_facts(t).schema
+
+
+def add_fact_lines(lines: DataFrame, path: str) -> None:
+    """Append fact lines with their ``order_date`` to the stored fact table."""
+    lines.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(f"{path}/lines")
+
+
+def load_order_facts(spark: SparkSession, root: str, path: str, tz: str = BUSINESS_TZ,
+                     before_adding: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Bring the stored fact table at ``path`` up to date; returns it (see :func:`read_order_facts`).
 
     First run: every fact line. Later runs:
@@ -221,14 +242,16 @@ def load_order_facts(spark: SparkSession, root: str, path: str, tz: str = BUSINE
 
     Nothing stored is rewritten or deleted. Every step compares with what is
     stored, so a run that stops part-way is simply run again and a rerun adds
-    nothing.
+    nothing. ``before_adding`` gets the new lines of a later run before they are
+    stored, to bring tables derived from the lines up to date: if the run stops in
+    between, the next one passes them again.
     """
     t = ShopTables(spark, root)
-    all_facts = order_facts(t, tz).select(*FACT_COLUMNS, F.to_date("order_at").alias("order_date"))
+    all_facts = dated_order_facts(t, tz)
     schema = all_facts.schema
     stored = read_order_facts(spark, path, schema)
     if stored is None:
-        all_facts.hint("rebalance", "order_date").write.partitionBy("order_date").parquet(f"{path}/lines")
+        add_fact_lines(all_facts, path)
         return read_order_facts(spark, path, schema).drop("order_date")
     cursor = lookback_cursor(stored)
     # Stored lines are patched before new ones are appended. New lines carry their current refund
@@ -236,8 +259,7 @@ def load_order_facts(spark: SparkSession, root: str, path: str, tz: str = BUSINE
     since = high_water_mark(stored.select(local_to_epoch("refund_at", tz).alias("t")), "t", 0)
     newest = high_water_mark(t.trade_orders, "id", None)
     if newest is not None and newest > cursor:
-        recent = order_facts(t, tz, order_ids=(cursor + 1, newest)).select(
-            *FACT_COLUMNS, F.to_date("order_at").alias("order_date"))
+        recent = dated_order_facts(t, tz, (cursor + 1, newest))
         fresh = recent.join(stored.select("order_date", "sub_order_id"), ["order_date", "sub_order_id"], "left_anti")
     else:
         fresh = all_facts.limit(0)
@@ -256,7 +278,7 @@ def load_order_facts(spark: SparkSession, root: str, path: str, tz: str = BUSINE
                              "sub_order_id", "left_semi")
     refreshed = refresh_group_status(candidates, t.group_orders).drop("updated")
     after = refreshed.join(patch, "sub_order_id", "left").select(
-        "sub_order_id", "pin_status", "pin_event_id", F.greatest("_r", "refund_at").alias("refund_at"))
+        "order_date", "sub_order_id", "pin_status", "pin_event_id", F.greatest("_r", "refund_at").alias("refund_at"))
     before = candidates.select("sub_order_id", *(F.col(c).alias(f"_old_{c}") for c in PATCHED_COLUMNS))
     changed = F.lit(False)
     for c in PATCHED_COLUMNS:
@@ -264,9 +286,12 @@ def load_order_facts(spark: SparkSession, root: str, path: str, tz: str = BUSINE
     logged = read_table_or_none(spark, f"{path}/patches", "run bigint")
     run = (0 if logged is None else high_water_mark(logged, "run", 0)) + 1
     after.join(before, "sub_order_id").where(changed).select(
-        "sub_order_id", *PATCHED_COLUMNS, F.lit(run).cast("bigint").alias("run")) \
-        .write.mode("append").parquet(f"{path}/patches")
-    fresh.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(f"{path}/lines")
+        "order_date", "sub_order_id", *PATCHED_COLUMNS, F.lit(run).cast("bigint").alias("run")) \
+        .hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(f"{path}/patches")
+    if before_adding is not None:
+        fresh = write_and_read(fresh, "new-fact-lines")
+        before_adding(fresh)
+    add_fact_lines(fresh, path)
     return read_order_facts(spark, path, schema).drop("order_date")
 
 

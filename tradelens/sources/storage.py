@@ -10,10 +10,12 @@ runs never overwrite each other.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -119,3 +121,85 @@ class VersionedTable:
         writer.parquet(folder)
         self.spark.createDataFrame([(version, folder)], "version bigint, folder string").coalesce(1) \
             .write.mode("append").parquet(f"{self.base}/_versions")
+
+
+class KeyedTable:
+    """A stored table that a run changes by appending only the rows that changed.
+
+    Rows lie in hash buckets of ``bucket_by``, so grouping or joining them by it needs
+    no shuffle. ``merge`` reduces all rows appended so far to the current ones; it
+    must give the same for repeated rows, so an append that is run again after a stop
+    changes nothing. :meth:`compact` writes the reduced rows to a new folder and only
+    then logs it: a compaction that stops leaves an unused folder and loses nothing.
+    One job at a time may write.
+
+    Bucketed files need a catalogue entry. It is made when needed and only names the
+    folder, so the files can be read by any session.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, schema: StructType, bucket_by: str,
+                 merge: Callable[[DataFrame], DataFrame], buckets: int | None = None):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.schema = schema
+        self.bucket_by = bucket_by
+        self.merge = merge
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _current(self) -> tuple[str, int] | None:
+        """The newest logged folder and its number of buckets."""
+        try:
+            log = self.spark.read.schema("version bigint, folder string, buckets int").parquet(f"{self.base}/_folders")
+        except AnalysisException:
+            return None
+        return log.agg(F.max(F.struct("version", "folder", "buckets")).alias("m")).select("m.folder", "m.buckets").first()
+
+    def exists(self) -> bool:
+        """Whether anything has been stored."""
+        return self._current() is not None
+
+    def _table(self, folder: str, buckets: int) -> str:
+        name = f"keyed_{folder.rsplit('-', 1)[1]}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                       f"CLUSTERED BY ({self.bucket_by}) INTO {buckets} BUCKETS LOCATION '{folder}'")
+        return name
+
+    def _insert(self, rows: DataFrame, folder: str, buckets: int) -> None:
+        rows.select(*self.schema.names).repartition(buckets, self.bucket_by).write.insertInto(self._table(folder, buckets))
+
+    def _start(self, rows: DataFrame) -> None:
+        """Write ``rows`` to a new folder, then log it as the newest."""
+        folder = f"{self.base}/rows-{uuid.uuid4().hex}"
+        self._insert(rows, folder, self.buckets)
+        try:
+            version = self.spark.read.schema("version bigint").parquet(f"{self.base}/_folders").agg(F.max("version")).first()[0] + 1
+        except AnalysisException:
+            version = 0
+        self.spark.createDataFrame([(version, folder, self.buckets)], "version bigint, folder string, buckets int").coalesce(1) \
+            .write.mode("append").parquet(f"{self.base}/_folders")
+
+    def append(self, rows: DataFrame) -> None:
+        """Store changed rows."""
+        current = self._current()
+        if current is None:
+            self._start(rows)
+        else:
+            self._insert(rows, *current)
+
+    def changes(self) -> DataFrame:
+        """All rows as they were appended since the last compaction, for reading a cursor."""
+        current = self._current()
+        if current is None:
+            return self.spark.createDataFrame([], self.schema)
+        name = self._table(*current)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.merge(self.changes())
+
+    def compact(self) -> None:
+        """Keep only the current rows from now on."""
+        self._start(self.read())

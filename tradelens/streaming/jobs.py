@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.money import MONEY, cents_to_units
 from tradelens.functions.time import epoch_to_local, tz_offset_seconds
-from tradelens.operators.merge import keep_newest
 from tradelens.plans.fulfilment import ALARM_THRESHOLD, delivery_info_of
 from tradelens.plans.kpis import finance_qualifies
+from tradelens.plans.loads import delivery_info_table
 from tradelens.plans.warehouse import FACT_COLUMNS, fact_lines, line_profit, order_facts, refund_times
 from tradelens.settings import BUSINESS_TZ
 from tradelens.sources.storage import VersionedTable, fresh_dir
@@ -195,22 +195,17 @@ def _read_output(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def stream_tracking_latest_to(spark: SparkSession, root: str, base: str, tz: str = BUSINESS_TZ,
                               files_per_batch: int | None = None) -> DataFrame:
-    """Keep the delivery-info table current: each tracking batch is upserted by order id, the
-    row with the newest update winning. Returns the current table."""
+    """Keep the delivery-info table current: each tracking batch appends its rows, and of an order
+    the row with the newest update counts, so a replayed batch changes nothing. Returns the current table."""
     t = ShopTables(spark, root)
-    table = VersionedTable(spark, f"{base}/delivery_info")
-    schema = delivery_info_of(t.trade_orders, t.merchants, t.delivery_messages.limit(0), tz).schema
+    table = delivery_info_table(spark, root, f"{base}/delivery_info")
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        current = table.current_version()
-        if current is not None and current >= batch_id:
-            return
-        rows = delivery_info_of(t.trade_orders, t.merchants, batch, tz)
-        table.write(keep_newest(table.read(schema), rows, ["order_id"], ["updated_at"]), batch_id)
+        table.append(delivery_info_of(t.trade_orders, t.merchants, batch, tz))
 
     run_to_end(stream_table(spark, root, "delivery_messages", files_per_batch).writeStream.foreachBatch(upsert_batch),
                f"{base}/_checkpoint")
-    return table.read(schema)
+    return table.read()
 
 
 def stream_tracking_latest(spark: SparkSession, root: str) -> DataFrame:
