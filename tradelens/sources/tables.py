@@ -77,6 +77,10 @@ SCHEMAS: dict[str, StructType] = {
         "order_id bigint, status bigint, delivery_com_name string, delivery_no string,"
         " updated_at bigint, msg string"
     ),
+    "delivery_updates": _schema(
+        "id bigint, order_id bigint, status bigint, delivery_com_name string, delivery_no string,"
+        " updated_at bigint, msg string"
+    ),
     "reward_rules": _schema(
         "rule_id bigint, reward_id bigint, reward_title string, coupon_id bigint,"
         " coupon_title string, is_multi_coupons bigint, coupons_info string"
@@ -154,6 +158,10 @@ class ShopTables:
     def delivery_messages(self) -> DataFrame:
         return self.read("delivery_messages")
 
+    @cached_property
+    def delivery_updates(self) -> DataFrame:
+        return self.read("delivery_updates")
+
     @cached_property
     def reward_rules(self) -> DataFrame:
         return self.read("reward_rules")
