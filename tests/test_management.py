@@ -12,6 +12,8 @@ CASES = [
     (m.carrier_service_levels, m.CARRIER_SERVICE_LEVELS_SQL),
     (m.category_sales, m.CATEGORY_SALES_SQL),
     (m.merchant_settlement, m.MERCHANT_SETTLEMENT_SQL),
+    (m.merchant_scorecard, m.MERCHANT_SCORECARD_SQL),
+    (m.group_buy_results, m.GROUP_BUY_RESULTS_SQL),
 ]
 
 

@@ -1,4 +1,4 @@
-"""Monthly statements for management: buyer retention, carrier service levels, category sales, merchant settlement.
+"""Statements for management: buyer retention, carriers, categories, merchants and group buys.
 
 Every statement is one grouped plan over all months. Lines are reduced per
 user, SKU or merchant before the next step, so a heavy account or a flash-sale
@@ -12,13 +12,33 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.money import cents_to_units, percent
 from tradelens.functions.time import epoch_to_local, local_instant_epoch, ntz
+from tradelens.operators.graphs import join_hot
 from tradelens.plans.campaigns import PURCHASE_FREQUENCY_SQL, purchase_frequency_load
 from tradelens.plans.fulfilment import LOGISTICS_UPDATE_SQL, logistics_update
-from tradelens.plans.warehouse import FACT_LINES_SQL, PROFIT_SQL, fact_lines, half_up_div_sql, line_profit, local_time_sql
-from tradelens.settings import BUSINESS_TZ, CARRIER_SIGNED, REFUND_LINE_STATUSES, resolve_as_of
+from tradelens.plans.kpis import finance_qualifies
+from tradelens.plans.warehouse import (
+    FACT_LINES_SQL,
+    PROFIT_SQL,
+    fact_lines,
+    half_up_div_sql,
+    line_profit,
+    local_time_sql,
+    paid_orders,
+)
+from tradelens.settings import (
+    BUSINESS_TZ,
+    CARRIER_PROBLEM,
+    CARRIER_SIGNED,
+    GROUP_FAILED,
+    GROUP_SUCCEEDED,
+    REFUND_LINE_STATUSES,
+    resolve_as_of,
+)
+from tradelens.sources.storage import stored
 from tradelens.sources.tables import ShopTables
 
 PROBLEM_STAGE = 40
+REFUNDED = 3
 MONEY = "decimal(18,2)"
 
 
@@ -172,8 +192,105 @@ def merchant_settlement(spark: SparkSession, root: str, as_of=None) -> DataFrame
     return merchant_settlement_of(t.trade_orders, t.sub_orders, t.merchants, t.skus, resolve_as_of(spark, as_of))
 
 
+def merchant_scorecard_of(orders: DataFrame, merchants: DataFrame, refunds: DataFrame, messages: DataFrame, as_of,
+                          tz: str = BUSINESS_TZ, late_after: int = 48 * 3600) -> DataFrame:
+    """Per merchant and month of order: paid orders, and those handed over late, refunded or with a problem parcel."""
+    def flagged(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.col("order_id").alias("id"), F.lit(True).alias(name)).distinct()
+
+    handover = F.coalesce("delivery_time", F.lit(local_instant_epoch(as_of, tz))) - F.col("created_at")
+    o = paid_orders(orders).join(flagged(refunds.where(F.col("refund_status") == REFUNDED), "refunded"), "id", "left") \
+        .join(flagged(messages.where(F.col("status").isin(*CARRIER_PROBLEM)), "problem"), "id", "left").select(
+        "merchant_id", month_of(epoch_to_local("created_at", tz)).alias("month"), (handover > late_after).alias("late"),
+        "refunded", "problem", (F.col("delivery_time") - F.col("created_at")).alias("handover"))
+    monthly = o.groupBy("merchant_id", "month").agg(
+        F.count("*").alias("orders"), F.count_if("late").alias("late"), F.count_if("refunded").alias("refunded"),
+        F.count_if("problem").alias("problems"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY handover)").cast("bigint").alias("handover_p50"))
+    m = merchants.select(F.col("id").alias("merchant_id"), F.col("name").alias("merchant"), F.col("bd_name").alias("manager"))
+    shares = [c for name in ("late", "refunded", "problems")
+              for c in (F.col(name), percent(name, "orders", precision=8).alias(f"{name}_pct"))]
+    return monthly.join(m, "merchant_id").select("merchant_id", "month", "merchant", "manager", "orders", *shares, "handover_p50")
+
+
+def merchant_scorecard(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Monthly service record of all merchants."""
+    t = ShopTables(spark, root)
+    return merchant_scorecard_of(t.trade_orders, t.merchants, t.refunds, t.delivery_messages, resolve_as_of(spark, as_of))
+
+
+# ---------------------------------------------------------------- group buys
+
+
+def group_buy_results_of(facts: DataFrame, group_orders: DataFrame) -> DataFrame:
+    """Per group-buy or lottery activity: its groups and participants, its sales, and the buyers it won and kept."""
+    activity = "pin_activities_id"
+
+    def events(status: int) -> Column:
+        return F.count_distinct(F.when(F.col("pin_event_status") == status, F.col("pin_event_id")))
+
+    groups = group_orders.groupBy(activity).agg(
+        F.count_distinct("pin_event_id").alias("groups"), events(GROUP_SUCCEEDED).alias("succeeded"),
+        events(GROUP_FAILED).alias("failed"), F.count_distinct("user_id").alias("joined"))
+    facts = stored(facts.where("user_id is not null").select(
+        "order_id", "user_id", "day", "sku_total_price", "platform_discount", line_profit().alias("profit"),
+        finance_qualifies().alias("qualifies")), "group-buy-lines")
+    known = facts.groupBy("user_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    bought = facts.where("qualifies").join(group_orders.select("order_id", activity), "order_id").groupBy(activity, "user_id").agg(
+        F.sum("sku_total_price").alias("cents"), F.sum("profit").alias("profit"),
+        F.sum("platform_discount").alias("discounts"), F.min("day").alias("bought_on"))
+    new = F.col("bought_on") == F.col("first_day")
+    zero = F.lit(0)
+    sales = join_hot(bought, known, "user_id").groupBy(activity).agg(
+        F.count("*").alias("buyers"), F.sum("cents").alias("cents"), F.sum("profit").alias("gross"), F.sum("discounts").alias("discounts"),
+        F.count_if(new).alias("new_buyers"), F.count_if(new & (F.col("last_day") > F.col("first_day"))).alias("returned"))
+    return groups.join(sales, activity, "left").select(
+        activity, "groups", "succeeded", "failed", "joined", F.coalesce("buyers", zero).alias("buyers"),
+        cents_to_units(F.coalesce("cents", zero)).alias("sales"),
+        (F.coalesce("gross", zero) - cents_to_units(F.coalesce("discounts", zero))).cast(MONEY).alias("profit"),
+        F.coalesce("new_buyers", zero).alias("new_buyers"), F.coalesce("returned", zero).alias("returned"))
+
+
+def group_buy_results(spark: SparkSession, root: str) -> DataFrame:
+    """Results of all activities."""
+    t = ShopTables(spark, root)
+    return group_buy_results_of(fact_lines(t), t.group_orders)
+
+
 # ---------------------------------------------------------------- reference SQL
 
+MERCHANT_SCORECARD_SQL = f"""
+WITH o AS (
+  SELECT o.merchant_id, CAST(date_trunc('month', {local_time_sql('o.created_at')}) AS DATE) AS month, m.name, m.bd_name,
+         COALESCE(delivery_time, 1530374400) - created_at > 172800 AS late, delivery_time - created_at AS handover,
+         o.id IN (SELECT order_id FROM refunds WHERE refund_status = 3) AS refunded,
+         o.id IN (SELECT order_id FROM delivery_messages WHERE status IN (2, 4, 6)) AS problem
+  FROM trade_orders o JOIN merchants m ON m.id = o.merchant_id WHERE o.status IN (2, 3, 5, 6, 7, 8, 9)),
+c AS (SELECT merchant_id, month, name, bd_name, COUNT(*) AS n, COUNT(*) FILTER (WHERE late) AS late,
+             COUNT(*) FILTER (WHERE refunded) AS refunded, COUNT(*) FILTER (WHERE problem) AS problems,
+             quantile_disc(handover, 0.5) AS p50 FROM o GROUP BY ALL)
+SELECT merchant_id, month, name, bd_name, n, late, {half_up_div_sql('late * 100', 'n', 2)},
+       refunded, {half_up_div_sql('refunded * 100', 'n', 2)}, problems, {half_up_div_sql('problems * 100', 'n', 2)}, p50
+FROM c
+"""
+
+GROUP_BUY_RESULTS_SQL = f"""
+WITH {FACT_LINES_SQL.strip()},
+k AS (SELECT user_id, MIN(day) AS first_day, MAX(day) AS last_day FROM fact_lines GROUP BY ALL),
+s AS (SELECT g.pin_activities_id AS id, f.*, {PROFIT_SQL} AS profit, k.first_day, k.last_day
+      FROM fact_lines f JOIN group_orders g USING (order_id) JOIN k ON k.user_id = f.user_id
+      WHERE NOT (f.source = 0 AND COALESCE(f.pin_status, 0) <> 2)),
+r AS (SELECT id, COUNT(DISTINCT user_id) AS buyers, SUM(sku_total_price) AS cents, COALESCE(SUM(profit), 0) AS gross,
+             SUM(platform_discount) AS discounts, COUNT(DISTINCT user_id) FILTER (WHERE day = first_day) AS won,
+             COUNT(DISTINCT user_id) FILTER (WHERE day = first_day AND last_day > first_day) AS kept FROM s GROUP BY ALL),
+g AS (SELECT pin_activities_id AS id, COUNT(DISTINCT pin_event_id) AS n, COUNT(DISTINCT pin_event_id) FILTER (WHERE pin_event_status = 2) AS ok,
+             COUNT(DISTINCT pin_event_id) FILTER (WHERE pin_event_status = 3) AS failed, COUNT(DISTINCT user_id) AS joined
+      FROM group_orders GROUP BY ALL)
+SELECT g.*, COALESCE(buyers, 0), CAST(COALESCE(cents, 0) AS DECIMAL(30,2)) / 100,
+       COALESCE(gross, 0) - CAST(COALESCE(discounts, 0) AS DECIMAL(30,2)) / 100, COALESCE(won, 0), COALESCE(kept, 0)
+FROM g LEFT JOIN r USING (id)
+"""
+
 BUYER_RETENTION_SQL = f"""
 WITH frequency AS ({PURCHASE_FREQUENCY_SQL}),
 c AS (SELECT CAST(date_trunc('month', first_order_time) AS DATE) AS cohort, month, COUNT(*) AS n,
