@@ -68,3 +68,11 @@ def test_auto_tag_moves_cursors_and_ignores_stored_pairs(spark):
     tags, moved = a.auto_tag(spark, rules, stored, {"users": users}, 1000)
     assert sorted((r["user_id"], r["tag"]) for r in tags.collect()) == [(2, "t"), (3, "t")]
     assert {r["rule_id"]: r["last_run"] for r in moved.collect()} == {1: 1000, 2: 0}
+
+
+def test_export_writes_a_folder_for_each_audience(spark, odd_root, scratch_dir):
+    export = a.audience_export(spark, odd_root, f"{scratch_dir}/audiences")
+    written = spark.read.option("header", "true").csv(f"{scratch_dir}/audiences")
+    assert written.count() == export.count()
+    assert {r["audience"] for r in written.select("audience").distinct().collect()} == \
+        {r["audience"] for r in export.select("audience").distinct().collect()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ CASES = [
 ]
 
 
+def test_sums_of_decimals_have_room(spark):
+    page = spark.createDataFrame([(i, Decimal("99.5")) for i in range(5)], "id bigint, rate decimal(6,4)")
+    assert ops.summary_row(page, ["rate"]).where("is_total").first()["rate"] == Decimal("497.5")
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[x[0].__name__ for x in CASES])
 @pytest.mark.parametrize("scale", ["small_root", "odd_root"])
 def test_matches_reference_sql(spark, request, scale, job, sql):

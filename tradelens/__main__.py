@@ -18,6 +18,8 @@ from tradelens.plans import (
     campaigns,
     fulfilment,
     funnels,
+    growth,
+    invitations,
     kpis,
     loads,
     maintenance,
@@ -27,9 +29,10 @@ from tradelens.plans import (
     warehouse,
 )
 from tradelens.streaming import jobs as streams
+from tradelens.streaming import parcels
 
 MODULES = [warehouse, kpis, attribution, campaigns, audiences, funnels, fulfilment, reports, maintenance, management, rings,
-           loads, streams]
+           growth, invitations, loads, streams, parcels]
 
 
 def available_jobs() -> dict[str, object]:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tradelens.functions.calendar import add_months, day_spine, to_date, to_datetime
 from tradelens.functions.time import ntz
@@ -157,7 +158,10 @@ def paginate(df: DataFrame, order: list[tuple[str, bool]], page: int = 1, size:
 def summary_row(page: DataFrame, sum_cols: list[str], scale: int = 2, flag: str = "is_total") -> DataFrame:
     """The page rows (``flag`` false) followed by one row (``flag`` true) holding the sums of
     ``sum_cols`` over those rows, NULLs skipped, 0 when empty, rounded half-up to ``scale``;
-    other columns are NULL on that row."""
+    other columns are NULL on that row. Summed decimals get room for ten more digits."""
+    wide = {c: DecimalType(min(38, max(18, page.schema[c].dataType.precision + 10)), page.schema[c].dataType.scale)
+            for c in sum_cols if isinstance(page.schema[c].dataType, DecimalType)}
+    page = page.withColumns({c: F.col(c).cast(kind) for c, kind in wide.items()})
     body = page.select(F.lit(False).alias(flag), *page.columns)
     sums = page.agg(*(F.round(F.coalesce(F.sum(c), F.lit(0)), scale).alias(c) for c in sum_cols))
     total = sums.select(

@@ -13,6 +13,7 @@ collect. The only driver-side loop is over the (small) list of tagging rules.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,11 @@ from tradelens.functions.time import epoch_to_local, local_instant_epoch
 from tradelens.operators.merge import insert_ignore
 from tradelens.settings import BUSINESS_TZ, GROUP_FAILED, GROUP_SUCCEEDED, GROUP_TYPE_LOTTERY
 from tradelens.sources.files import write_csv
+from tradelens.sources.storage import fresh_dir, stored
 from tradelens.sources.tables import ShopTables
 
+LOG = logging.getLogger(__name__)
+
 # Default subjects: a group-buy activity, two lottery activities and the newcomer reward.
 GROUP_ACTIVITIES = (5015,)
 LOTTERY_ACTIVITIES = (5001, 5006)
@@ -203,9 +207,15 @@ def campaign_selections(t: ShopTables) -> list[tuple[str, DataFrame]]:
     ]
 
 
-def audience_export(spark: SparkSession, root: str) -> DataFrame:
-    """The ordered audience list of the standard campaign."""
-    return audience_priority(campaign_selections(ShopTables(spark, root)))
+def audience_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The ordered audience list of the standard campaign, also written as delimited text, a folder for each audience.
+
+    The folders go to ``path``, or to a new shared folder; the log names it and the number of users selected.
+    """
+    export = stored(audience_priority(campaign_selections(ShopTables(spark, root))), "audience-list")
+    path = path or fresh_dir(spark, "audiences")
+    LOG.warning("%d users selected for the campaign; audience files are in %s", write_audiences(export, path), path)
+    return export
 
 
 # ---------------------------------------------------------------- reference SQL

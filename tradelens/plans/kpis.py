@@ -23,6 +23,7 @@ from tradelens.functions.time import (
     months_crossed,
     two_digit_year_label,
 )
+from tradelens.operators.graphs import join_hot
 from tradelens.plans.warehouse import (
     FACT_LINES_SQL,
     PROFIT_SQL,
@@ -217,8 +218,8 @@ def platform_buyers_from(grain: DataFrame, firsts: DataFrame | None = None) -> D
     cells = (
         grain.where(F.col("buyer_platform").isNotNull())
         .select("day", "user_id", F.col("buyer_platform").alias("platform"), "ws").distinct()
-        .join(firsts, "user_id")
     )
+    cells = join_hot(cells, firsts, "user_id")
     new = F.col("day") == F.col("first_day")
     return cells.groupBy("day", "platform").agg(
         F.count_if(~F.col("ws")).alias("customer_normal_cnt"),
@@ -409,7 +410,7 @@ def kpi_scorecard_of(kpis: DataFrame, day, baseline_days: int = 8,
 def first_purchase_marks_of(facts: DataFrame) -> DataFrame:
     """Each fact line with its user's first purchase time, first-day flag and month offset."""
     firsts = facts.groupBy("user_id").agg(F.min("order_at").alias("first_order_at"))
-    return facts.select("sub_order_id", "user_id", "order_at", "day").join(firsts, "user_id").select(
+    return join_hot(facts.select("sub_order_id", "user_id", "order_at", "day"), firsts, "user_id").select(
         "sub_order_id", "user_id", "first_order_at",
         (F.col("day") == F.to_date("first_order_at")).alias("on_first_day"),
         months_crossed("first_order_at", "order_at").cast("int").alias("month_offset"),

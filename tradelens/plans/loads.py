@@ -13,6 +13,7 @@ that wrote them.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -32,6 +33,7 @@ from tradelens.sources.files import write_documents
 from tradelens.sources.storage import KeyedTable, VersionedTable, fresh_dir, stored
 from tradelens.sources.tables import ShopTables
 
+LOG = logging.getLogger(__name__)
 SYNC_COLUMN = "sync_at"
 
 
@@ -116,7 +118,7 @@ def sync_coupon_catalog(spark: SparkSession, root: str, path: str, as_of=None) -
 
 
 def append_rule_coupons(rules: DataFrame, coupons: DataFrame, path: str, as_of) -> DataFrame:
-    """Append the coupons of rewards above the highest stored one, stamped; returns the malformed rules it skipped.
+    """Append the coupons of rewards above the highest stored one, stamped; logs and returns the malformed rules it skipped.
 
     A rule that is entered late for an older reward adds nothing.
     """
@@ -125,7 +127,9 @@ def append_rule_coupons(rules: DataFrame, coupons: DataFrame, path: str, as_of)
     highest = high_water_mark(read_or_empty(spark, path, schema), "reward_id", 0)
     new = rules.where(F.col("reward_id") > F.lit(highest))
     stamp(attribution.rule_coupons(new, coupons), as_of).write.mode("append").parquet(path)
-    return new.where(attribution.malformed_rule())
+    malformed = new.where(attribution.malformed_rule())
+    LOG.warning("coupon catalogue: %d malformed reward rules skipped", malformed.count())
+    return malformed
 
 
 def load_confirmed_orders(spark: SparkSession, root: str, path: str, as_of=None) -> DataFrame:

@@ -41,7 +41,7 @@ def account_rings_of(users: DataFrame, orders: DataFrame) -> DataFrame:
     counts = bought.groupBy("user_id").agg(F.count("*").alias("orders"))
     rings = members.join(counts, "user_id", "left").groupBy("ring_id").agg(
         F.count("*").alias("ring_size"), F.coalesce(F.sum("orders"), F.lit(0)).alias("ring_orders"))
-    return members.join(rings, "ring_id").select("user_id", "ring_id", "ring_size", "ring_orders")
+    return join_hot(members, rings, "ring_id").select("user_id", "ring_id", "ring_size", "ring_orders")
 
 
 def account_rings(spark: SparkSession, root: str) -> DataFrame:
