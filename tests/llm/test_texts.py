@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import re
 
 import numpy as np
@@ -109,6 +110,23 @@ def test_main_text_spread_over_sections():
     assert main_text(f"<main><h1>Title</h1><article><p>{long}</p></article></main>") == f"Title {long}".strip()
 
 
+def test_main_text_leaves_out_what_lies_beside_it():
+    text = "Many words of the story, one after the other. " * 20
+    note = "The writer of this has a long past, of which much could be told here and is. " * 3
+    rail = "<div class=left-rail><p>Weather: it may rain in the afternoon, or later.</p></div>"
+    trail = "<p>Home / News / Story</p>"
+    assert main_text(f"{trail}<article><h1>Title</h1><p>{text}</article><div class=bio><p>{note}</div>{rail}") == f"Title {text}".strip()
+    page = f"<body><div class=strip>Only today: all of it for less!</div>{rail}<div class=story><h1>Title</h1><p>{text}</div>{rail}"
+    assert main_text(page) == f"Title {text}".strip()
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<p><button><div>", "<b>", "<a><li>", "<table><td>", "</div><i>"])
+def test_main_text_takes_time_in_proportion(tag):
+    start = time.process_time()
+    assert main_text(tag * 100_000 + "text") in ("text", "")
+    assert time.process_time() - start < 20
+
+
 @pytest.mark.parametrize(
     "page",
     [

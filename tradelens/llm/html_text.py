@@ -4,10 +4,14 @@ The parser's events are read once, as they come, and give one line for each bloc
 of text. A line's ratio is its text length over its tags. The ratios are smoothed
 with a Gaussian, so that a short paragraph among long ones counts with them, and a
 threshold between the two clusters of ratios selects lines. Menus, page headers and
-footers, sidebars, notices, adverts, forms and reader comments never take part. A
-selected line brings the rest of its article, so headings and short paragraphs are
-not lost. Outside articles it brings all text that lies outside articles, however many
-sections that is spread over; only sections made of nothing but links stay out.
+footers, sidebars, notices, adverts, forms and reader comments never take part.
+
+The selected lines choose the region of the page that is its text, and all lines in
+it are kept, so headings and short paragraphs are not lost. It is the articles they
+lie in, if those hold most of their text. Else it is the innermost element that does,
+with its siblings of the same tag and class, over which a text may be spread; siblings
+made of nothing but links stay out. What lies beside the region is left out, however
+long and however it is named.
 
 Any page has a defined result: null, empty and text-free pages give an empty text;
 markup that is cut off or badly nested is read as far as it goes.
@@ -16,6 +20,7 @@ markup that is cut off or badly nested is read as far as it goes.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Sequence
 from html.parser import HTMLParser
 
@@ -78,13 +83,14 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, aside, container
+        self.open: list[tuple[str, bool, int, bool]] = []  # tag, aside, container, whether in an article
+        self.places: dict[str, list[int]] = {}  # for each tag, where it is in ``open``
         self.lines: list[tuple[str, int, int, int]] = []  # text, tags, container, links (0 if there is other text)
         self.text: list[str] = []
         self.tags = 1
         self.links = 0
         self.plain = False  # whether the block has text outside links
-        self.containers = 0
+        self.containers: list[tuple[int, str]] = [(0, "")]  # the one around each, and its tag and class
         self.articles: set[int] = set()  # containers that are articles
 
     def end_line(self) -> None:
@@ -98,13 +104,14 @@ class _Lines(HTMLParser):
     def end_implied(self, tag: str) -> None:
         """Close the elements whose end tag may be left out before ``tag``."""
         ends, within = IMPLIED_ENDS.get(tag, ((), ()))
-        last = len(self.open)
-        for i in range(len(self.open) - 1, -1, -1) if ends else ():
-            if self.open[i][0] in within:
-                break
-            if self.open[i][0] in ends:
-                last = i
-        del self.open[last:]
+        border = max((self.places[t][-1] for t in within if self.places.get(t)), default=-1)
+        ended = [places[bisect(places, border)] for t in ends if (places := self.places.get(t)) and places[-1] > border]
+        self.close_from(min(ended, default=len(self.open)))
+
+    def close_from(self, place: int) -> None:
+        """Close the element at ``place`` and all in it."""
+        while len(self.open) > place:
+            self.places[self.open.pop()[0]].pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -116,8 +123,7 @@ class _Lines(HTMLParser):
         self.links += tag == "a"
         if tag in VOID:
             return
-        _, aside, container = self.open[-1] if self.open else ("", False, 0)
-        inside = any(t in ARTICLE for t, _, _ in self.open)
+        _, aside, container, inside = self.open[-1] if self.open else ("", False, 0, False)
         named = tag not in HEADINGS and any(_names_aside(n) for k, v in attrs if k in ("class", "id", "role") and v for n in v.split())
         if tag in ARTICLE:
             aside = aside and (inside or named)  # an article ends what was left open before it, a comment doesn't
@@ -125,25 +131,51 @@ class _Lines(HTMLParser):
             aside = aside or tag in ASIDE or tag in SILENT or named or any(k == "hidden" for k, _ in attrs)
             aside = aside or tag == "header" and not inside
         if not inside and (tag in ARTICLE or tag in ("div", "section", "td", "body")):
-            self.containers += 1
-            container = self.containers
+            self.containers.append((container, f"{tag} {dict(attrs).get('class')}"))
+            container = len(self.containers) - 1
             if tag in ARTICLE:
                 self.articles.add(container)
-        self.open.append((tag, aside, container))
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.open.append((tag, aside, container, inside or tag in ARTICLE))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if self.places.get(tag):
+            self.close_from(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not self.open or not self.open[-1][1]:
             self.text.append(data)
-            self.plain = self.plain or not data.isspace() and all(t != "a" for t, _, _ in self.open)
+            self.plain = self.plain or not data.isspace() and not self.places.get("a")
+
+    def region(self, chosen: Sequence[bool]) -> set[int]:
+        """The containers that make up the page's text, given which lines are selected."""
+        mass = [0] * len(self.containers)
+        for (text, _, container, _), counts in zip(self.lines, chosen):
+            mass[container] += len(text) * bool(counts)
+        total = sum(mass)
+        articles = {c for c in self.articles if mass[c]}
+        if 2 * sum(mass[c] for c in articles) >= total:
+            return articles
+        for c in range(len(mass) - 1, 0, -1):  # the containers in a container follow it
+            mass[self.containers[c][0]] += mass[c]
+        core = max(c for c, held in enumerate(mass) if 3 * held >= 2 * total)
+        if core == 0:
+            parts = {0}
+        else:
+            parts = {c for c, kind in enumerate(self.containers) if c and kind == self.containers[core]}
+        links: dict[int, list[int]] = {}
+        for _, _, container, count in self.lines:
+            links.setdefault(container, []).append(count)
+        region = set()
+        for c, (around, _) in enumerate(self.containers):
+            counts = links.get(c, [0])
+            if (c in parts or c and around in region) and (c == core or 0 in counts or sum(counts) == 1):
+                region.add(c)
+        around = self.containers[core][0]
+        return region | {around} if around and not self.containers[around][1].startswith("body") else region
 
 
 def _threshold(values: np.ndarray) -> float:
@@ -175,12 +207,7 @@ def main_text(html: str | None, spread: float = 1.0) -> str:
     weights = np.exp(-(reach**2) / (2 * spread**2))
     known = np.convolve(np.ones(len(ratios)), weights)[len(reach) // 2 :][: len(ratios)]
     smooth = np.convolve(ratios, weights)[len(reach) // 2 :][: len(ratios)] / known
-    content = {line[2] for line, chosen in zip(parser.lines, smooth >= _threshold(smooth)) if chosen}
-    if content - parser.articles:
-        links: dict[int, list[int]] = {}
-        for _, _, container, count in parser.lines:
-            links.setdefault(container, []).append(count)
-        content |= {c for c, counts in links.items() if c not in parser.articles and (0 in counts or sum(counts) == 1)}
+    content = parser.region((smooth >= _threshold(smooth)).tolist())
     return " ".join(text for text, _, container, _ in parser.lines if container in content)
 
 
