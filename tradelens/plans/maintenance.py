@@ -192,10 +192,10 @@ def read_order_facts(spark: SparkSession, path: str, schema) -> DataFrame | None
     """The stored fact table at ``path``: its lines with their newest patch applied.
 
     Lines live in ``<path>/lines``, patches of group status and refund time in
-    ``<path>/patches`` (one row per changed line and run). Both are append-only and
-    partitioned by order date, so a filter on ``order_date`` prunes both. The newest
-    patch of a line replaces all patched columns, NULLs included. ``None`` before the
-    first load.
+    ``<path>/patches`` (one row per changed line and run). Both are append-only. Lines are
+    partitioned and patches sorted by order date, so a filter on ``order_date`` skips most
+    of both. The newest patch of a line replaces all patched columns, NULLs included.
+    ``None`` before the first load.
     """
     lines = read_table_or_none(spark, f"{path}/lines", schema)
     if lines is None:
@@ -287,7 +287,7 @@ def load_order_facts(spark: SparkSession, root: str, path: str, tz: str = BUSINE
     run = (0 if logged is None else high_water_mark(logged, "run", 0)) + 1
     after.join(before, "sub_order_id").where(changed).select(
         "order_date", "sub_order_id", *PATCHED_COLUMNS, F.lit(run).cast("bigint").alias("run")) \
-        .hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(f"{path}/patches")
+        .orderBy("order_date").write.mode("append").parquet(f"{path}/patches")
     if before_adding is not None:
         fresh = write_and_read(fresh, "new-fact-lines")
         before_adding(fresh)
