@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradelens.operators.merge import newest_rows
-from tradelens.plans import campaigns, kpis, loads, maintenance, warehouse
+from tradelens.plans import campaigns, kpis, loads, warehouse
 from tradelens.sources.storage import KeyedTable
 from tradelens.sources.tables import ShopTables
 

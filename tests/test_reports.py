@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -97,3 +98,15 @@ def test_cumulative_series(spark):
     rows = ops.daily_series(spark, [ops.Series("n", df, "day", F.count("*"), 0)],
                             "2018-06-01", "2018-06-03", "bigint", cumulative=True).orderBy("day").collect()
     assert [r["value"] for r in rows] == [2, 2, 3]
+
+
+def test_sorted_pages_equal_a_full_sort(spark, scratch_dir):
+    rows = spark.createDataFrame([(i, None if i % 10 == 0 else i * 7919 % 100) for i in range(1000)], "id bigint, value int")
+    order = [("value", True), ("id", False)]
+    pages = ops.SortedPages(rows, order, f"{scratch_dir}/pages", rows_per_range=90)
+    assert len(pages.ranges) > 5
+    for page, size in [(1, 20), (2, 130), (37, 20), (50, 20), (51, 20), (7, 150)]:
+        assert pages.page(page, size).collect() == ops.paginate(rows, order, page, size).collect()
+    plan = pages.page(37)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*__range", plan)
+    assert ops.SortedPages(rows.where("false"), order, f"{scratch_dir}/none").page(1).count() == 0

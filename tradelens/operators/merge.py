@@ -63,16 +63,6 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: list[str], order_by: li
     return kept.withColumn(origin, F.lit("stored")).unionByName(tagged)
 
 
-def keep_newest(target: DataFrame, incoming: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
-    """One row per key across stored and incoming rows: the newest by ``order_by``.
-
-    Unlike :func:`upsert`, an incoming row older than the stored one loses, so
-    batches may arrive in any order and a replayed batch changes nothing.
-    """
-    both = target.unionByName(incoming.select(*target.columns))
-    return _latest(both, keys, order_by, newest=True).select(*target.columns)
-
-
 def update_columns(target: DataFrame, patch: DataFrame, keys: list[str], columns: list[str],
                    guard: Column | None = None, flag: str | None = None) -> DataFrame:
     """Overwrite ``columns`` of stored rows whose keys match ``patch`` (NULLs included); never insert.

@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 import re
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, IntegerType, StructField, StructType
 
 from tradelens.functions.calendar import add_months, day_spine, to_date, to_datetime
 from tradelens.functions.time import ntz
@@ -155,6 +156,33 @@ def paginate(df: DataFrame, order: list[tuple[str, bool]], page: int = 1, size:
     return numbered.select(F.col(position).cast("int").alias(position), *df.columns)
 
 
+class SortedPages:
+    """A report stored in its sort order, so that any page reads only the range of rows it lies in.
+
+    ``rows`` are cut into ranges of about ``rows_per_range`` rows by ``order`` (which must end in a
+    unique key). A page finds its range by the row counts of the ranges, however deep it is.
+    """
+
+    def __init__(self, rows: DataFrame, order: list[tuple[str, bool]], path: str, rows_per_range: int = 100_000):
+        self.order, self.columns = order, rows.columns
+        ranges = max(1, -(-rows.count() // rows_per_range))
+        rows.repartitionByRange(ranges, *sort_columns(order)).withColumn("__range", F.spark_partition_id()) \
+            .write.partitionBy("__range").parquet(path)
+        self.stored = rows.sparkSession.read.schema(StructType([*rows.schema, StructField("__range", IntegerType())])).parquet(path)
+        sizes = self.stored.groupBy("__range").count().orderBy("__range").collect()  # one row for each range
+        ends = list(accumulate(r["count"] for r in sizes))
+        self.ranges = [(r["__range"], end - r["count"], end) for r, end in zip(sizes, ends)]
+
+    def page(self, page: int, size: int = 20, position: str = "position") -> DataFrame:
+        """One page with 1-based positions, as :func:`paginate` gives it."""
+        first = (max(page, 1) - 1) * size
+        hit = [(number, start) for number, start, end in self.ranges if start < first + size and end > first]
+        skipped = first - hit[0][1] if hit else 0
+        inside = self.stored.where(F.col("__range").isin([number for number, _ in hit])).select(*self.columns)
+        rows = paginate(inside.orderBy(*sort_columns(self.order)).offset(skipped).limit(size), self.order, 1, size, position)
+        return rows.withColumn(position, (F.col(position) + first).cast("int"))
+
+
 def summary_row(page: DataFrame, sum_cols: list[str], scale: int = 2, flag: str = "is_total") -> DataFrame:
     """The page rows (``flag`` false) followed by one row (``flag`` true) holding the sums of
     ``sum_cols`` over those rows, NULLs skipped, 0 when empty, rounded half-up to ``scale``;
