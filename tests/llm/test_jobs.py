@@ -105,6 +105,16 @@ def test_samples_are_full_if_few_rows_are_suitable(spark):
     assert sample(rows, F.col("id") % 100 == 0, "id", 100).count() == 100
 
 
+def test_sign_codes_use_every_component(spark):
+    rng = np.random.default_rng(9)
+    vectors = [rng.normal(size=n).tolist() for n in (3, 64, 65, 200)] + [[], None, [1.0, None], [float("nan")]]
+    found = spark.createDataFrame(list(enumerate(vectors)), "id int, v array<double>").select("id", code_search.sign_code("v").alias("c"))
+    codes = {r["id"]: r["c"] for r in found.collect()}
+    for n, v in enumerate(vectors[:5]):
+        assert codes[n] % 2**64 == sum(1 << i for i in range(min(64, len(v))) if sum(v[i::64]) > 0)
+    assert [codes[n] for n in (5, 6, 7)] == [None] * 3
+
+
 def test_code_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     codes = [int(v) for v in rng.integers(-(2**63), 2**63, 60)] + [5] * 15 + [None]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tradelens.llm import language_id, personal_data, toxicity
+from tradelens.llm.common import excerpts
 from tradelens.llm.tagger import Tagger
 
 ENGLISH = "the report that was written about this house and its garden shows which people were there with them".split()
@@ -49,6 +50,38 @@ def test_toxic_words_count_in_short_and_long_texts():
     assert (found[:3] >= 0.5).all() and (found[3:] < 0.5).all()
 
 
+def test_a_repeated_clean_word_is_not_toxic():
+    clean, toxic = sentences(ENGLISH, 300, 1), sentences(ENGLISH, 100, 2, ["nincompoop"])
+    model = toxicity.train(clean + toxic, [0] * 300 + [1] * 100)
+    assert (toxicity.scores([" ".join([word] * 50) for word in ENGLISH], model) < 0.5).all()
+    assert toxicity.scores(["nincompoop " * 50], model)[0] >= 0.5
+
+
+def test_texts_that_turn_toxic_late_teach_that_their_end_is_toxic(spark):
+    # Made-up labelled texts: the insult comes after 12,000 clean characters.
+    clean = sentences(ENGLISH, 120, 1)
+    late = [" ".join(sentences(ENGLISH, 40, n) + ["nincompoop"] * 3) for n in range(40)]
+    rows = [(n, text, int(n >= 120)) for n, text in enumerate(clean + late)]
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"))
+    assert toxicity.scores(["the nincompoop was there"], model)[0] >= 0.5
+    assert (toxicity.scores(sentences(ENGLISH, 20, 99), model) < 0.5).all()
+
+
+def test_excerpts_cover_a_long_text(spark):
+    rows = spark.createDataFrame([(None,), ("",), ("short",), ("a" * 900 + "b" * 100,)], "text string")
+    found = [r[0] for r in rows.select(excerpts("text", 100)).collect()]
+    assert found[:3] == [None, "", "short"]
+    assert found[3].count("a") == 90 and found[3].count("b") == 10
+
+
+def test_more_than_64_languages():
+    # Each made-up language writes with a word of its own.
+    words = ["".join(chr(97 + n // 9) * 3 + chr(97 + n % 9) * 3) for n in range(130)]
+    texts = [f"{w} {w}" for w in words for _ in range(2)]
+    filters = language_id.train(texts, [f"l{n:03}" for n in range(130) for _ in range(2)])
+    assert language_id.classify(words, filters)[0] == [f"l{n:03}" for n in range(130)]
+
+
 def test_no_labels_no_toxicity():
     assert toxicity.scores(["any text"], toxicity.train([], []))[0] == pytest.approx(0)
 

@@ -36,11 +36,15 @@ PLACES = {search: i for i, search in enumerate(search for searches in ROUNDS for
 
 
 def sign_code(vector_column: str) -> Column:
-    """The signs of a vector's first 64 components as a code; null if the vector or a component is null or not a number."""
-    v = f"slice({vector_column}, 1, 64)"
+    """The signs of a vector's components as a code; null if the vector or a component is null or not a number.
+
+    A vector of more than 64 components is folded: each bit is the sign of the sum of every 64th component.
+    """
+    v = vector_column
+    total = f"aggregate(sequence(i + 1, size({v}), 64), 0D, (a, k) -> a + element_at({v}, k))"
     return F.expr(
         f"if(forall({v}, x -> x is not null and not isnan(x)),"
-        f" aggregate(transform({v}, (x, i) -> if(x > 0, shiftleft(1L, i), 0L)), 0L, (a, b) -> a | b), null)"
+        f" aggregate(slice(sequence(0, 63), 1, size({v})), 0L, (code, i) -> code | if({total} > 0, shiftleft(1L, i), 0L)), null)"
     )
 
 

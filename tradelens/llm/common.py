@@ -41,6 +41,13 @@ def sample(rows: DataFrame, condition: Column, order_column: str, size: int) ->
     return rows.orderBy(place).limit(size)
 
 
+def excerpts(text_column: str, chars: int, parts: int = 20) -> Column:
+    """A text of at most ``chars`` characters whole, of a longer one the beginnings of ``parts`` equal sections."""
+    text = F.col(text_column)
+    begin = [F.substring(text, (F.length(text) * i / parts).cast("int") + 1, F.lit(chars // parts)) for i in range(parts)]
+    return F.when(F.length(text) > chars, F.concat_ws(" ", *begin)).otherwise(text)
+
+
 def let_workers_import(spark: SparkSession) -> None:
     """Let Python workers on this machine import the library from where the driver has it.
 

@@ -1,7 +1,7 @@
 """Language identification with bit-sliced Bloom filters of letter n-grams.
 
-One filter serves all languages: a cell holds one bit for each language, so the
-cells that an n-gram hashes to, combined by AND, are the set of languages that
+One filter serves all languages: a cell holds one bit for each language, in as many
+64-bit words as they need, so the cells that an n-gram hashes to, combined by AND, are the set of languages that
 contain it. A text's n-grams are counted for each language, the counts are
 corrected for the filter's false positives, and the highest count decides.
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from tradelens.llm.common import chunks, letter_stream, ngram_hashes, sample, with_text_columns
+from tradelens.llm.common import chunks, excerpts, letter_stream, ngram_hashes, sample, with_text_columns
 
 UNDETERMINED = "und"
 NGRAMS = (3, 4)
@@ -29,17 +29,22 @@ NGRAMS = (3, 4)
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``cells[i]`` has bit ``k`` set if an n-gram of ``languages[k]`` hashes to ``i``."""
+    """``cells[k // 64, i]`` has bit ``k % 64`` set if an n-gram of ``languages[k]`` hashes to ``i``."""
 
     languages: tuple[str, ...]
     cells: np.ndarray
 
     def false_positives(self) -> np.ndarray:
         """Per language, the share of foreign n-grams that the filter takes for its own."""
-        fill = np.array([((self.cells >> np.uint64(k)) & np.uint64(1)).mean() for k in range(len(self.languages))])
+        fill = np.array([_bits(self.cells, k).mean() for k in range(len(self.languages))])
         return fill**2
 
 
+def _bits(cells: np.ndarray, language: int) -> np.ndarray:
+    """One language's bit of each cell."""
+    return cells[language // 64] >> np.uint64(language % 64) & np.uint64(1)
+
+
 def _cells(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The two cells of each n-gram in a filter of ``size`` (a power of two) cells."""
     mask = np.uint64(size - 1)
@@ -49,9 +54,7 @@ def _cells(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 def train(texts: Sequence[str], languages: Sequence[str], cells: int = 1 << 20, least_share: float = 0.05) -> LanguageFilters:
     """Filters of the n-grams found in at least ``least_share`` of a language's texts (and in two, if it has two)."""
     names = tuple(sorted(set(languages)))
-    if len(names) > 64:
-        raise ValueError("a cell holds 64 languages at most")
-    table = np.zeros(cells, np.uint64)
+    table = np.zeros((-(-len(names) // 64), cells), np.uint64)
     for k, name in enumerate(names):
         own = [t for t, lang in zip(texts, languages) if lang == name]
         found = []
@@ -67,7 +70,7 @@ def train(texts: Sequence[str], languages: Sequence[str], cells: int = 1 << 20,
                 found.append(hashes[first])
         hashes, counts = np.unique(np.concatenate(found), return_counts=True)
         for cell in _cells(hashes[counts >= max(min(2, len(own)), least_share * len(own))], cells):
-            np.bitwise_or.at(table, cell, np.uint64(1 << k))
+            np.bitwise_or.at(table[k // 64], cell, np.uint64(1 << k % 64))
     return LanguageFilters(names, table)
 
 
@@ -79,14 +82,14 @@ def fit(
     sample_rows: int = 4000,
     sample_chars: int = 20_000,
 ) -> LanguageFilters:
-    """Filters learnt from at most ``sample_rows`` labelled texts, of long ones from the first ``sample_chars`` characters.
+    """Filters learnt from at most ``sample_rows`` labelled texts, of longer ones from ``sample_chars`` characters drawn from all over them.
 
     The sample is the rows whose ``order_column`` hashes lowest, so it is the same in every run.
     """
     usable = F.col(language_column).isNotNull() & F.col(text_column).isNotNull()
     rows = (
         sample(labelled, usable, order_column, sample_rows)
-        .select(F.substring(text_column, 1, sample_chars), F.col(language_column))
+        .select(excerpts(text_column, sample_chars), F.col(language_column))
         .collect()
     )
     return train([r[0] for r in rows], [r[1] for r in rows])
@@ -104,10 +107,10 @@ def classify(texts: Sequence[str | None], filters: LanguageFilters) -> tuple[lis
             hashes, at = ngram_hashes(stream, n)
             ends = np.searchsorted(at, starts)
             total += np.diff(ends)
-            one, two = _cells(hashes, len(filters.cells))
-            found = filters.cells[one] & filters.cells[two]
+            one, two = _cells(hashes, filters.cells.shape[1])
+            found = filters.cells[:, one] & filters.cells[:, two]
             for k in range(len(filters.languages)):
-                sums = np.concatenate([[0], np.cumsum((found >> np.uint64(k)) & np.uint64(1), dtype=np.int64)])
+                sums = np.concatenate([[0], np.cumsum(_bits(found, k), dtype=np.int64)])
                 counts[:, k] += np.diff(sums[ends])
         if not filters.languages:
             names += [UNDETERMINED] * len(group)

@@ -109,10 +109,14 @@ def scan(docs: DataFrame, id_column: str, text_column: str, repository_column: s
 
 
 def mask_live(docs: DataFrame, text_column: str, repository_column: str, owner_column: str) -> DataFrame:
-    """``docs`` with every live-looking credential replaced by :data:`MASK`; examples and all other text stay."""
-    rows = stored(
+    """``docs`` with every live-looking credential replaced by :data:`MASK`; examples and all other text stay.
+
+    Only rows that hold a candidate are shuffled.
+    """
+    scanned = stored(
         docs.withColumns({"__row": F.monotonically_increasing_id(), "__secrets": find(F.col(text_column))}), "secrets"
     )
+    rows = scanned.where(F.size("__secrets") > 0)
     live = (
         classify(rows, repository_column, owner_column, "__row", "__secrets")
         .where(~F.col("example"))
@@ -133,4 +137,4 @@ def mask_live(docs: DataFrame, text_column: str, repository_column: str, owner_c
     masked = rows.join(live, "__row", "left").withColumn(
         text_column, F.when(F.col("__live").isNull(), F.col(text_column)).otherwise(F.aggregate("__live", start, cut, end))
     )
-    return masked.select(*docs.columns)
+    return masked.select(*docs.columns).unionByName(scanned.where(F.size("__secrets") == 0).select(*docs.columns))

@@ -3,8 +3,10 @@
 A text is cut into stretches of equal length. The vectors of a stretch's letter
 n-grams are averaged and a linear softmax gives the probability that it is toxic;
 the worst stretch gives the text's score, so one insult weighs the same in a
-short and in a long text. Vectors and softmax are trained jointly. A misspelt
-word shares most n-grams, and so most of its vector, with the word it stands for.
+short and in a long text. An n-gram that repeats within a stretch is added once, so
+a word written over and over weighs no more than beside others. Vectors and softmax
+are trained jointly. A misspelt word shares most n-grams, and so most of its vector,
+with the word it stands for.
 
 Any text has a defined result: a null text or one without letters has the score
 of an empty bag, which is the model's bias alone. Labelled rows with a null text
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from tradelens.llm.common import chunks, letter_stream, ngram_hashes, sample, with_text_columns
+from tradelens.llm.common import chunks, excerpts, letter_stream, ngram_hashes, sample, with_text_columns
 
 NGRAMS = (3, 4, 5)
 #: Letters and word ends in a stretch of text.
@@ -36,8 +38,21 @@ class ToxicityModel:
     bias: float
 
 
-def _stretches(texts: Sequence[str], buckets: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-    """For each n-gram size, buckets and the bounds of every stretch among them; then each text's first stretch."""
+@dataclass(frozen=True)
+class Stretches:
+    """The distinct n-gram buckets of every stretch, one stretch after another.
+
+    ``ends`` are the stretches' bounds in ``buckets``, ``sizes`` their numbers of
+    n-grams with repeats, and ``first`` each text's first stretch.
+    """
+
+    buckets: np.ndarray
+    ends: np.ndarray
+    sizes: np.ndarray
+    first: np.ndarray
+
+
+def _stretches(texts: Sequence[str], buckets: int) -> Stretches:
     stream, starts = letter_stream(texts)
     lengths = np.diff(starts)
     parts = np.maximum(1, lengths // STRETCH)
@@ -45,20 +60,20 @@ def _stretches(texts: Sequence[str], buckets: int) -> tuple[list[tuple[np.ndarra
     text = np.repeat(np.arange(len(texts)), parts)
     place = np.arange(first[-1]) - first[text]
     bounds = np.append(starts[text] + place * lengths[text] // parts[text], starts[-1])
-    grams = []
+    keys, sizes = [], np.zeros(first[-1], np.int64)
     for n in NGRAMS:
         hashes, at = ngram_hashes(stream, n)
-        grams.append(((hashes >> np.uint64(20)).astype(np.int64) & (buckets - 1), np.searchsorted(at, bounds)))
-    return grams, first
+        found = np.diff(np.searchsorted(at, bounds))
+        keys.append(np.repeat(np.arange(first[-1]) * buckets, found) | ((hashes >> np.uint64(20)).astype(np.int64) & (buckets - 1)))
+        sizes += found
+    keys = np.sort(np.concatenate(keys))
+    keys = keys[np.diff(keys, prepend=-1) != 0]
+    return Stretches(keys & (buckets - 1), np.searchsorted(keys, np.arange(first[-1] + 1) * buckets), np.maximum(sizes, 1), first)
 
 
-def _log_odds(grams: list[tuple[np.ndarray, np.ndarray]], weights: np.ndarray, bias: float) -> np.ndarray:
+def _log_odds(stretches: Stretches, weights: np.ndarray, bias: float) -> np.ndarray:
     """The log-odds of each stretch."""
-    total, count = 0.0, 0
-    for found, ends in grams:
-        total = total + np.diff(np.concatenate([[0.0], np.cumsum(weights[found])])[ends])
-        count = count + np.diff(ends)
-    return bias + total / np.maximum(count, 1)
+    return bias + np.diff(np.concatenate([[0.0], np.cumsum(weights[stretches.buckets])])[stretches.ends]) / stretches.sizes
 
 
 def train(
@@ -75,7 +90,8 @@ def train(
     labels = np.asarray(toxic, float)
     if not len(labels):
         return ToxicityModel(np.zeros(buckets), -np.inf)
-    grams, first = _stretches(texts, buckets)
+    stretches = _stretches(texts, buckets)
+    first = stretches.first
     text = np.repeat(np.arange(len(labels)), np.diff(first))
     # The two classes' softmax has one free direction, the difference of their rows.
     vectors = rng.normal(0, 0.1, (buckets, width))
@@ -88,12 +104,10 @@ def train(
             if step < 20:
                 chosen = np.flatnonzero((labels[text] > 0) | (np.arange(len(text)) == first[text]))
             else:
-                odds = _log_odds(grams, vectors @ softmax, float(bias))
+                odds = _log_odds(stretches, vectors @ softmax, float(bias))
                 chosen = np.lexsort((odds, text))[first[1:] - 1]
-            bags = [_take(found, ends, chosen) for found, ends in grams]
-            bucket = np.concatenate([b[0] for b in bags])
-            bag = np.concatenate([b[1] for b in bags])
-            share = 1 / np.maximum(1, np.bincount(bag, minlength=len(chosen)))
+            bucket, bag = _take(stretches, chosen)
+            share = 1 / stretches.sizes[chosen]
             each = labels[text[chosen]]
             weight = 1 / np.bincount(text[chosen], minlength=len(labels))[text[chosen]] / len(labels)
         mean = np.stack([np.bincount(bag, vectors[bucket, i], len(chosen)) for i in range(width)], 1) * share[:, None]
@@ -107,12 +121,12 @@ def train(
     return ToxicityModel(vectors @ softmax, float(bias))
 
 
-def _take(found: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of the chosen stretches, and for each its stretch's place among the chosen."""
-    sizes = np.diff(ends)[chosen]
-    bag = np.repeat(np.arange(len(chosen)), sizes)
-    inside = np.arange(len(bag)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return found[ends[chosen][bag] + inside], bag
+def _take(stretches: Stretches, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of the chosen stretches, and for each its stretch's place among the chosen."""
+    counts = np.diff(stretches.ends)[chosen]
+    bag = np.repeat(np.arange(len(chosen)), counts)
+    inside = np.arange(len(bag)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return stretches.buckets[stretches.ends[chosen][bag] + inside], bag
 
 
 def fit(
@@ -121,16 +135,16 @@ def fit(
     label_column: str = "toxic",
     order_column: str = "doc_id",
     sample_rows: int = 4000,
-    sample_chars: int = 8000,
+    sample_chars: int = 20_000,
 ) -> ToxicityModel:
-    """A model learnt from at most ``sample_rows`` labelled texts, of long ones from the first ``sample_chars`` characters.
+    """A model learnt from at most ``sample_rows`` labelled texts, of longer ones from ``sample_chars`` characters drawn from all over them.
 
     The sample is the rows whose ``order_column`` hashes lowest, so it is the same in every run.
     """
     usable = F.col(label_column).isNotNull() & F.col(text_column).isNotNull()
     rows = (
         sample(labelled, usable, order_column, sample_rows)
-        .select(F.substring(text_column, 1, sample_chars), F.col(label_column))
+        .select(excerpts(text_column, sample_chars), F.col(label_column))
         .collect()
     )
     return train([r[0] for r in rows], [r[1] for r in rows])
@@ -140,8 +154,8 @@ def scores(texts: Sequence[str | None], model: ToxicityModel) -> np.ndarray:
     """The probability that each text is toxic."""
     found = []
     for group in chunks(texts):
-        grams, first = _stretches(group, len(model.weights))
-        worst = np.maximum.reduceat(_log_odds(grams, model.weights, model.bias), first[:-1])
+        stretches = _stretches(group, len(model.weights))
+        worst = np.maximum.reduceat(_log_odds(stretches, model.weights, model.bias), stretches.first[:-1])
         found.append(1 / (1 + np.exp(np.clip(-worst, -700, 700))))
     return np.concatenate(found) if found else np.zeros(0)
 
