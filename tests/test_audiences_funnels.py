@@ -70,6 +70,38 @@ def test_auto_tag_moves_cursors_and_ignores_stored_pairs(spark):
     assert {r["rule_id"]: r["last_run"] for r in moved.collect()} == {1: 1000, 2: 0}
 
 
+def test_a_thousand_rules_in_one_scan_tag_as_single_queries_do(spark, scratch_dir):
+    # Made-up rules: the first ten are also run one by one; one is off, and quoted text isn't a parameter.
+    spark.range(500).selectExpr("id", "id * 10 AS created_at", "if(id % 7 = 0, ':start', 'x') AS name").write.parquet(f"{scratch_dir}/users")
+    users = spark.read.parquet(f"{scratch_dir}/users")
+    rows = [(n, f"t{n % 990}", f"created_at >= :start AND id % {n + 2} = 0 AND (name = ':start' OR id > 50)", n * 5, n != 3, "me", f"c{n}")
+            for n in range(1000)]
+    columns = "rule_id int, tag string, {} string, last_run bigint, enabled boolean, creator string, comment string"
+    kept = spark.createDataFrame([(490, "t0", "old", "kept", None)],
+                                 "user_id bigint, tag string, creator string, comment string, tagged_at timestamp_ntz")
+    tags, moved = a.tag_in_one_scan(users, spark.createDataFrame(rows, columns.format("condition")), kept, 9000)
+    assert tags._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    found = {(r["user_id"], r["tag"]): r["creator"] for r in tags.collect()}
+    want = set()
+    for n, tag, _, start, on, _, _ in rows:
+        want |= {(i, tag) for i in range(0, 500, n + 2) if on and i * 10 >= start and (i % 7 == 0 or i > 50)}
+    assert set(found) == want | {(490, "t0")} and found[490, "t0"] == "old"
+    assert {r["rule_id"] for r in moved.where("last_run = 9000").collect()} == set(range(1000)) - {3}
+    few = [(n, t, f"SELECT id AS user_id FROM {{users}} WHERE {c}", *rest) for n, t, c, *rest in rows[:10]]
+    single, _ = a.auto_tag(spark, spark.createDataFrame(few, columns.format("query")), kept, {"users": users}, 9000)
+    together, _ = a.tag_in_one_scan(users, spark.createDataFrame(rows[:10], columns.format("condition")), kept, 9000)
+    assert sorted(map(str, single.collect())) == sorted(map(str, together.collect()))
+
+
+def test_no_enabled_rules_change_nothing(spark):
+    rules = spark.createDataFrame([(1, "t", "true", None, False, "me", "c")],
+                                  "rule_id int, tag string, condition string, last_run bigint, enabled boolean, creator string, comment string")
+    stored = spark.createDataFrame([(2, "t", "me", "c", None)],
+                                   "user_id bigint, tag string, creator string, comment string, tagged_at timestamp_ntz")
+    tags, moved = a.tag_in_one_scan(spark.range(3), rules, stored, 1000)
+    assert tags.collect() == stored.collect() and moved.collect() == rules.collect()
+
+
 def test_export_writes_a_folder_for_each_audience(spark, odd_root, scratch_dir):
     export = a.audience_export(spark, odd_root, f"{scratch_dir}/audiences")
     written = spark.read.option("header", "true").csv(f"{scratch_dir}/audiences")

@@ -20,6 +20,7 @@ CASES = [
     (f.unshipped_backlog_snapshot, f.UNSHIPPED_BACKLOG_SQL),
     (f.export_csv, f.EXPORT_CSV_SQL),
     (f.order_alarm, ORDER_ALARM_SQL),
+    (f.phone_bursts, f.PHONE_BURSTS_SQL),
 ]
 
 
@@ -49,3 +50,16 @@ def test_alarm_threshold_is_strict(spark):
     facts = spark.createDataFrame(rows, "day date, consignee_phone string")
     got = sorted((r["consignee_phone"] or "", r["line_cnt"]) for r in f.phone_alarm_of(facts).collect())
     assert got == [("", 31), ("13900000000", 31)]
+
+
+def test_bursts_cross_midnight_and_end_after_a_quiet_day(spark):
+    # Made-up lines at given hours: "a" orders around midnight, "b" never enough at once, and no phone twice.
+    hours = {"a": [22] * 20 + [26] * 11, "b": [0] * 30 + [24] * 30, None: [0] * 31 + [24] + [100] * 40}
+    rows = [(phone, h * 3600 + 59 - 8 * 3600) for phone, at in hours.items() for h in at]
+    found = f.phone_bursts_of(spark.createDataFrame(rows, "consignee_phone string, order_ts bigint")).collect()
+    days = sorted((r["consignee_phone"] or "", r["from_hour"].isoformat(), r["to_hour"].isoformat(), r["peak_lines"]) for r in found)
+    assert days == [
+        ("", "1970-01-01T00:00:00", "1970-01-01T00:00:00", 31),
+        ("", "1970-01-05T04:00:00", "1970-01-05T04:00:00", 40),
+        ("a", "1970-01-01T22:00:00", "1970-01-02T02:00:00", 31),
+    ]

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,6 +170,30 @@ def auto_tag(spark: SparkSession, rules: DataFrame, user_tags: DataFrame, tables
     return tags, moved
 
 
+def bind_start(condition: str, start: int) -> str:
+    """A rule's condition with ``:start`` replaced by a number, except inside quotes and after another colon."""
+    quoted_or_start = r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`|(?<!:):start\b"
+    return re.sub(quoted_or_start, lambda found: f"{start}L" if found[0] == ":start" else found[0], condition)
+
+
+def tag_in_one_scan(users: DataFrame, rules: DataFrame, user_tags: DataFrame, as_of,
+                    user_id: str = "id") -> tuple[DataFrame, DataFrame]:
+    """Apply many tagging rules while reading the users once; returns ``(user_tags, rules)`` after the run.
+
+    The rules are those of :func:`auto_tag` with a ``condition`` on a row of ``users``
+    in place of a ``query``. All conditions are tested on each row as it is read, so a
+    thousand rules cost one scan, and only users that meet a rule go on.
+    """
+    now = local_instant_epoch(as_of) if not isinstance(as_of, int) else as_of
+    enabled = rules.where("enabled").select("rule_id", "condition", "last_run").collect()
+    met = [F.when(F.expr(bind_start(r["condition"], r["last_run"] or 0)), F.lit(r["rule_id"])) for r in enabled]
+    ids = F.array_compact(F.array(*met)) if met else F.array().cast("array<int>")
+    tagged = users.where(F.col(user_id).isNotNull()).select(F.col(user_id).cast("bigint").alias("user_id"), F.explode(ids).alias("rule_id"))
+    named = tagged.join(rules.select("rule_id", "tag", "creator", "comment"), "rule_id").withColumn("tagged_at", epoch_to_local(F.lit(now)))
+    tags = insert_ignore(user_tags, named, ["user_id", "tag"], order_by=["tagged_at"])
+    return tags, rules.withColumn("last_run", F.when(F.col("enabled"), F.lit(now)).otherwise(F.col("last_run")).cast("bigint"))
+
+
 # ---------------------------------------------------------------- jobs
 
 JUNE_2018 = (dt.date(2018, 6, 1), dt.date(2018, 7, 1))

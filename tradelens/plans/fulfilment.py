@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.time import epoch_to_local, local_instant_epoch, ntz, parse_local_time, seconds_between
 from tradelens.operators.merge import newest_rows
-from tradelens.plans.warehouse import fact_lines, local_time_sql, paid_orders
+from tradelens.plans.warehouse import FACT_LINES_SQL, fact_lines, local_time_sql, paid_orders
 from tradelens.settings import (
     BUSINESS_TZ,
     CARRIER_COLLECTED,
@@ -45,6 +45,8 @@ REFUNDED_STAGE = 100
 REFUNDED_ORDER_STATUS = 7
 # Consignee phones with more fact lines than this on one day raise an alert.
 ALARM_THRESHOLD = 30
+# A burst of orders to one phone is measured over so many hours.
+ALARM_HOURS = 24
 
 
 # ---------------------------------------------------------------- tracking
@@ -218,6 +220,28 @@ def phone_alarm_of(facts: DataFrame, threshold: int = ALARM_THRESHOLD, day=None)
         .where(F.col("line_cnt") > threshold)
 
 
+def phone_bursts_of(facts: DataFrame, hours: int = ALARM_HOURS, threshold: int = ALARM_THRESHOLD) -> DataFrame:
+    """Bursts of fact lines to one consignee phone: more than ``threshold`` within ``hours`` clock hours in a row.
+
+    Unlike :func:`phone_alarm_of` this also sees orders on both sides of midnight. A
+    burst lasts while such spans overlap or touch: ``from_hour`` and ``to_hour`` are its first
+    and last hour with orders, ``peak_lines`` the most lines in one span. Lines are
+    counted by phone and hour before the shuffle, so a phone with many orders brings a
+    row for each hour only.
+    """
+    hour = F.floor(F.col("order_ts") / 3600)
+    counts = facts.groupBy("consignee_phone", hour.alias("hour")).agg(F.count(F.lit(1)).alias("lines"))
+    by_hour = Window.partitionBy("consignee_phone").orderBy("hour")
+    span = by_hour.rangeBetween(1 - hours, 0)
+    full = counts.select("consignee_phone", "hour", F.sum("lines").over(span).alias("lines"), F.min("hour").over(span).alias("first")) \
+        .where(F.col("lines") > threshold)
+    opens = F.coalesce(F.col("hour") - F.lag("hour").over(by_hour) > hours, F.lit(True)).cast("int")
+    bursts = full.withColumn("opens", opens).withColumn("burst", F.sum("opens").over(by_hour))
+    return bursts.groupBy("consignee_phone", "burst").agg(
+        epoch_to_local(F.min("first") * 3600).alias("from_hour"), epoch_to_local(F.max("hour") * 3600).alias("to_hour"),
+        F.max("lines").alias("peak_lines")).drop("burst")
+
+
 def shipping_tiers_of(templates: DataFrame) -> DataFrame:
     """Per merchant and (base, extra) price: destinations joined by commas in name order,
     prices in units; rows ordered by base price within a merchant (``tier``)."""
@@ -294,6 +318,11 @@ def order_alarm(spark: SparkSession, root: str) -> DataFrame:
     return phone_alarm_of(fact_lines(ShopTables(spark, root), groups=False))
 
 
+def phone_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Phones that received more than 30 lines within any 24 hours, for finding resellers and fraud."""
+    return phone_bursts_of(fact_lines(ShopTables(spark, root), groups=False))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _EVENTS_SQL = """
@@ -406,3 +435,21 @@ WHERE o.delivery_time IS NULL
 """
 
 EXPORT_CSV_SQL = f"SELECT {', '.join(EXPORT_COLUMNS)} FROM ({UNSHIPPED_BACKLOG_SQL})"
+
+PHONE_BURSTS_SQL = f"""
+WITH {FACT_LINES_SQL.strip()},
+lines AS (SELECT consignee_phone AS phone, order_ts // 3600 AS hour FROM fact_lines),
+hours AS (SELECT DISTINCT phone, hour FROM lines),
+spans AS (
+  SELECT h.phone, h.hour, MIN(l.hour) AS first, COUNT(*) AS n
+  FROM hours h JOIN lines l ON l.phone IS NOT DISTINCT FROM h.phone AND l.hour BETWEEN h.hour - 23 AND h.hour
+  GROUP BY h.phone, h.hour HAVING COUNT(*) > 30),
+starts AS (
+  SELECT *, NOT EXISTS (SELECT 1 FROM spans e WHERE e.phone IS NOT DISTINCT FROM s.phone
+                        AND e.hour BETWEEN s.hour - 24 AND s.hour - 1) AS opens FROM spans s),
+bursts AS (
+  SELECT *, (SELECT MAX(b.hour) FROM starts b WHERE b.opens AND b.phone IS NOT DISTINCT FROM s.phone
+             AND b.hour <= s.hour) AS burst FROM starts s)
+SELECT phone AS consignee_phone, {local_time_sql('MIN(first) * 3600')} AS from_hour,
+       {local_time_sql('MAX(hour) * 3600')} AS to_hour, MAX(n) AS peak_lines
+FROM bursts GROUP BY phone, burst"""
