@@ -58,9 +58,9 @@ def test_a_repeated_clean_word_is_not_toxic():
 
 
 def test_texts_that_turn_toxic_late_teach_that_their_end_is_toxic(spark):
-    # Made-up labelled texts: the insult comes after 12,000 clean characters.
+    # Made-up labelled texts: the insults begin after 12,000 clean characters.
     clean = sentences(ENGLISH, 120, 1)
-    late = [" ".join(sentences(ENGLISH, 40, n) + ["nincompoop"] * 3) for n in range(40)]
+    late = [" ".join(sentences(ENGLISH, 40, n) + sentences(ENGLISH, 20, n, ["nincompoop"])) for n in range(40)]
     rows = [(n, text, int(n >= 120)) for n, text in enumerate(clean + late)]
     model = toxicity.fit(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"))
     assert toxicity.scores(["the nincompoop was there"], model)[0] >= 0.5

@@ -68,12 +68,29 @@ def _stretches(texts: Sequence[str], buckets: int) -> Stretches:
         sizes += found
     keys = np.sort(np.concatenate(keys))
     keys = keys[np.diff(keys, prepend=-1) != 0]
-    return Stretches(keys & (buckets - 1), np.searchsorted(keys, np.arange(first[-1] + 1) * buckets), np.maximum(sizes, 1), first)
+    return Stretches((keys & (buckets - 1)).astype(np.int32), np.searchsorted(keys, np.arange(first[-1] + 1) * buckets), np.maximum(sizes, 1), first)
 
 
-def _log_odds(stretches: Stretches, weights: np.ndarray, bias: float) -> np.ndarray:
+def _all_stretches(texts: Sequence[str], buckets: int) -> Stretches:
+    """The stretches of all texts, made of a group of texts at a time to save memory."""
+    parts = [_stretches(group, buckets) for group in chunks(texts)]
+
+    def bounds(of: str) -> np.ndarray:
+        each = [getattr(p, of) for p in parts]
+        before = np.cumsum([0, *(e[-1] for e in each)])
+        return np.concatenate([*(e[:-1] + b for e, b in zip(each, before)), before[-1:]])
+
+    return Stretches(np.concatenate([p.buckets for p in parts]), bounds("ends"), np.concatenate([p.sizes for p in parts]), bounds("first"))
+
+
+def _log_odds(stretches: Stretches, weights: np.ndarray, bias: float, block: int = 20_000) -> np.ndarray:
     """The log-odds of each stretch."""
-    return bias + np.diff(np.concatenate([[0.0], np.cumsum(weights[stretches.buckets])])[stretches.ends]) / stretches.sizes
+    odds = np.full(len(stretches.sizes), bias)
+    for start in range(0, len(odds), block):
+        ends = stretches.ends[start : start + block + 1]
+        sums = np.concatenate([[0.0], np.cumsum(weights[stretches.buckets[ends[0] : ends[-1]]])])
+        odds[start : start + block] += np.diff(sums[ends - ends[0]]) / stretches.sizes[start : start + block]
+    return odds
 
 
 def train(
@@ -90,7 +107,7 @@ def train(
     labels = np.asarray(toxic, float)
     if not len(labels):
         return ToxicityModel(np.zeros(buckets), -np.inf)
-    stretches = _stretches(texts, buckets)
+    stretches = _all_stretches(texts, buckets)
     first = stretches.first
     text = np.repeat(np.arange(len(labels)), np.diff(first))
     # The two classes' softmax has one free direction, the difference of their rows.
