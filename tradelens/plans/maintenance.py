@@ -211,9 +211,10 @@ def read_order_facts(spark: SparkSession, path: str, schema) -> DataFrame | None
           else F.col(c) for c in lines.columns))
 
 
-def dated_order_facts(t: ShopTables, tz: str = BUSINESS_TZ, order_ids: tuple[int, int] | None = None) -> DataFrame:
-    """The wide fact lines with the date that the stored table is partitioned by."""
-    return order_facts(t, tz, order_ids=order_ids).select(*FACT_COLUMNS, F.to_date("order_at").alias("order_date"))
+def dated_order_facts(t: ShopTables, tz: str = BUSINESS_TZ, order_ids: tuple[int, int] | None = None,
+                      orders: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """The wide fact lines with the date that the stored table is partitioned by (parameters as in ``order_facts``)."""
+    return order_facts(t, tz, lines=lines, order_ids=order_ids, orders=orders).select(*FACT_COLUMNS, F.to_date("order_at").alias("order_date"))
 
 
 def stored_fact_schema(t: ShopTables) -> StructType:

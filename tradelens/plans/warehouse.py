@@ -4,17 +4,15 @@ One fact row is one paid order line, denormalised with its order, merchant,
 SKU, user, group-buy, coupon and refund fields. Every KPI and attribution job
 reads fact lines, so the plan is built once here and shaped for scale:
 
-* lines are joined to paid orders on ``order_id`` (one shuffle of the lines);
-  repeated line rows are dropped on ``(order_id, sub_order_id)``, which that
-  shuffle already clusters, so the de-duplication adds no exchange;
+* merchants and users join the paid orders, SKUs and categories the lines, so a
+  lookup that is too large to broadcast shuffles one side only and never the
+  wide fact rows; a heavy account is split by AQE's skew-join handling because
+  the user side holds one row per key;
+* both sides are then shuffled by ``order_id``, where repeated rows are dropped
+  and the two are joined without another exchange;
 * group-buy rows, coupon slots and order-wide refunds are pre-aggregated per
-  ``order_id`` and join in the same stage without another shuffle of the lines;
-* merchants, SKUs and categories are fixed-size dimensions, broadcast behind a
-  row-count check; refunds naming one line are pre-aggregated per line and
-  broadcast behind the same check (past it they become a shuffle join on the
-  line id);
-* users join on ``user_id`` (the second shuffle); a heavy account is split by
-  AQE's skew-join handling because the user side holds one row per key.
+  ``order_id`` and join in the same stage; refunds naming one line are
+  pre-aggregated per line.
 
 A session that names a fact store (:func:`build_fact_store`) reads the stored
 lines instead, so the joins run once per load rather than once per job.
@@ -236,9 +234,30 @@ def fact_lines(
         by_line, by_order = refund_times(t.refunds)
         li = li.join(by_line.withColumnRenamed("sub_order_id", "refund_line_id"),
                       F.col("sub_order_id") == F.col("refund_line_id"), "left").drop("refund_line_id", "line_refunds")
-    f = li.join(o, "order_id")
+    m = t.merchants.select(
+        F.col("id").alias("merchant_id"), F.col("name").alias("merchant"), "service_rate",
+        "contacter", "contacter_phone",
+    )
+    u = t.shop_users.select(
+        F.col("id").alias("user_id"), "username", "mobile",
+        F.col("created_at").alias("register_ts"),
+        F.col("register_channel").alias("channel"),
+        "invite_user_id", "last_login_ip", "open_id",
+    )
+    s = t.skus.select(
+        F.col("id").alias("sku_id"), "promotion_id",
+        F.col("settlement_price").alias("sku_promo_price"),
+        F.col("sku_name").alias("catalog_sku_name"),
+    )
+    o = o.join(m, "merchant_id").join(u, "user_id")
+    li = li.join(s, "sku_id")
+    if categories:
+        li = li.join(category_paths(t.skus, t.categories).select("sku_id", F.col("path").alias("categories")),
+                     "sku_id", "left")
     if dedupe:
-        f = f.dropDuplicates(["order_id", "sub_order_id"])
+        li = li.repartition("order_id").dropDuplicates(["order_id", "sub_order_id"])
+        o = o.repartition("order_id").dropDuplicates(["order_id"])
+    f = li.join(o, "order_id")
     if groups:
         g = group_rows.select(
             "order_id",
@@ -261,26 +280,6 @@ def fact_lines(
         f = f.join(by_order.drop("order_refunds"), "order_id", "left").withColumn(
             "refund_at", epoch_to_local(F.greatest("line_refund_time", "order_refund_time"), tz)
         ).drop("line_refund_time", "order_refund_time")
-    m = t.merchants.select(
-        F.col("id").alias("merchant_id"), F.col("name").alias("merchant"), "service_rate",
-        "contacter", "contacter_phone",
-    )
-    s = t.skus.select(
-        F.col("id").alias("sku_id"), "promotion_id",
-        F.col("settlement_price").alias("sku_promo_price"),
-        F.col("sku_name").alias("catalog_sku_name"),
-    )
-    f = f.join(m, "merchant_id").join(s, "sku_id")
-    if categories:
-        f = f.join(category_paths(t.skus, t.categories).select("sku_id", F.col("path").alias("categories")),
-                   "sku_id", "left")
-    u = t.shop_users.select(
-        F.col("id").alias("user_id"), "username", "mobile",
-        F.col("created_at").alias("register_ts"),
-        F.col("register_channel").alias("channel"),
-        "invite_user_id", "last_login_ip", "open_id",
-    )
-    f = f.join(u, "user_id")
     return f.select(
         "*",
         epoch_to_local("order_ts", tz).alias("order_at"),
@@ -307,14 +306,14 @@ def build_fact_store(spark: SparkSession, root: str, path: str, tz: str = BUSINE
 
 
 def order_facts(t: ShopTables, tz: str = BUSINESS_TZ, lines: DataFrame | None = None,
-                order_ids: tuple[int, int] | None = None) -> DataFrame:
+                order_ids: tuple[int, int] | None = None, orders: DataFrame | None = None) -> DataFrame:
     """The wide fact table: one row per paid order line, stored columns only.
 
-    ``lines`` replaces the order-line extract (a new batch of lines, say);
-    ``order_ids`` limits the build to an order-id range.
+    ``lines`` and ``orders`` replace the order-line and order extracts (a new batch of
+    lines, say); ``order_ids`` limits the build to an order-id range.
     """
     f = fact_lines(t, tz=tz, groups=True, coupons=True, categories=True, refunds=True, lines=lines,
-                   order_ids=order_ids)
+                   order_ids=order_ids, orders=orders)
     return f.select(*FACT_COLUMNS)
 
 
