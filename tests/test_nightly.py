@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradelens.operators.merge import newest_rows
-from tradelens.plans import campaigns, kpis, loads, warehouse
+from tradelens.plans import campaigns, kpis, loads, maintenance, warehouse
 from tradelens.sources.storage import KeyedTable
 from tradelens.sources.tables import ShopTables
 
@@ -66,6 +66,17 @@ def test_nightly_chain_reads_new_days_and_stored_first_purchases(spark, earlier_
     assert loads.repair_order_facts(spark, small_root, f"{scratch_dir}/facts").count() == 0
 
 
+def test_repair_joins_only_the_lines_that_it_adds(spark, small_root, scratch_dir, monkeypatch):
+    whole = maintenance.dated_order_facts(ShopTables(spark, small_root)).cache()
+    lost = whole.where("pmod(hash(sub_order_id), 7) = 0")
+    maintenance.add_fact_lines(whole.where("pmod(hash(sub_order_id), 7) != 0"), scratch_dir)
+    joined, build = [], maintenance.order_facts
+    monkeypatch.setattr(maintenance, "order_facts", lambda *a, **k: joined.append(k.get("lines")) or build(*a, **k))
+    assert loads.repair_order_facts(spark, small_root, scratch_dir).agg(F.sum("missing_lines")).first()[0] == lost.count() > 0
+    assert [lines.select("id").distinct().count() for lines in joined if lines is not None] == [lost.count()]
+    assert _rows(maintenance.read_order_facts(spark, scratch_dir, whole.schema)) == _rows(whole)
+
+
 def test_late_payments_reach_the_purchase_frequency(spark, earlier_root, small_root, scratch_dir):
     first = loads.refresh_purchase_frequency(spark, earlier_root, scratch_dir)
     assert _rows(first) == _rows(campaigns.purchase_frequency_load(spark, earlier_root))

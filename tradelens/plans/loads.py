@@ -23,11 +23,11 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tradelens.functions.calendar import to_date
 from tradelens.functions.money import cents_to_units
-from tradelens.functions.time import local_instant_epoch, ntz
+from tradelens.functions.time import epoch_to_local, local_instant_epoch, ntz
 from tradelens.operators.incremental import high_water_mark, incremental_by_id, incremental_days
 from tradelens.operators.merge import insert_ignore, newest_rows
 from tradelens.plans import attribution, campaigns, fulfilment, kpis, maintenance
-from tradelens.plans.warehouse import fact_lines
+from tradelens.plans.warehouse import fact_lines, paid_orders
 from tradelens.settings import DEFAULT_FIRST_DAY, resolve_as_of
 from tradelens.sources.files import write_documents
 from tradelens.sources.storage import KeyedTable, VersionedTable, fresh_dir, stored
@@ -299,8 +299,14 @@ def repair_order_facts(spark: SparkSession, root: str, path: str,
     t = ShopTables(spark, root)
     schema = maintenance.stored_fact_schema(t)
     have = maintenance.read_table_or_none(spark, f"{path}/lines", schema)
-    lacking = maintenance.dated_order_facts(t).join(have.select("order_date", "sub_order_id"), ["order_date", "sub_order_id"], "left_anti")
-    lacking = stored(lacking.select(*schema.names), "lacking-fact-lines")
+    # The lines are looked for by their ids alone; only those found are joined with everything else.
+    paid = paid_orders(t.trade_orders).select(F.col("id").alias("order_id"), F.to_date(epoch_to_local("created_at")).alias("order_date"))
+    line_ids = t.sub_orders.select(F.col("id").alias("sub_order_id"), "order_id")
+    missing = stored(line_ids.join(paid, "order_id").join(
+        have.select("order_date", "sub_order_id"), ["order_date", "sub_order_id"], "left_anti").distinct(), "lacking-line-ids")
+    orders = t.trade_orders.join(missing.select(F.col("order_id").alias("id")).distinct(), "id", "left_semi")
+    lines = t.sub_orders.join(missing.select(F.col("sub_order_id").alias("id"), "order_id"), ["id", "order_id"], "left_semi")
+    lacking = stored(maintenance.dated_order_facts(t, orders=orders, lines=lines).select(*schema.names), "lacking-fact-lines")
     if before_adding is not None:
         before_adding(lacking)
     maintenance.add_fact_lines(lacking, path)
