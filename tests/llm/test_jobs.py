@@ -10,10 +10,11 @@ import os
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
 import corpus_pipeline
 from tradelens.llm import code_search, language_id, packing, personal_data, queries, secret_scan, simhash, toxicity, vector_links
-from tradelens.llm.common import sample
+from tradelens.llm.common import sample, with_text_columns
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -158,3 +159,11 @@ def test_pipeline_keeps_one_of_each_group(spark, tokenizers, odd_root):
     packed = corpus_pipeline.run(spark, odd_root).select("doc_id").distinct().count()
     total = spark.read.parquet(f"{odd_root}/documents.parquet").count()
     assert 0.6 * total < packed < total
+
+
+def test_workers_take_few_texts_at_a_time(spark):
+    """A large Arrow batch is not turned into Python strings and arrays as a whole."""
+    docs = spark.range(5000).coalesce(1).selectExpr("id", "cast(id AS string) AS text")
+    rows = with_text_columns(docs, "text", ["id", "text"], lambda texts: [[len(texts)] * len(texts)], [StructField("n", LongType())])
+    assert rows.where("text = cast(id AS string)").count() == 5000
+    assert rows.agg({"n": "max"}).first()[0] <= 1000

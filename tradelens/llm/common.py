@@ -14,7 +14,9 @@ from pyspark.sql.types import StructField, StructType
 
 #: Texts are handled in groups of about so many characters, which bounds the
 #: memory of the numpy arrays made from them. One longer text is a group of its own.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 200_000
+#: Rows of an Arrow batch whose texts a worker turns into Python strings at once.
+SLICE_ROWS = 1000
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -74,6 +76,13 @@ def chunks(texts: Sequence[str | None], chars: int = CHUNK_CHARS) -> Iterator[li
         yield group
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in order, at most ``SLICE_ROWS`` at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
+
+
 def with_text_columns(
     docs: DataFrame,
     text_column: str,
@@ -81,7 +90,7 @@ def with_text_columns(
     compute: Callable[[list[str | None]], Sequence],
     fields: Sequence[StructField],
 ) -> DataFrame:
-    """The columns ``keep`` of every row, then those that ``compute`` makes of a batch's texts.
+    """The columns ``keep`` of every row, then those that ``compute`` makes of up to ``SLICE_ROWS`` texts.
 
     A kept column with the name of a new one is left out.
     """
@@ -94,7 +103,7 @@ def with_text_columns(
     let_workers_import(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             columns = compute(batch.column(text_at).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[: len(keep)], *[c if isinstance(c, pa.Array) else pa.array(c) for c in columns]], names=schema.names

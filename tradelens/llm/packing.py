@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tradelens.llm.common import chunks, let_workers_import
+from tradelens.llm.common import chunks, let_workers_import, slices
 from tradelens.llm.word_tokens import word_tokenizer
 from tradelens.sources.storage import stored
 
@@ -47,7 +47,7 @@ def pieces(docs: DataFrame, id_column: str, text_column: str, tokenizer_path: st
         end = np.array([END_TOKEN], "<u4").tobytes()
         task = TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
-        for batch in batches:
+        for batch in slices(batches):
             rows, found = [], []
             for row, ids in enumerate(ids for group in chunks(batch.column(1).to_pylist()) for ids in encode(group)):
                 ids += end
