@@ -21,6 +21,50 @@ def test_stalls_of_one_parcel():
     assert parcels.find_stalls([(0, True, "a", "1")], 999 * hours) == []
 
 
+class KeptState:
+    """State and timers of one group, counting the calls."""
+
+    def __init__(self):
+        self.value, self.timers, self.calls, self.now = None, [], 0, 0
+
+    def getValueState(self, name, schema):
+        return self
+
+    def get(self):
+        self.calls += 1
+        return self.value
+
+    def update(self, value):
+        self.calls += 1
+        self.value = value
+
+    def registerTimer(self, at):
+        self.calls += 1
+        self.timers.append(at)
+
+    def getCurrentWatermarkInMs(self):
+        return self.now * 1000
+
+
+def test_a_group_of_parcels_is_stored_at_once():
+    kept, watch = KeptState(), parcels.ParcelWatch()
+    watch.init(kept)
+    silent = parcels.SILENT_SECONDS
+    rows = [(0, order_id, order_id, order_id % 2 == 1, "a", str(order_id), None) for order_id in range(1000)]
+    assert list(watch.handleInputRows((0,), iter(rows), kept)) == []
+    assert kept.calls <= 3 and kept.timers == [silent * 1000 + 1]
+
+    kept.now = silent + 500
+    found = list(watch.handleExpiredTimer((0,), kept, None))
+    assert {r["order_id"]: r["stalls"] for r in found} == {i: [(i, None, "a", str(i))] for i in range(0, 500, 2)}
+    assert kept.timers[1:] == [(silent + 500) * 1000 + 1]
+    assert list(watch.handleExpiredTimer((0,), kept, None)) == []
+
+    moved = list(watch.handleInputRows((0,), iter([(0, 2, silent + 400, True, "b", "x", None)]), kept))
+    assert [(r["order_id"], r["stalls"]) for r in moved] == [(2, [(2, silent + 400, "a", "2")])]
+    assert moved[0]["report"] > found[0]["report"]
+
+
 def test_late_repeated_and_missing_callbacks(spark, odd_root, scratch_dir):
     root = f"{scratch_dir}/shop"
     os.makedirs(f"{root}/delivery_updates.parquet")

@@ -1,9 +1,8 @@
 """Parcels that stop moving, watched over the stream of carrier callbacks.
 
-Each parcel keeps its movements in the stream's state, so callbacks may arrive late,
-twice or in any order: its stalls are worked out anew when a movement is added. A
-timer fires when a parcel has been silent for too long, without waiting for its next
-callback.
+The stream's state keeps each parcel's movements, so callbacks may arrive late, twice
+or in any order: its stalls are worked out anew when a movement is added. A timer fires
+when a parcel has been silent for too long, without waiting for its next callback.
 
 The stream's clock comes from the runs, not from the callbacks: every run adds its
 time to a small stream of its own, which alone moves the watermark. So no callback is
@@ -33,7 +32,11 @@ CALLBACKS_END = "2018-07-08 00:00:00"
 
 STALLS = "array<struct<since:bigint,moved:bigint,company:string,number:string>>"
 RESULT = f"order_id bigint, report bigint, stalls {STALLS}"
-STATE = f"moves array<struct<at:bigint,signed:boolean,company:string,number:string>>, report bigint, stalls {STALLS}"
+#: A group's movements, one place in the arrays for each, the time when they were last looked at and the last report.
+STATE = ("order_id array<bigint>, at array<bigint>, signed array<boolean>, company array<string>, number array<string>, "
+         "seen bigint, report bigint")
+#: Parcels are kept in so many groups, by a hash of their order. It can't change once a stream has begun.
+GROUPS = 2048
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -58,31 +61,46 @@ def find_stalls(moves: Sequence[tuple], now: int, silent: int = SILENT_SECONDS)
 
 
 class ParcelWatch(StatefulProcessor):
-    """Keeps a parcel's movements and returns its stalls whenever they change."""
+    """Keeps the movements of a group of parcels and returns a parcel's stalls whenever they change.
+
+    Every call to the state costs far more than a parcel's work, so a group is read and stored at once.
+    """
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.state = handle.getValueState("parcel", STATE)
-
-    def _report(self, order_id: int, new: list[tuple], timers) -> Iterator[Row]:
-        moves, report, before = self.state.get() if self.state.exists() else ([], 0, [])
-        moves = merge_moves([*map(tuple, moves), *new])
-        stalls = find_stalls(moves, timers.getCurrentWatermarkInMs() // 1000)
-        changed = stalls != [*map(tuple, before)]
-        if new or changed:
-            self.state.update((moves, report + changed, stalls))
-        if new and not moves[-1][1]:
-            self.handle.registerTimer((moves[-1][0] + SILENT_SECONDS) * 1000)
-        if changed:
-            yield Row(order_id=order_id, report=report + 1, stalls=stalls)
+        self.state = handle.getValueState("parcels", STATE)
+
+    def _report(self, new: dict[int, list[tuple]], timers) -> Iterator[Row]:
+        *columns, before, report = self.state.get() or ([], 0, 0)
+        now = timers.getCurrentWatermarkInMs() // 1000
+        known: dict[int, list[tuple]] = {}
+        for order_id, *move in zip(*columns):
+            known.setdefault(order_id, []).append(tuple(move))
+        parcels = known | {order_id: merge_moves([*known.get(order_id, []), *moves]) for order_id, moves in new.items()}
+        changed = []
+        for order_id, moves in parcels.items():
+            stalls = find_stalls(moves, now)
+            if stalls != find_stalls(known.get(order_id, []), before):
+                changed.append(Row(order_id=order_id, report=report + 1, stalls=stalls))
+        rows = [(order_id, *move) for order_id, moves in parcels.items() for move in moves]
+        self.state.update((*map(list, zip(*rows)), now, report + 1))
+        # The first parcel that can still fall silent; the group's next timer is set when this one fires.
+        silent = [moves[-1][0] + SILENT_SECONDS for moves in parcels.values() if not moves[-1][1]]
+        following = min((at for at in silent if at >= now), default=None)
+        if following is not None:
+            self.handle.registerTimer(following * 1000 + 1)
+        yield from changed
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        new = [(r["at"], r["signed"], r["company"], r["number"]) for r in rows if r["at"] is not None]
+        new: dict[int, list[tuple]] = {}
+        for _, order_id, at, *rest, _ in rows:
+            if at is not None:
+                new.setdefault(order_id, []).append((at, *rest))
         if new:
-            yield from self._report(key[0], new, timerValues)
+            yield from self._report(new, timerValues)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        yield from self._report(key[0], [], timerValues)
+        yield from self._report({}, timerValues)
 
     def close(self) -> None:
         pass
@@ -108,7 +126,8 @@ def watch_parcels_to(spark: SparkSession, root: str, base: str, as_of: str, tz:
             "order_id", F.col("updated_at").alias("at"), (F.col("status") == CARRIER_SIGNED).alias("signed"),
             F.col("delivery_com_name").alias("company"), F.col("delivery_no").alias("number"),
             nothing.cast("timestamp").alias("clock")))
-    stalls = rows.withWatermark("clock", "0 seconds").groupBy("order_id").transformWithState(
+    group = F.pmod(F.xxhash64("order_id"), F.lit(GROUPS)).alias("parcels")
+    stalls = rows.select(group, "*").withWatermark("clock", "0 seconds").groupBy("parcels").transformWithState(
         ParcelWatch(), RESULT, "Update", "EventTime")
     table = KeyedTable(spark, f"{base}/stalls", StructType.fromDDL(RESULT), "order_id",
                        lambda found: newest_rows(found, ["order_id"], ["report"]))
